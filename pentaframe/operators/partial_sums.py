@@ -1,0 +1,36 @@
+"""Adding up one NumPy array of fixed size from every partition of a table."""
+
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+# With more partitions than this, their arrays are first added up by a layer of tasks.
+_FAN_IN = 32
+
+PartitionFunction = Callable[[Iterator[pa.RecordBatch]], np.ndarray]
+
+
+def _one_array_per_partition(df: DataFrame, compute: PartitionFunction) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"part": [compute(batches).astype(np.float64).tobytes()]})
+
+    return df.mapInArrow(run, "part binary")
+
+
+def sum_over_partitions(df: DataFrame, compute: PartitionFunction, size: int) -> np.ndarray:
+    """The sum of the ``size`` numbers that ``compute`` makes from each partition of a stored table."""
+
+    def add(parts: Iterator[bytes]) -> np.ndarray:
+        return sum(map(np.frombuffer, parts), np.zeros(size))
+
+    def add_batches(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        return add(part for batch in batches for part in batch["part"].to_pylist())
+
+    parts, count = _one_array_per_partition(df, compute), df.rdd.getNumPartitions()
+    while count > _FAN_IN:
+        count = math.ceil(count / _FAN_IN)
+        parts = _one_array_per_partition(parts.repartition(count), add_batches)
+    return add(row.part for row in parts.collect())
