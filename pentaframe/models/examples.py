@@ -1,6 +1,5 @@
 """Shaping a table of examples for the many passes of a fit."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
@@ -10,6 +9,9 @@ from pyspark.sql import functions as F
 from pentaframe.functions.randomness import keyed_hash
 from pentaframe.workspace import cached, checkpointed, cores
 
+# An iterative fit starts its tasks anew for every step, so a task should have at least this much to do.
+_MIN_ROWS_PER_TASK = 10_000
+
 
 def with_neutral_examples(examples: DataFrame, width: int, labels: int) -> DataFrame:
     """Add an example of all-zero ``features`` for each ``label`` from 0 to ``labels - 1``.
@@ -21,9 +23,15 @@ def with_neutral_examples(examples: DataFrame, width: int, labels: int) -> DataF
     return examples.select("features", F.col("label").cast("double")).union(neutral)
 
 
+def stored_for_fit(examples: DataFrame) -> DataFrame:
+    """Compute the examples once, and merge partitions that are too small to be worth a task."""
+    stored = checkpointed(examples)
+    return stored.coalesce(stored.count() // _MIN_ROWS_PER_TASK + 2)
+
+
 def training_shards(examples: DataFrame, keys: Sequence[str], min_rows: int, seed: int) -> DataFrame:
     """Store the examples in random order, in one shard per core unless that leaves under ``min_rows`` each."""
     with cached(examples):
-        shards = min(max(math.floor(examples.count() / min_rows), 1), cores(examples.sparkSession))
+        shards = min(max(examples.count() // min_rows, 1), cores(examples.sparkSession))
         draw = keyed_hash(f"{seed}:shards", *keys)
         return checkpointed(examples.repartition(shards, draw).sortWithinPartitions(draw))

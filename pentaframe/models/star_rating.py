@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pentaframe.models.examples import with_neutral_examples
+from pentaframe.models.examples import stored_for_fit, with_neutral_examples
 from pentaframe.models.word_vectors import LEARNED_DIMS, learn_word_vectors
 from pentaframe.operators.document_vectors import document_vectors
 from pentaframe.operators.restaurants import STAR_RATINGS
@@ -41,7 +41,7 @@ class StarRatingModel:
         examples = with_neutral_examples(examples, LEARNED_DIMS, len(STAR_RATINGS)).toDF("text_vector", "label")
         regression = LogisticRegression(family="multinomial", fitIntercept=False, regParam=0.0)
         stages = [RFormula(formula="label ~ text_vector"), regression]
-        return cls(preparation, word_vectors, Pipeline(stages=stages).fit(checkpointed(examples)))
+        return cls(preparation, word_vectors, Pipeline(stages=stages).fit(stored_for_fit(examples)))
 
     def predict(self, reviews: DataFrame) -> DataFrame:
         """Replace the ``text`` of distinct reviews by the ``predicted`` label and its ``probability``."""

@@ -9,19 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pentaframe.functions.text import tokenize_words
-from pentaframe.models.examples import with_neutral_examples
+from pentaframe.models.examples import stored_for_fit, with_neutral_examples
 from pentaframe.sources import folders
-from pentaframe.workspace import checkpointed
 
 # The model looks at runs of this many words.
 PHRASE_LENGTHS = (1, 2, 3, 5)
 
-# Phrases are hashed into this many features, so the model's size does not depend on the text.
-HASH_BUCKETS = 2**17
+# Phrases are hashed into a few features per example, within these powers of two, so the model's size
+# is bounded whatever the text.
+_MIN_HASH_BITS, _MAX_HASH_BITS = 16, 20
 
-# The ridge penalty, as a multiple of one example's loss: it matters less the more examples there are.
+# The penalty, as a multiple of one example's loss, matters less the more examples there are. Its lasso
+# half removes the many phrases that occur only once.
 _PENALTY = 1.0
-_MAX_ITERATIONS = 30
+_LASSO_SHARE = 0.5
+_MAX_ITERATIONS = 20
 
 
 def _with_features(questions: DataFrame, buckets: int) -> DataFrame:
@@ -41,12 +43,17 @@ class ToxicityModel:
     regression: LogisticRegressionModel
 
     @classmethod
-    def fit(cls, questions: DataFrame, buckets: int = HASH_BUCKETS) -> "ToxicityModel":
+    def fit(cls, questions: DataFrame) -> "ToxicityModel":
         """Learn from questions with a ``question_text`` and a ``target`` of 0 or 1."""
+        rows = max(questions.count(), 1)
+        buckets = 2 ** min(max((2 * rows).bit_length(), _MIN_HASH_BITS), _MAX_HASH_BITS)
         examples = _with_features(questions, buckets).withColumnRenamed("target", "label")
-        examples = checkpointed(with_neutral_examples(examples, buckets, labels=2))
+        examples = stored_for_fit(with_neutral_examples(examples, buckets, labels=2))
         regression = LogisticRegression(
-            regParam=_PENALTY / examples.count(), standardization=False, maxIter=_MAX_ITERATIONS
+            regParam=_PENALTY / rows,
+            elasticNetParam=_LASSO_SHARE,
+            standardization=False,
+            maxIter=_MAX_ITERATIONS,
         )
         return cls(regression.fit(examples))
 

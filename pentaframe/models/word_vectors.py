@@ -31,8 +31,8 @@ _WINDOW = 5
 
 # Word2Vec trains a copy of the model per partition and averages the copies. Each copy gets at least
 # this much text, and goes over it again, within a limit, until it has seen enough to be of use.
-_MIN_WORDS_PER_COPY = 100_000
-_WORDS_TO_SEE = 250_000
+_MIN_WORDS_PER_COPY = 50_000
+_WORDS_TO_SEE = 150_000
 _MAX_PASSES = 8
 
 # Context words are hashed into this many buckets, which bounds every word's row of counts.

@@ -49,6 +49,8 @@ def frequent_word_estimates(words: DataFrame, k: int) -> DataFrame:
         words.withColumn("_task", _merge_task())
         .groupBy("_task")
         .agg(F.call_function("approx_top_k_accumulate", "word", capacity).alias("sketch"))
+        # Grouping by a constant gives no row for no words; merging no sketches would fail.
+        .groupBy(F.lit("all"))
         .agg(F.call_function("approx_top_k_combine", "sketch", capacity).alias("sketch"))
     )
     listed = F.call_function("approx_top_k_estimate", "sketch", capacity)

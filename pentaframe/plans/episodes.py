@@ -82,3 +82,14 @@ def episode_json_export(spark: SparkSession, input_dir: str, output_dir: str | N
     lines = logs.select(F.format_string('{"episode_id":%d,"observations":%s}', "episode_id", "log_json"))
     OutputFolder(spark, output_dir).write_lines(lines, "episodes.json")
     return logs
+
+
+JOBS = (
+    game_start_states_load,
+    episode_log_audit,
+    episode_scores,
+    episode_running_score,
+    episode_score_quantiles_approx,
+    episode_score_report,
+    episode_json_export,
+)

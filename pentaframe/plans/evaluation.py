@@ -85,3 +85,17 @@ def early_stopping_epochs(
 ) -> DataFrame:
     """Find where early stopping would end each logged run, and which epoch's weights it would keep."""
     return history.best_epochs(history.learning_curves(_read_log_lines(spark, input_dir)), patience)
+
+
+JOBS = (
+    binary_run_report,
+    cutoff_comparison,
+    cutoff_for_recall,
+    roc_curve_points,
+    roc_auc_by_run,
+    roc_auc_approx,
+    multiclass_accuracy,
+    class_report_by_run,
+    training_history_load,
+    early_stopping_epochs,
+)

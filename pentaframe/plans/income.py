@@ -41,3 +41,6 @@ def city_income_preview(spark: SparkSession, input_dir: str, *, rows: int = 200)
     """Show the first city incomes by state and city, the same ones on every run."""
     cities = read_city_incomes(spark, input_dir)
     return top_k(cities, income.CITY_KEY, rows, "row_index", start=0).select("row_index", *cities.columns)
+
+
+JOBS = (income_city_report, zip_income, same_name_city_pairs, city_income_regrouped, city_income_preview)

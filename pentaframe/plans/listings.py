@@ -153,3 +153,21 @@ def listing_table_upsert(spark: SparkSession, input_dir: str, output_dir: str |
     All runs must share one output folder; see :func:`merge_delivery`.
     """
     return merge_delivery(_read_pages(spark, input_dir), OutputFolder(spark, output_dir))
+
+
+JOBS = (
+    search_url_grid,
+    listing_card_screening,
+    listing_card_offers,
+    listing_card_rooms,
+    listing_card_addresses,
+    detail_page_fees,
+    listing_duplicate_counts,
+    listing_table_build,
+    listing_lookup_backlog,
+    listing_map_export,
+    geocode_utm_points,
+    saved_listings_union,
+    saved_listings_enrich,
+    listing_table_upsert,
+)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pentaframe.functions.scores import DEFAULT_CUTOFF, MODERATION_CUTOFF, apply_threshold
-from pentaframe.models.toxicity import HASH_BUCKETS, ToxicityModel
+from pentaframe.models.toxicity import ToxicityModel
 from pentaframe.operators import metrics, roc
 from pentaframe.operators.holdout import binary_split_report, with_test_measures
 from pentaframe.operators.ordering import with_row_index
@@ -16,12 +16,7 @@ from pentaframe.workspace import checkpointed
 
 
 def toxic_question_model(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    *,
-    buckets: int = HASH_BUCKETS,
-    seed: int = QUESTION_SEED,
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, seed: int = QUESTION_SEED
 ) -> DataFrame:
     """Train a toxicity classifier on the train split, score all labelled questions and test it.
 
@@ -30,7 +25,7 @@ def toxic_question_model(
     """
     output = OutputFolder(spark, output_dir)
     questions = read_split_questions(spark, input_dir, seed)
-    model = ToxicityModel.fit(questions.where(in_split(TRAIN)), buckets)
+    model = ToxicityModel.fit(questions.where(in_split(TRAIN)))
     scores = model.score(questions).drop("question_text").withColumn("predicted", apply_threshold(F.col("score")))
     scores = output.write_table(scores, "scores")
 
@@ -50,7 +45,6 @@ def question_moderation_queue(
     *,
     model_dir: str | None = None,
     cutoff: float = MODERATION_CUTOFF,
-    buckets: int = HASH_BUCKETS,
 ) -> DataFrame:
     """Score every question with a saved model, and queue the suspect unlabelled ones, worst first.
 
@@ -61,7 +55,7 @@ def question_moderation_queue(
     questions = read_questions(spark, input_dir)
     if model_dir is None:
         model_dir = output.path("model")
-        ToxicityModel.fit(labelled(questions), buckets).save(model_dir)
+        ToxicityModel.fit(labelled(questions)).save(model_dir)
 
     is_suspect = F.col("target").isNull() & (F.col("score") > cutoff)
     scores = ToxicityModel.load(model_dir).score(questions)
@@ -69,3 +63,6 @@ def question_moderation_queue(
     queue = with_row_index(scores.where(is_suspect), [F.desc("score"), "qid"], "queue_place", start=1)
     output.write_table(queue.select("queue_place", "qid", "score", "question_text"), "queue")
     return queue.unionByName(scores.where(~is_suspect), allowMissingColumns=True).drop("question_text")
+
+
+JOBS = (toxic_question_model, question_moderation_queue)

@@ -128,3 +128,15 @@ def question_vector_coverage(
     vocabulary = question_vocabulary(spark, input_dir, size=size)
     vectors = read_pretrained_vectors(spark, input_dir, dims)
     return coverage_by_target(read_questions(spark, input_dir), vocabulary, vectors, length)
+
+
+JOBS = (
+    question_exact_split,
+    question_shuffled_batches,
+    question_vocabulary,
+    question_frequent_words_approx,
+    question_padded_sequences,
+    question_training_tables,
+    question_embedding_matrix,
+    question_vector_coverage,
+)

@@ -1,5 +1,6 @@
 """Loading a review site's feeds, and reports on its restaurants."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,9 +86,12 @@ def restaurant_reviews(spark: SparkSession, input_dir: str, output_dir: str | No
 
 
 def restaurant_rating_heatmap(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, box: Box = LAS_VEGAS
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, box: Sequence[float] = LAS_VEGAS
 ) -> DataFrame:
-    """Give a heat map's layers: the restaurants in a box, by star level. Writes ``heatmap_layers``."""
+    """Give a heat map's layers: the restaurants in a box, by star level. Writes ``heatmap_layers``.
+
+    The box is given by its south, north, west and east edges.
+    """
     layers = restaurants.points_by_rating(_read_restaurants(spark, input_dir), Box(*box))
     return OutputFolder(spark, output_dir).write_table(layers, "heatmap_layers")
 
@@ -95,3 +99,14 @@ def restaurant_rating_heatmap(
 def rating_heatmap_cells(spark: SparkSession, input_dir: str, *, cells_per_degree: int = 64) -> DataFrame:
     """Reduce the restaurants of all cities to counts per grid cell and star level, for a map to draw."""
     return restaurants.cells_by_rating(_read_restaurants(spark, input_dir), cells_per_degree)
+
+
+JOBS = (
+    review_feeds_load,
+    busiest_states,
+    restaurants_vs_income,
+    city_ratings_vs_income,
+    restaurant_reviews,
+    restaurant_rating_heatmap,
+    rating_heatmap_cells,
+)

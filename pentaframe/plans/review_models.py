@@ -82,3 +82,6 @@ def review_star_batch_scoring(
     scored = StarRatingModel.load(spark, model_dir).predict(reviews.drop("label"))
     stars = (F.col("predicted") + 1).alias("predicted_stars")
     return output.write_table(scored.select("review_id", "trained_on", stars, "probability"), "scored_reviews")
+
+
+JOBS = (review_word_vectors, review_star_model, review_star_batch_scoring)

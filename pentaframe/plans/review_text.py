@@ -75,3 +75,12 @@ def review_random_split(
     """Send each review to the train or the test set at random, the same way on every run."""
     reviews = distinct_reviews(read_table(spark, input_dir, "reviews").select("review_id", "stars"))
     return random_split(reviews, "review_id", seed, test)
+
+
+JOBS = (
+    review_tokens,
+    review_word_counts,
+    review_vocabulary_size_approx,
+    review_document_vectors,
+    review_random_split,
+)

@@ -116,3 +116,6 @@ def scan_early_stopped_fit(
     best_epoch = fit_with_early_stopping(shards, run, epochs, patience, seed)
     planned = spark.range(1, epochs + 1, numPartitions=1).select(F.col("id").cast("int").alias("epoch"))
     return planned.join(run.log(), "epoch", "left").withColumn("is_best", F.col("epoch") == best_epoch)
+
+
+JOBS = (scan_pretrained_features, scan_tumor_model, scan_batch_scoring, scan_early_stopped_fit)

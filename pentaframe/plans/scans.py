@@ -116,3 +116,13 @@ def scan_training_set(
     stored = output.write_table(examples.drop("file_name"), "examples", partition_by=["split"])
     placed = stored.select("scan_id", "mean_value", "batch_no")
     return manifest.select("scan_id", "class_index", "split", "usable").join(placed, "scan_id", "left")
+
+
+JOBS = (
+    scan_class_balance,
+    scan_manifest_audit,
+    scan_ordered_batches,
+    scan_resize_rescale,
+    scan_augment,
+    scan_training_set,
+)

@@ -47,3 +47,6 @@ def word_vectors_load(
 def word_vector_stats(spark: SparkSession, input_dir: str, *, dims: int = PRETRAINED_DIMS) -> DataFrame:
     """Give the mean and deviation of all vector elements, which set the noise for unknown words."""
     return embedding_stats(read_pretrained_vectors(spark, input_dir, dims))
+
+
+JOBS = (word_vectors_load, word_vector_stats)

@@ -70,3 +70,6 @@ def transition_stream(
         F.get("next_observation.player", 0).alias("next_x"),
         F.get("next_observation.player", 1).alias("next_y"),
     )
+
+
+JOBS = (episode_stream_scores, transition_stream)

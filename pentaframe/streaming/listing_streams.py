@@ -19,3 +19,6 @@ def listing_stream_table(
     pages = read_stream(spark, input_dir, "listing_pages", "parquet", files_per_batch)
     unseen = valid_listings(pages).select(*LISTING_FIELDS).dropDuplicates()
     return append_stream(unseen, OutputFolder(spark, output_dir), "new_listings", interval)
+
+
+JOBS = (listing_stream_table,)

@@ -41,3 +41,6 @@ def review_stream_city_stars(
     reviews = distinct_reviews(arriving.select("review_id", "business_id", F.col("stars").cast("int")))
     run_stream(spark, reviews.writeStream.foreachBatch(add_batch), output, "city_stars", interval)
     return counts.read()
+
+
+JOBS = (review_stream_city_stars,)

@@ -39,3 +39,6 @@ def score_stream_daily_metrics(
     writer = changed_days.writeStream.outputMode("update").foreachBatch(days.upsert)
     run_stream(spark, writer, output, "daily_metrics", interval)
     return days.read()
+
+
+JOBS = (score_stream_daily_metrics,)

@@ -6,7 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from pentaframe.sources.catalog import SCHEMAS
 from pentaframe.workspace import BROADCAST_SETTING, settings
+from tests.odd_tables import ODD_TABLES
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +33,18 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    """A folder with small tables of awkward rows."""
+    return write_tables(tmp_path_factory.mktemp("odd"), **{table.__name__: table() for table in ODD_TABLES})
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    """A folder in which every table has no rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make small tables take the paths of large ones: nothing is broadcast and no shuffle is coalesced."""

@@ -1,6 +1,8 @@
 """Building small tables, and comparing results with SQL."""
 
+import json
 import math
+import random
 from pathlib import Path
 
 import duckdb
@@ -32,6 +34,28 @@ def write_tables(folder: Path, **tables: list[dict | tuple]) -> str:
     return str(folder)
 
 
+def read_rows(folder: str, table: str) -> list[dict]:
+    return pq.read_table(Path(folder) / f"{table}.parquet").to_pylist()
+
+
+def shuffled_parts(rows: list, parts: int) -> list[list]:
+    """All rows, dealt at random into some parts."""
+    shuffled = random.Random(0).sample(rows, len(rows))
+    return [shuffled[part::parts] for part in range(parts)]
+
+
+def deliver(folder: Path, file_name: str, rows: list[dict | tuple]) -> None:
+    """Add one file of rows to a table's folder, such as ``reviews.json``."""
+    table, file_format = file_name.split(".")
+    target = folder / file_name
+    target.mkdir(parents=True, exist_ok=True)
+    path, content = target / f"part-{len(list(target.iterdir()))}", arrow_table(SCHEMAS[table], rows)
+    if file_format == "parquet":
+        pq.write_table(content, path)
+    else:
+        path.write_text("".join(json.dumps(row) + "\n" for row in content.to_pylist()))
+
+
 def evaluate(spark: SparkSession, expression: Column, schema: str, rows: list) -> list:
     """The expression's value for each row, in order. A row of one column may be given bare."""
     rows = [row if isinstance(row, (tuple, dict)) else (row,) for row in rows]
