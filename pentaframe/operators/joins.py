@@ -9,7 +9,10 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, Strin
 
 from pentaframe.workspace import broadcast_limit, cached, checkpointed, shuffle_partitions
 
-SLOT_BYTES = 8
+_SLOT_BYTES = 8
+
+# Salts are hashed to tasks, and some collide. Many small pieces come out more even than a few large ones.
+_SALTS_PER_SHARE = 32
 
 
 def _extra_bytes(field: StructField) -> Column:
@@ -18,7 +21,7 @@ def _extra_bytes(field: StructField) -> Column:
     if isinstance(kind, (StringType, BinaryType)):
         size = F.octet_length(value)
     elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-        size = F.array_size(value).cast("bigint") * SLOT_BYTES
+        size = F.array_size(value).cast("bigint") * _SLOT_BYTES
     elif isinstance(kind, (ArrayType, MapType, StructType)):
         size = F.octet_length(F.to_json(value))
     else:
@@ -28,7 +31,7 @@ def _extra_bytes(field: StructField) -> Column:
 
 def row_bytes(df: DataFrame) -> Column:
     """About how many bytes a row of ``df`` takes in memory."""
-    return sum(map(_extra_bytes, df.schema), F.lit(SLOT_BYTES * (len(df.columns) + 1)))
+    return sum(map(_extra_bytes, df.schema), F.lit(_SLOT_BYTES * (len(df.columns) + 1)))
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -56,8 +59,8 @@ def hot_keys(facts: DataFrame, key: str) -> DataFrame:
     counts = checkpointed(facts.groupBy(F.col(key).alias("hot_key")).count())
     total = counts.agg(F.sum("count")).first()[0] or 1
     fair_shares = F.col("count") * (shuffle_partitions(facts.sparkSession) / total)
-    # Pieces of a quarter share keep tasks even, although several pieces may hash to the same task.
-    return counts.where(fair_shares > 1).select("hot_key", F.ceil(4 * fair_shares).alias("salts"))
+    salts = F.ceil(_SALTS_PER_SHARE * fair_shares)
+    return counts.where(fair_shares > 1).select("hot_key", salts.alias("salts"))
 
 
 def _with_salt(side: DataFrame, key: str, hot: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:

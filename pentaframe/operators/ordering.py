@@ -54,34 +54,41 @@ def running_totals(
     ``block`` may name stretches of bounded size along the order, such as ``step div 4096``. Without
     it the rows are range-partitioned, which splits a large group evenly whatever its values are.
     """
-    columns = df.columns
+    cell = [*group, "_block"]
     if block is None:
-        df = checkpointed(df.repartitionByRange(*group, *order).withColumn("_block", F.spark_partition_id()))
-        block = F.col("_block")
-    # A struct compares null fields as equal, and lets the join and the window share one shuffle.
-    cells = df.withColumn("_cell", F.struct(*group, block.alias("_block")))
-
-    in_cell = Window.partitionBy("_cell").orderBy(*order)
-    so_far = in_cell.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_cell = in_cell.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = []
+        ranges = df.repartitionByRange(*group, *order).withColumn("_block", F.spark_partition_id())
+        ranges = checkpointed(ranges)
+        blocks = ranges.repartitionById(max(ranges.rdd.getNumPartitions(), 1), "_block")
+        # Only a group that crosses the end of a range has several blocks: two rows per range at most.
+        carried = F.broadcast(_other_blocks(ranges, group, amounts))
+    else:
+        blocks = df.withColumn("_block", block)
+        carried = _other_blocks(blocks, group, amounts)
+
+    in_block = Window.partitionBy(*cell).orderBy(*order)
+    within_block, within_group = {}, {}
     for name, amount in amounts.items():
-        before, elsewhere = (F.coalesce(f"_{name}_{part}", F.lit(0)) for part in ("before", "elsewhere"))
-        totals.append((before + F.sum(amount).over(so_far)).alias(name))
-        totals.append((elsewhere + F.sum(amount).over(whole_cell)).alias(f"{name}_total"))
-    return cells.join(_other_blocks(cells, group, amounts), "_cell", "left").select(*columns, *totals)
+        for column, end in ((name, Window.currentRow), (f"{name}_total", Window.unboundedFollowing)):
+            within_block[column] = F.sum(amount).over(in_block.rowsBetween(Window.unboundedPreceding, end))
+            within_group[column] = F.col(column) + F.coalesce(f"_carried_{column}", F.lit(0))
+    return (
+        blocks.withColumns(within_block)
+        # Joining on a struct lets null keys match each other.
+        .join(carried, F.struct(*cell) == F.col("_cell"), "left")
+        .select(*df.columns, *(total.alias(name) for name, total in within_group.items()))
+    )
 
 
-def _other_blocks(cells: DataFrame, group: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
+def _other_blocks(blocks: DataFrame, group: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
     """For each block of a group that has several: the sums over its earlier blocks, and over all others."""
-    sums = cells.groupBy("_cell").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    in_group = Window.partitionBy(*(F.col("_cell")[key] for key in group)).orderBy(F.col("_cell")["_block"])
+    sums = blocks.groupBy(*group, "_block").agg(*(F.sum(value).alias(name) for name, value in amounts.items()))
+    in_group = Window.partitionBy(*group).orderBy("_block")
     earlier = in_group.rowsBetween(Window.unboundedPreceding, -1)
     whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = sums.select(
-        "_cell",
+        F.struct(*group, "_block").alias("_cell"),
         F.count("*").over(whole_group).alias("_blocks"),
-        *(F.sum(name).over(earlier).alias(f"_{name}_before") for name in amounts),
-        *((F.sum(name).over(whole_group) - F.col(name)).alias(f"_{name}_elsewhere") for name in amounts),
+        *(F.sum(name).over(earlier).alias(f"_carried_{name}") for name in amounts),
+        *((F.sum(name).over(whole_group) - F.col(name)).alias(f"_carried_{name}_total") for name in amounts),
     )
     return carried.where(F.col("_blocks") > 1)

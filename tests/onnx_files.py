@@ -1,12 +1,19 @@
 """A tiny ONNX network, written out by hand since only the runtime is a dependency."""
 
 
+def _varint(number: int) -> bytes:
+    return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + _varint(number >> 7)
+
+
 def _message(*fields: tuple[int, int | bytes]) -> bytes:
-    """A protocol buffer whose field numbers are below 16 and whose values and lengths are below 128."""
-    return b"".join(
-        bytes([number << 3, value]) if isinstance(value, int) else bytes([number << 3 | 2, len(value)]) + value
-        for number, value in fields
-    )
+    """A protocol buffer from (field number, value) pairs."""
+    encoded = b""
+    for number, value in fields:
+        if isinstance(value, int):
+            encoded += _varint(number << 3) + _varint(value)
+        else:
+            encoded += _varint(number << 3 | 2) + _varint(len(value)) + value
+    return encoded
 
 
 def channel_means_network(input_shape: tuple, pixel_axes: tuple[int, int]) -> bytes:
