@@ -14,3 +14,26 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     """A column with one flat list for each entry along the array's first axis."""
     width = int(np.prod(matrix.shape[1:]))
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def list_lengths(lists: pa.Array) -> np.ndarray:
+    """The length of each list; 0 for null."""
+    return pc.list_value_length(lists).fill_null(0).to_numpy()
+
+
+def owner_rows(lists: pa.Array) -> np.ndarray:
+    """For each element of the flattened column, the row that it came from."""
+    return np.repeat(np.arange(len(lists)), list_lengths(lists))
+
+
+def indicator_vectors(rows: np.ndarray, columns: np.ndarray, shape: tuple[int, int]) -> pa.StructArray:
+    """MLlib sparse vectors, as Spark stores them, with 1 at the given sorted places and 0 elsewhere."""
+    count, width = shape
+    offsets = np.searchsorted(rows, np.arange(count + 1)).astype(np.int32)
+    fields = {
+        "type": np.zeros(count, np.int8),
+        "size": np.full(count, width, np.int32),
+        "indices": pa.ListArray.from_arrays(offsets, columns.astype(np.int32)),
+        "values": pa.ListArray.from_arrays(offsets, np.ones(len(columns))),
+    }
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pentaframe.functions.game import BOARD_SIZES, destination, point_distances
-from pentaframe.models.examples import with_neutral_examples
+from pentaframe.models.examples import stored_for_fit, with_neutral_examples
 from pentaframe.sources import folders
 
 # A monster closer than this is on a neighbouring square, diagonals included, and can strike next.
@@ -49,7 +49,7 @@ class MoveValueModel:
         """Learn from moves with state ``features``, an ``action_taken`` and a ``target``."""
         examples = _with_move_features(moves).select("move_features", "target").toDF("features", "label")
         regression = LinearRegression(fitIntercept=False, regParam=_PENALTY, solver="normal")
-        fitted = regression.fit(with_neutral_examples(examples, _MOVE_FEATURES, labels=2))
+        fitted = regression.fit(stored_for_fit(with_neutral_examples(examples, _MOVE_FEATURES, labels=2)))
         return cls(fitted.setFeaturesCol("move_features").setPredictionCol("predicted"))
 
     def predict(self, moves: DataFrame) -> DataFrame:

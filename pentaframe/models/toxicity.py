@@ -1,23 +1,31 @@
 """Scoring how likely a question is to be toxic."""
 
 from dataclasses import dataclass
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from pentaframe.functions.matrices import indicator_vectors, owner_rows
 from pentaframe.functions.text import tokenize_words
 from pentaframe.models.examples import stored_for_fit, with_neutral_examples
+from pentaframe.operators.arrow_batches import replace_columns
 from pentaframe.sources import folders
 
 # The model looks at runs of this many words.
 PHRASE_LENGTHS = (1, 2, 3, 5)
 
-# Phrases are hashed into a few features per example, within these powers of two, so the model's size
-# is bounded whatever the text.
+# Phrases are hashed into one feature for every few examples, within these powers of two, so the
+# model's size is bounded whatever the text.
+_EXAMPLES_PER_FEATURE = 8
 _MIN_HASH_BITS, _MAX_HASH_BITS = 16, 20
+_HASH_MULTIPLIER = 1_000_003
 
 # The penalty, as a multiple of one example's loss, matters less the more examples there are. Its lasso
 # half removes the many phrases that occur only once.
@@ -26,14 +34,32 @@ _LASSO_SHARE = 0.5
 _MAX_ITERATIONS = 20
 
 
+def _phrase_buckets(word_hashes: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a row and the bucket of one of its phrases, sorted, as two arrays."""
+    words, owners = word_hashes.flatten().to_numpy(), owner_rows(word_hashes)
+    pairs = []
+    for length in PHRASE_LENGTHS:
+        starts = np.arange(len(words) - length + 1)
+        starts = starts[owners[starts] == owners[starts + length - 1]]
+        hashes = reduce(lambda so_far, at: so_far * _HASH_MULTIPLIER + words[starts + at], range(length), 0)
+        pairs.append(owners[starts] * buckets + hashes % buckets)
+    pairs = np.sort(np.concatenate(pairs))
+    return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], buckets)
+
+
 def _with_features(questions: DataFrame, buckets: int) -> DataFrame:
-    """Add ``features``: which phrases occur anywhere in ``question_text``."""
-    phrases = questions.withColumn("_words", tokenize_words(F.col("question_text")))
-    names = [f"_phrases_{length}" for length in PHRASE_LENGTHS]
-    for length, name in zip(PHRASE_LENGTHS, names):
-        phrases = NGram(n=length, inputCol="_words", outputCol=name).transform(phrases)
-    hashing = HashingTF(numFeatures=buckets, binary=True, inputCol="_phrases", outputCol="features")
-    return hashing.transform(phrases.withColumn("_phrases", F.concat(*names))).select(*questions.columns, "features")
+    """Add ``features``: which phrases occur anywhere in ``question_text``.
+
+    A phrase's hash is made from those of its words. That is several times faster than ``NGram`` and
+    ``HashingTF``, which build every phrase as a string first.
+    """
+
+    def mark_phrases(rows: pa.RecordBatch) -> list[pa.Array]:
+        return [indicator_vectors(*_phrase_buckets(rows["_words"], buckets), shape=(rows.num_rows, buckets))]
+
+    hashes = F.transform(tokenize_words(F.col("question_text")), lambda word: F.xxhash64(word))
+    added = StructType().add("features", VectorUDT())
+    return replace_columns(questions.withColumn("_words", hashes), ["_words"], added, mark_phrases)
 
 
 @dataclass(frozen=True)
@@ -46,7 +72,7 @@ class ToxicityModel:
     def fit(cls, questions: DataFrame) -> "ToxicityModel":
         """Learn from questions with a ``question_text`` and a ``target`` of 0 or 1."""
         rows = max(questions.count(), 1)
-        buckets = 2 ** min(max((2 * rows).bit_length(), _MIN_HASH_BITS), _MAX_HASH_BITS)
+        buckets = 2 ** min(max((rows // _EXAMPLES_PER_FEATURE).bit_length(), _MIN_HASH_BITS), _MAX_HASH_BITS)
         examples = _with_features(questions, buckets).withColumnRenamed("target", "label")
         examples = stored_for_fit(with_neutral_examples(examples, buckets, labels=2))
         regression = LogisticRegression(

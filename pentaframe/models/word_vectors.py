@@ -11,16 +11,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pentaframe.functions.matrices import from_matrix
+from pentaframe.functions.matrices import from_matrix, owner_rows
 from pentaframe.functions.randomness import keyed_normal_vector
+from pentaframe.operators.arrow_batches import replace_columns, sum_over_partitions
 from pentaframe.operators.joins import fits_broadcast
-from pentaframe.operators.partial_sums import sum_over_partitions
 from pentaframe.operators.review_text import MIN_WORD_COUNT
 from pentaframe.workspace import checkpointed, cores
 
@@ -90,7 +89,7 @@ def _association_rows(batch: pa.RecordBatch, context_shares: np.ndarray) -> np.n
     """Each word's positive pointwise mutual information with every context, scaled to length 1."""
     counts = np.zeros((batch.num_rows, _CONTEXT_BUCKETS))
     contexts, amounts = (field.to_numpy() for field in batch["contexts"].flatten().flatten())
-    counts[pc.list_parent_indices(batch["contexts"]).to_numpy(), contexts] = amounts
+    counts[owner_rows(batch["contexts"]), contexts] = amounts
     expected = counts.sum(axis=1, keepdims=True) * context_shares
     # Adding 1 to both counts keeps a single chance meeting from looking like a strong tie.
     rows = np.log((counts + 1) / (expected + 1)).clip(min=0)
@@ -113,11 +112,9 @@ def _context_vectors(documents: DataFrame, vocabulary: DataFrame, dims: int, see
     gram = sum_over_partitions(words, gram_matrix, _CONTEXT_BUCKETS**2).reshape(_CONTEXT_BUCKETS, -1)
     main_axes = np.linalg.eigh(gram).eigenvectors[:, -dims:]
 
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = from_matrix(_association_rows(batch, shares) @ main_axes)
-            yield pa.record_batch({"word": batch["word"], "vector": vectors})
+    def project(rows: pa.RecordBatch) -> list[pa.Array]:
+        return [from_matrix(_association_rows(rows, shares) @ main_axes)]
 
     jitter = keyed_normal_vector(seed, F.col("word"), dims, 0.0, _JITTER)
-    projected = words.mapInArrow(project, "word string, vector array<double>")
+    projected = replace_columns(words, ["contexts"], "vector array<double>", project)
     return projected.withColumn("vector", F.zip_with("vector", jitter, lambda value, noise: value + noise))

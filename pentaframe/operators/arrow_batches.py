@@ -1,18 +1,40 @@
-"""Adding up one NumPy array of fixed size from every partition of a table."""
+"""Running NumPy over a table's Arrow batches, for the dense arithmetic that SQL expressions do slowly."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 # With more partitions than this, their arrays are first added up by a layer of tasks.
 _FAN_IN = 32
 
+BatchFunction = Callable[[pa.RecordBatch], Sequence]
 PartitionFunction = Callable[[Iterator[pa.RecordBatch]], np.ndarray]
 
 
+def replace_columns(
+    df: DataFrame,
+    removed: Sequence[str],
+    added: str | StructType,
+    compute: BatchFunction,
+    rows_at_once: int = 10_000,
+) -> DataFrame:
+    """Swap some columns for new ones. ``compute`` gives a batch's values for each column of ``added``."""
+    kept = df.drop(*removed).schema
+    schema = StructType([*kept, *(StructType.fromDDL(added) if isinstance(added, str) else added)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, rows_at_once):
+                rows = batch.slice(start, rows_at_once)
+                yield pa.record_batch([*rows.select(kept.names).columns, *compute(rows)], names=schema.names)
+
+    return df.mapInArrow(run, schema)
+
+
 def _one_array_per_partition(df: DataFrame, compute: PartitionFunction) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"part": [compute(batches).astype(np.float64).tobytes()]})

@@ -5,8 +5,6 @@ the text instead: all of them if they are small enough to broadcast, else those
 words, which make up most of any text. Only the remaining rare words are joined through a shuffle.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,9 +12,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from pentaframe.functions.matrices import from_matrix, to_matrix
+from pentaframe.functions.matrices import from_matrix, list_lengths, owner_rows, to_matrix
+from pentaframe.operators.arrow_batches import replace_columns
 from pentaframe.operators.joins import fits_broadcast, row_bytes, salted_join
 from pentaframe.operators.ordering import running_totals
 from pentaframe.workspace import broadcast_limit, checkpointed
@@ -31,54 +29,52 @@ def document_vectors(documents: DataFrame, key: str, vectors: DataFrame, dims: i
     if fits_broadcast(vectors):
         return _average_locally(documents, vectors, dims)
 
-    mentions = documents.select(key, F.array_size("words").alias("_length"), F.explode("words").alias("word"))
-    common = _commonest_within_limit(mentions, vectors)
-    rare_mentions = mentions.join(F.broadcast(common.select("word")), "word", "left_anti")
-    rare_share = Summarizer.sum(array_to_vector(F.col("vector")), 1 / F.col("_length"))
-    rare_parts = (
-        salted_join(rare_mentions, vectors, "word")
-        .groupBy(key)
-        .agg(F.count("*").cast("int").alias("_rare_count"), vector_to_array(rare_share).alias("_rare_part"))
-    )
-    both_parts = F.zip_with("vector", "_rare_part", lambda left, right: left + right)
-    return (
-        _average_locally(documents, common, dims)
-        .join(rare_parts, key, "left")
-        .select(
-            *documents.drop("words").columns,
-            (F.col("known_count") + F.coalesce("_rare_count", F.lit(0))).alias("known_count"),
-            F.coalesce(both_parts, "vector").alias("vector"),
-        )
+    documents = checkpointed(documents)
+    common, rare = _split_by_use(documents, vectors)
+    if rare.isEmpty():
+        return _average_locally(documents, common, dims)
+    with_rare = documents.join(_rare_shares(documents, key, common, rare), key, "left")
+    both_shares = F.zip_with("vector", "_rare_share", lambda left, right: left + right)
+    return _average_locally(with_rare, common, dims).select(
+        *documents.drop("words").columns,
+        (F.col("known_count") + F.coalesce("_rare_count", F.lit(0))).alias("known_count"),
+        F.coalesce(both_shares, "vector").alias("vector"),
     )
 
 
-def _commonest_within_limit(mentions: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The vectors of the most used words, as many as add up to the broadcast limit."""
-    sizes = vectors.select("word", row_bytes(vectors).alias("size"))
-    used = mentions.groupBy("word").count().join(sizes, "word")
-    ranked = running_totals(used, [], [F.desc("count"), "word"], {"bytes": F.col("size")})
-    chosen = ranked.where(F.col("bytes") <= broadcast_limit(vectors.sparkSession))
-    return checkpointed(vectors.join(chosen, "word", "left_semi"))
+def _split_by_use(documents: DataFrame, vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The vectors of the most used words, up to the broadcast limit, and those of the other used words."""
+    uses = documents.select(F.explode("words").alias("word")).groupBy("word").count()
+    order, size = [F.desc("count"), "word"], {"bytes": row_bytes(vectors)}
+    ranked = checkpointed(running_totals(vectors.join(uses, "word"), [], order, size))
+    fits = F.col("bytes") <= broadcast_limit(vectors.sparkSession)
+    return ranked.where(fits).select(*vectors.columns), ranked.where(~fits).select(*vectors.columns)
+
+
+def _rare_shares(documents: DataFrame, key: str, common: DataFrame, rare: DataFrame) -> DataFrame:
+    """Per document that has rare words: their number, and what they add to its mean vector."""
+    mentions = documents.select(key, F.array_size("words").alias("_length"), F.explode("words").alias("word"))
+    uncommon = mentions.join(F.broadcast(common.select("word")), "word", "left_anti")
+    share = Summarizer.sum(array_to_vector(F.col("vector")), 1 / F.col("_length"))
+    return (
+        salted_join(uncommon, rare, "word")
+        .groupBy(key)
+        .agg(F.count("*").cast("int").alias("_rare_count"), vector_to_array(share).alias("_rare_share"))
+    )
 
 
 def _average_locally(documents: DataFrame, vectors: DataFrame, dims: int) -> DataFrame:
     """Average within each task, from vectors that are known to be small enough to broadcast."""
-    shared = documents.sparkSession.sparkContext.broadcast(vectors.toArrow())
-    carried = documents.drop("words").schema
-    schema = StructType([*carried, *StructType.fromDDL("known_count int, vector array<double>")])
+    shared = documents.sparkSession.sparkContext.broadcast(vectors.toArrow().combine_chunks())
 
-    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_words = shared.value["word"].combine_chunks()
-        by_dim = np.ascontiguousarray(to_matrix(shared.value["vector"], dims).T, np.float64)
-        for batch in batches:
-            words = batch["words"]
-            lengths = pc.list_value_length(words).to_numpy()
-            found = pc.index_in(words.flatten(), known_words).fill_null(-1).to_numpy()
-            owners = np.repeat(np.arange(len(words)), lengths)[found >= 0]
-            found = found[found >= 0].astype(np.intp)
-            sums = np.stack([np.bincount(owners, values[found], len(words)) for values in by_dim], axis=1)
-            counts = pa.array(np.bincount(owners, minlength=len(words)), pa.int32())
-            means = from_matrix(sums / np.maximum(lengths, 1)[:, None])
-            yield pa.record_batch([*batch.select(carried.names).columns, counts, means], names=schema.names)
+    def average(rows: pa.RecordBatch) -> list[pa.Array]:
+        words, table = rows["words"], shared.value
+        found = pc.index_in(words.flatten(), table["word"].combine_chunks()).fill_null(-1).to_numpy()
+        owners = owner_rows(words)[found >= 0]
+        used, places = np.unique(found[found >= 0], return_inverse=True)
+        by_dim = np.ascontiguousarray(to_matrix(table["vector"], dims)[used].T, np.float64)
+        sums = np.array([np.bincount(owners, values[places], len(words)) for values in by_dim])
+        counts = pa.array(np.bincount(owners, minlength=len(words)), pa.int32())
+        return [counts, from_matrix((sums / np.maximum(list_lengths(words), 1)).T)]
 
-    return documents.mapInArrow(average, schema)
+    return replace_columns(documents, ["words"], "known_count int, vector array<double>", average)

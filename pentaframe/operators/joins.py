@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructField, StructType
+from pyspark.sql import types as T
 
 from pentaframe.workspace import broadcast_limit, cached, checkpointed, shuffle_partitions
 
@@ -15,14 +15,15 @@ _SLOT_BYTES = 8
 _SALTS_PER_SHARE = 32
 
 
-def _extra_bytes(field: StructField) -> Column:
+def _extra_bytes(field: T.StructField) -> Column:
     """What a value takes beyond its slot in the row."""
     value, kind = F.col(field.name), field.dataType
-    if isinstance(kind, (StringType, BinaryType)):
+    if isinstance(kind, (T.StringType, T.BinaryType)):
         size = F.octet_length(value)
-    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-        size = F.array_size(value).cast("bigint") * _SLOT_BYTES
-    elif isinstance(kind, (ArrayType, MapType, StructType)):
+    elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        width = _SLOT_BYTES // 2 if kind.elementType in (T.FloatType(), T.IntegerType()) else _SLOT_BYTES
+        size = F.array_size(value).cast("bigint") * width
+    elif isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
         size = F.octet_length(F.to_json(value))
     else:
         return F.lit(0)

@@ -60,7 +60,9 @@ def is_valid_listing() -> Column:
 
 def valid_listings(pages: DataFrame) -> DataFrame:
     """Every sighting of a valid listing, repeats included."""
-    return extract_listings(pages).where(is_valid_listing())
+    # Behind a generator the fields are extracted once. Behind a projection the filter would repeat that work.
+    records = screen_cards(pages).where(_is_kept()).select("*", F.inline(F.array(F.struct(*_card_fields()))))
+    return records.drop("card", "verdict").where(is_valid_listing())
 
 
 def number_distinct(records: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -1,16 +1,16 @@
 """Tissue scans: pairing the manifest with its files, and working on their pixels."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pentaframe.functions.numbers import whole_percent
 from pentaframe.functions.pixels import resize, warp
 from pentaframe.functions.randomness import keyed_uniform
+from pentaframe.operators.arrow_batches import replace_columns
 from pentaframe.operators.joins import lookup_join
 from pentaframe.operators.ordering import with_row_index
 
@@ -27,7 +27,7 @@ ZOOM_RANGE = 0.2
 # A task works on this many images at a time, which bounds its memory.
 _IMAGES_AT_ONCE = 64
 
-ImageFunction = Callable[[np.ndarray], Sequence[np.ndarray | pa.Array | list]]
+ImageFunction = Callable[[np.ndarray], Sequence]
 
 
 def with_file_name(manifest: DataFrame) -> DataFrame:
@@ -113,14 +113,6 @@ def map_images(scans: DataFrame, compute: ImageFunction, added: str, warped: boo
     ``compute`` gets a stack of images in the standard shape, warped by their :data:`WARP_COLUMNS` if
     ``warped``, and gives one sequence of values per column of the schema ``added``.
     """
-    carried = scans.drop(*IMAGE_COLUMNS).schema
-    schema = StructType([*carried, *StructType.fromDDL(added)])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _IMAGES_AT_ONCE):
-                rows = batch.slice(start, _IMAGES_AT_ONCE)
-                columns = [*rows.select(carried.names).columns, *compute(_images_of(rows, warped))]
-                yield pa.record_batch(columns, names=schema.names)
-
-    return scans.mapInArrow(run, schema)
+    return replace_columns(
+        scans, IMAGE_COLUMNS, added, lambda rows: compute(_images_of(rows, warped)), _IMAGES_AT_ONCE
+    )

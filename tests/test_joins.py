@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pentaframe.operators import joins
-from pentaframe.operators.partial_sums import sum_over_partitions
+from pentaframe.operators.arrow_batches import sum_over_partitions
 from pentaframe.workspace import BROADCAST_SETTING, settings
 from tests.support import frame, rows_of
 
