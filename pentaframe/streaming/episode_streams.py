@@ -8,6 +8,7 @@ from pentaframe.operators.replay import MOVE_COLUMNS, observation
 from pentaframe.operators.stretches import STRETCH_SCHEMA, step_stretches, whole_episodes, without_episodes
 from pentaframe.sources.keyed_table import NumberedParts
 from pentaframe.sources.output import OutputFolder
+from pentaframe.streaming.pairing import pair_steps
 from pentaframe.streaming.runner import FILES_PER_BATCH, append_stream, read_stream, run_stream
 from pentaframe.workspace import cached
 
@@ -48,21 +49,17 @@ def transition_stream(
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
-    """Append each transition to ``replay_store`` once ``game_steps.parquet`` holds both its observations.
-
-    The stream is joined to itself on episode and step, so either observation may come first and a
-    long episode spreads over all tasks.
-    """
-    steps = distinct_steps(read_stream(spark, input_dir, "game_steps", "parquet", files_per_batch))
-    starts = steps.where(~F.col("end_game")).select(*STEP_KEY, "action_taken", observation().alias("observation"))
-    ends = steps.select(
-        "episode_id",
-        F.try_subtract("step", F.lit(1)).alias("step"),
-        "reward",
-        F.col("end_game").alias("done"),
-        observation().alias("next_observation"),
+    """Append each transition to ``replay_store`` once ``game_steps.parquet`` holds both its observations."""
+    arriving = read_stream(spark, input_dir, "game_steps", "parquet", files_per_batch)
+    steps = arriving.select(*STEP_KEY, "action_taken", "reward", "end_game", observation().alias("observation"))
+    transitions = pair_steps(steps).select(
+        *STEP_KEY,
+        "before.action_taken",
+        "after.reward",
+        F.col("after.end_game").alias("done"),
+        "before.observation",
+        F.col("after.observation").alias("next_observation"),
     )
-    transitions = starts.join(ends, list(STEP_KEY)).select(*MOVE_COLUMNS, "observation", "next_observation")
     return append_stream(transitions, OutputFolder(spark, output_dir), "replay_store", interval).select(
         *MOVE_COLUMNS,
         F.get("observation.player", 0).alias("player_x"),

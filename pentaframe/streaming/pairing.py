@@ -1,0 +1,63 @@
+"""Pairing a stream's observations into transitions, with as little state as that needs.
+
+No row is ever too late, so a stream-stream join would have to keep every observation for ever. Here an
+observation is kept only until its neighbour has come; after that its step number is enough to
+recognize repeats. State is held per stretch of steps, so a long episode spreads over all tasks.
+"""
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from pentaframe.functions.numbers import floor_div
+from pentaframe.operators.episodes import STEP_KEY
+
+# One state covers a tile of this many episode ids by this many steps. That bounds its size, and it
+# shares the fixed cost of visiting a state, which is far above that of a typical episode's rows.
+_TILE = {"episode_id": 64, "step": 256}
+
+_HALF_COLUMNS = (*STEP_KEY, "is_after", "row")
+_PAIR_SCHEMA = "episode_id bigint, step int, before string, after string"
+_STATE_SCHEMA = """
+    paired array<struct<episode_id bigint, step int>>,
+    waiting array<struct<episode_id bigint, step int, is_after boolean, row string>>
+"""
+
+# Rows pass through the state as JSON, whose default format would cut off microseconds.
+_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+def _pair_tile(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    paired, waiting = state.getOption or ([], [])
+    paired, waiting = set(map(tuple, paired)), {half[:-1]: half[-1] for half in waiting}
+    pairs = []
+    for halves in arrivals:
+        for episode, step, is_after, row in zip(*(halves[name].tolist() for name in _HALF_COLUMNS)):
+            if (episode, step) in paired:
+                continue
+            waiting[episode, step, is_after] = row
+            if (episode, step, not is_after) in waiting:
+                paired.add((episode, step))
+                pairs.append((episode, step, *(waiting.pop((episode, step, side)) for side in (False, True))))
+    state.update((list(paired), [(*half, row) for half, row in waiting.items()]))
+    if pairs:
+        yield pd.DataFrame(pairs, columns=[*STEP_KEY, "before", "after"])
+
+
+def pair_steps(steps: DataFrame) -> DataFrame:
+    """Each transition once, as soon as both its rows have come: the structs ``before`` and ``after``."""
+    tile = F.concat_ws(":", *(floor_div(F.col(name), size) for name, size in _TILE.items()))
+    halves = (
+        steps.select(*STEP_KEY, "end_game", F.to_json(F.struct("*"), _JSON_OPTIONS).alias("row"))
+        .withColumn("is_after", F.explode(F.lit([False, True])))
+        .withColumn("step", F.try_subtract("step", F.col("is_after").cast("int")))
+        .where(F.col("step").isNotNull() & (F.col("is_after") | ~F.col("end_game")))
+        .select(tile.alias("tile"), *_HALF_COLUMNS)
+    )
+    pairs = halves.groupBy("tile").applyInPandasWithState(
+        _pair_tile, _PAIR_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    return pairs.withColumns({side: F.from_json(side, steps.schema, _JSON_OPTIONS) for side in ("before", "after")})
