@@ -66,7 +66,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Parse the command line and run the job, in a session that ``spark-submit`` or its defaults set up."""
     options = vars(_parser().parse_args(argv))
     job, input_dir, output_dir, rows = (options.pop(name) for name in ("job", "input", "output", "show"))
-    spark = SparkSession.builder.appName(f"pentaframe {job.__name__}").getOrCreate()
+    builder = SparkSession.builder.appName(f"pentaframe {job.__name__}")
+    spark = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate()
     result = run_job(spark, job, input_dir, output_dir, **options)
     if rows:
         result.show(rows)

@@ -7,15 +7,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pentaframe.models.examples import training_shards
 from pentaframe.models.network import DenseNetwork, apply_network, train_one_pass
 from pentaframe.models.training_run import TrainingRun
 from pentaframe.operators.metrics import binary_accuracy, log_loss
 from pentaframe.operators.sampling import TRAIN, VALIDATION, in_split
+from pentaframe.sources.output import OutputFolder
 
 EPOCH_MEASURES = ("loss", "accuracy", "val_loss", "val_accuracy")
 
 _BATCH_SIZE = 32
 _LEARNING_RATE = 0.002
+_MIN_BATCHES_PER_SHARD = 8
 
 
 def _cross_entropy_slopes(_: DenseNetwork, logits: np.ndarray, minibatch: pa.RecordBatch) -> np.ndarray:
@@ -43,20 +46,33 @@ def _best_so_far(run: TrainingRun) -> tuple[float, int]:
     return min(map(tuple, logged), default=(math.inf, 0))
 
 
-def fit_with_early_stopping(examples: DataFrame, run: TrainingRun, epochs: int, patience: int, seed: int) -> int:
-    """Train from the run's last finished epoch on, and give the best epoch, whose network is kept as ``best``.
-
-    ``examples`` are stored shards with ``features``, a binary ``label`` and a ``split``.
-    """
+def _train(shards: DataFrame, run: TrainingRun, epochs: int, patience: int, seed: int) -> int:
+    """Train from the run's last finished epoch on, and give the best epoch."""
     epoch = run.finished_epochs()
     network, (best_loss, best_epoch) = run.network_after(epoch), _best_so_far(run)
-    training = examples.where(in_split(TRAIN))
+    training = shards.where(in_split(TRAIN))
     while epoch < epochs and epoch - best_epoch < patience:
         epoch += 1
         network = train_one_pass(training, network, _cross_entropy_slopes, _BATCH_SIZE, _LEARNING_RATE, seed + epoch)
-        measures = measure(examples, network)
+        measures = measure(shards, network)
         if measures["val_loss"] is not None and measures["val_loss"] < best_loss:
             best_loss, best_epoch = measures["val_loss"], epoch
             run.keep(network, "best")
         run.finish_epoch(epoch, network, measures)
     return best_epoch
+
+
+def fit_with_early_stopping(
+    examples: DataFrame, key: str, start: DenseNetwork, output: OutputFolder, epochs: int, patience: int, seed: int
+) -> DataFrame:
+    """Train on examples with ``features``, a binary ``label`` and a ``split``, and give the learning curve.
+
+    It has one row per epoch, with null measures for those never reached. The network of the row that
+    ``is_best`` is kept as ``best``. A run that the output folder already holds is resumed.
+    """
+    spark = examples.sparkSession
+    shards = training_shards(examples, [key], _MIN_BATCHES_PER_SHARD * _BATCH_SIZE, seed)
+    run = TrainingRun(spark, output, EPOCH_MEASURES, start)
+    best_epoch = _train(shards.select("features", "label", "split"), run, epochs, patience, seed)
+    planned = spark.range(1, epochs + 1, numPartitions=1).select(F.col("id").cast("int").alias("epoch"))
+    return planned.join(run.log(), "epoch", "left").withColumn("is_best", F.col("epoch") == best_epoch)

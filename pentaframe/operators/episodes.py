@@ -21,13 +21,14 @@ STEPS_PER_BLOCK = 4096
 # The settings that a setup may leave out, and their defaults.
 DEFAULT_SETTINGS = {"monster_vision_range": 1, "max_moves": 100, "diamond_reward": 10, "survival_reward": 1}
 
+# States are parsed one by one, so that one of the wrong form does not take the others with it.
 SETUP_SCHEMA = """
     params struct<
         field_shape array<int>, nmonsters int, ndiamonds int, nwalls int,
         monster_vision_range int, max_moves int, diamond_reward int, survival_reward int>,
-    states array<struct<
-        player array<int>, monsters array<array<int>>, diamonds array<array<int>>, walls array<array<int>>>>
+    states array<string>
 """
+STATE_SCHEMA = "player array<int>, monsters array<array<int>>, diamonds array<array<int>>, walls array<array<int>>"
 
 # The fields of an observation in an exported log, in order.
 LOGGED_FIELDS = ("step", "reward", "total_score", "end_game", *BOARD_COLUMNS, "possible_actions")
@@ -46,6 +47,7 @@ def _declared_sizes() -> dict[str, Column]:
 def start_states(setups: DataFrame) -> DataFrame:
     """One row per start state: its points, the setup's settings, and whether its lists match the setup."""
     states = setups.select("setup_id", "setup.params", F.posexplode("setup.states").alias("state_no", "state"))
+    states = states.withColumn("state", F.from_json("state", STATE_SCHEMA))
     return states.select("*", "state.*").select(
         "setup_id",
         "state_no",

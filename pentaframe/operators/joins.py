@@ -40,6 +40,12 @@ def fits_broadcast(df: DataFrame) -> bool:
     return (df.agg(F.sum(row_bytes(df))).first()[0] or 0) <= broadcast_limit(df.sparkSession)
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Store and measure one side of a join that has no hot keys, and mark it for broadcast if it fits."""
+    stored = checkpointed(df)
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join a large table, in which any key may be hot, to one with few rows per key.
 

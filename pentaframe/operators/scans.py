@@ -11,7 +11,7 @@ from pentaframe.functions.numbers import whole_percent
 from pentaframe.functions.pixels import resize, warp
 from pentaframe.functions.randomness import keyed_uniform
 from pentaframe.operators.arrow_batches import replace_columns
-from pentaframe.operators.joins import lookup_join
+from pentaframe.operators.joins import broadcast_if_small
 from pentaframe.operators.ordering import with_row_index
 
 FILE_SUFFIX = ".tif"
@@ -50,7 +50,7 @@ def is_intact() -> Column:
 
 def attach_images(scans: DataFrame, files: DataFrame) -> DataFrame:
     """Add each scan's image by ``file_name``; scans without a file drop out."""
-    return lookup_join(files, scans, "file_name")
+    return files.join(broadcast_if_small(scans), "file_name")
 
 
 def class_balance(manifest: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pentaframe.functions.listing_fields import clean_address
 from pentaframe.functions.numbers import parse_digits
 from pentaframe.operators import listings
 from pentaframe.operators.geo import UTM_COLUMNS, attach_coordinates, project_utm
+from pentaframe.operators.joins import broadcast_if_small
 from pentaframe.operators.listing_history import DETAIL_FIELDS, HOME_SCHEMA, merge_homes, summarize_homes
 from pentaframe.operators.saved_listings import saved_records
 from pentaframe.sources.catalog import read_landed, read_table
@@ -140,10 +141,11 @@ def merge_delivery(pages: DataFrame, output: OutputFolder) -> DataFrame:
     applied = NumberedParts(spark, output.path("applied_pages"), "page_id bigint")
     version = applied.next_version()
 
-    new_pages = listings.search_pages(pages).join(applied.read(end=version), "page_id", "left_anti")
-    seen = checkpointed(summarize_homes(new_pages))
+    delivered_ids = listings.search_pages(pages).select("page_id")
+    new_ids = broadcast_if_small(delivered_ids.join(applied.read(end=version), "page_id", "left_anti"))
+    seen = checkpointed(summarize_homes(pages.join(new_ids, "page_id", "left_semi")))
     homes.upsert(merge_homes(seen.unionByName(homes.read(before=version, keys_of=seen))), version)
-    applied.write(new_pages, version)
+    applied.write(new_ids, version)
     return homes.read().select("href", "last_seen.page_id", *DETAIL_FIELDS, "first_price", "sightings")
 
 

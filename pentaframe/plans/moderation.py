@@ -4,16 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pentaframe.functions.scores import DEFAULT_CUTOFF, MODERATION_CUTOFF, apply_threshold
+from pentaframe.functions.text import tokenize_words
+from pentaframe.models.early_stopping import fit_with_early_stopping
+from pentaframe.models.network import DenseNetwork
 from pentaframe.models.toxicity import ToxicityModel
 from pentaframe.operators import metrics, roc
+from pentaframe.operators.document_vectors import document_vectors
+from pentaframe.operators.embeddings import PRETRAINED_DIMS, embedding_matrix
+from pentaframe.operators.history import PATIENCE
 from pentaframe.operators.holdout import binary_split_report, with_test_measures
 from pentaframe.operators.ordering import with_row_index
 from pentaframe.operators.sampling import TEST, TRAIN, in_split
-from pentaframe.operators.vocabulary import labelled
+from pentaframe.operators.vocabulary import VOCABULARY_SIZE, build_vocabulary, labelled
 from pentaframe.plans.questions import QUESTION_SEED, read_questions, read_split_questions
+from pentaframe.plans.word_vectors import read_pretrained_vectors
 from pentaframe.sources.output import OutputFolder
 from pentaframe.workspace import checkpointed
 
+_HIDDEN_UNITS = (100, 100, 10)
+
 
 def toxic_question_model(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, seed: int = QUESTION_SEED
@@ -38,6 +47,35 @@ def toxic_question_model(
     return with_test_measures(scores, report, "auc", "f1")
 
 
+def question_network_history(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    epochs: int = 3,
+    size: int = VOCABULARY_SIZE,
+    dims: int = PRETRAINED_DIMS,
+    seed: int = QUESTION_SEED,
+) -> DataFrame:
+    """Train a toxicity network on the embedding matrix and give its learning curve, to see where it overfits.
+
+    It reads the mean of each question's rows of the matrix. Writes ``embedding_matrix``, ``log.csv``
+    and ``weights``; run again on the same output folder, it goes on after the last finished epoch.
+    """
+    output = OutputFolder(spark, output_dir)
+    questions = read_split_questions(spark, input_dir, seed).where(~in_split(TEST))
+    vocabulary = build_vocabulary(questions.where(in_split(TRAIN)), size)
+    pretrained = checkpointed(read_pretrained_vectors(spark, input_dir, dims))
+    matrix = output.write_table(embedding_matrix(vocabulary, pretrained, seed, dims), "embedding_matrix")
+
+    words = tokenize_words(F.col("question_text")).alias("words")
+    documents = questions.select("qid", "split", F.col("target").alias("label"), words)
+    features = F.col("vector").cast("array<float>").alias("features")
+    examples = document_vectors(documents, "qid", matrix, dims).select("qid", "split", "label", features)
+    start = DenseNetwork.initial([dims, *_HIDDEN_UNITS, 1], seed)
+    return fit_with_early_stopping(examples, "qid", start, output, epochs, PATIENCE, seed)
+
+
 def question_moderation_queue(
     spark: SparkSession,
     input_dir: str,
@@ -65,4 +103,4 @@ def question_moderation_queue(
     return queue.unionByName(scores.where(~is_suspect), allowMissingColumns=True).drop("question_text")
 
 
-JOBS = (toxic_question_model, question_moderation_queue)
+JOBS = (toxic_question_model, question_network_history, question_moderation_queue)

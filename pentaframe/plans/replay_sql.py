@@ -51,6 +51,32 @@ WHERE allowed BETWEEN 1 AND 9
 QUALIFY row_number() OVER (PARTITION BY episode_id, step ORDER BY greedy_value DESC, allowed) = 1
 """
 
+DAILY_EXPLORATION_RATE = f"""
+WITH {OBSERVATIONS}, moves AS (
+    SELECT logged_at, followed, len(list_intersect(possible_actions, range(1, 10))) AS options
+    FROM ({GREEDY_ACTIONS}) JOIN observations USING (episode_id, step) WHERE action_taken BETWEEN 1 AND 9
+)
+SELECT logged_at::DATE AS logged_day, count(*) AS moves, count(*) FILTER (NOT followed) AS explored,
+       explored / nullif(sum(1 - 1 / options), 0) AS epsilon
+FROM moves GROUP BY logged_day
+"""
+
+KEEP_AWAY_ACTIONS = f"""
+WITH {OBSERVATIONS}, directions(allowed, dx, dy) AS (
+    VALUES (1, 1, -1), (2, 1, 0), (3, 1, 1), (4, 0, -1), (5, 0, 0), (6, 0, 1), (7, -1, -1), (8, -1, 0), (9, -1, 1)
+), options AS (
+    SELECT *, unnest(possible_actions) AS allowed FROM observations
+    WHERE len(monsters) > 0 AND len(monsters) + 1
+        = len(list_filter(list_concat([player], monsters), lambda p: len(p) = 2 AND list_count(p) = 2))
+)
+SELECT episode_id, step, allowed AS keep_away_action,
+       list_min(list_transform(monsters, lambda m:
+           sqrt((m[1]::DOUBLE - player[1] - dx) ** 2 + (m[2]::DOUBLE - player[2] - dy) ** 2))) AS clearance,
+       action_taken = allowed AS followed
+FROM options JOIN directions USING (allowed)
+QUALIFY row_number() OVER (PARTITION BY episode_id, step ORDER BY clearance DESC, allowed) = 1
+"""
+
 REPLAY_TRAINING_TABLE = f"""
 WITH {TRANSITIONS}
 SELECT episode_id, step, action_taken, reward, done,

@@ -9,17 +9,15 @@ from pyspark.sql import functions as F
 
 from pentaframe.functions.arrays import vector_mean, vector_norm
 from pentaframe.functions.scores import apply_threshold
-from pentaframe.models.early_stopping import EPOCH_MEASURES, fit_with_early_stopping
-from pentaframe.models.examples import training_shards
+from pentaframe.models.early_stopping import fit_with_early_stopping
 from pentaframe.models.network import DenseNetwork
 from pentaframe.models.scan_features import FeatureExtractor, pretrained_features, stain_features
-from pentaframe.models.training_run import TrainingRun
 from pentaframe.models.tumor import HIDDEN_UNITS, TumorModel
 from pentaframe.operators.history import PATIENCE
 from pentaframe.operators.holdout import binary_split_report, with_test_measures
 from pentaframe.operators.sampling import TRAIN, exact_split, in_split
 from pentaframe.operators.scans import attach_images
-from pentaframe.plans.scans import BATCH_SIZE, SCAN_SEED, read_intact_files, read_labelled_scans
+from pentaframe.plans.scans import SCAN_SEED, read_intact_files, read_labelled_scans
 from pentaframe.sources.output import OutputFolder
 from pentaframe.workspace import checkpointed
 
@@ -110,12 +108,9 @@ def scan_early_stopped_fit(
     extractor = _extractor(spark, backbone)
     scans = read_split_scans(spark, input_dir, seed, test=0.0, validation=0.2)
     examples = extractor.apply(scans).withColumnRenamed("class_index", "label")
-    shards = training_shards(examples, ["scan_id"], 2 * BATCH_SIZE, seed).select("features", "label", "split")
     start = DenseNetwork.initial([extractor.width, *HIDDEN_UNITS, 1], seed)
-    run = TrainingRun(spark, OutputFolder(spark, output_dir), EPOCH_MEASURES, start)
-    best_epoch = fit_with_early_stopping(shards, run, epochs, patience, seed)
-    planned = spark.range(1, epochs + 1, numPartitions=1).select(F.col("id").cast("int").alias("epoch"))
-    return planned.join(run.log(), "epoch", "left").withColumn("is_best", F.col("epoch") == best_epoch)
+    output = OutputFolder(spark, output_dir)
+    return fit_with_early_stopping(examples, "scan_id", start, output, epochs, patience, seed)
 
 
 JOBS = (scan_pretrained_features, scan_tumor_model, scan_batch_scoring, scan_early_stopped_fit)

@@ -8,6 +8,9 @@ from pyspark.sql.types import StructType
 
 from pentaframe.sources import folders
 
+# Has a write end by leaving a _SUCCESS file, even on a cluster that turns this off by default.
+_MARK_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class NumberedParts:
     """A table written as parts ``version=0``, ``version=1``, ..., of which only finished ones are read.
@@ -34,7 +37,8 @@ class NumberedParts:
 
     def write(self, rows: DataFrame, version: int) -> None:
         """Store one part."""
-        rows.select(*self.columns).write.parquet(self._part(version), mode="overwrite")
+        writer = rows.select(*self.columns).write.option(_MARK_FINISHED, True)
+        writer.parquet(self._part(version), mode="overwrite")
 
     def read(self, start: int = 0, end: int | None = None) -> DataFrame:
         """The rows of the parts from ``start`` up to but excluding ``end``, each with its ``version``."""

@@ -1,9 +1,12 @@
 """Tables over plain files: lines of text, whole small files and images."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pentaframe.functions.pixels import IMAGE_SHAPE
+from pentaframe.functions.tiff import decode_tiff, is_tiff
+from pentaframe.operators.arrow_batches import replace_columns
 from pentaframe.operators.ordering import with_row_index
 
 
@@ -46,6 +49,19 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_scan_files(spark: SparkSession, path: str, shape: tuple[int, int, int] = IMAGE_SHAPE) -> DataFrame:
-    """One row per file of raw pixels, all of one (height, width, channels) shape."""
-    sizes = [F.lit(size).alias(name) for name, size in zip(("height", "width", "channels"), shape)]
-    return _whole_files(spark, path).select("file_name", *sizes, F.col("content").alias("pixels"))
+    """One row per image file. Uncompressed TIFF is decoded; any other file is raw pixels of the given shape.
+
+    A TIFF file that cannot be decoded keeps its bytes and gets no size, so an audit finds it damaged.
+    """
+
+    def image_in(content: bytes) -> tuple:
+        if not is_tiff(content):
+            return *shape, content
+        return decode_tiff(content) or (None, None, None, content)
+
+    def decode(rows: pa.RecordBatch) -> list[pa.Array]:
+        *sizes, pixels = zip(*map(image_in, rows["content"].to_pylist()))
+        return [*(pa.array(size, pa.int32()) for size in sizes), pa.array(pixels, pa.binary())]
+
+    added = "height int, width int, channels int, pixels binary"
+    return replace_columns(_whole_files(spark, path), ["folder", "content"], added, decode)

@@ -48,7 +48,7 @@ def businesses() -> list:
 
 def reviews() -> list:
     draw = random.Random(3)
-    pieces = ["The", "good", "GOOD.", "bad", "don't", "café", "a b", '"', "", "\t", "\r\n", "\x0b", "\x0c"]
+    pieces = ["The", "good", "GOOD.", "bad", "don't", "café", "a\xa0b", '"', "", "\t", "\r\n", "\x0b", "\x0c"]
     texts = [None, "", " \n ", " the"] + [" ".join(draw.choices(pieces, k=draw.randrange(12))) for _ in range(150)]
     rows = [
         (
@@ -65,7 +65,7 @@ def reviews() -> list:
 
 def questions() -> list:
     draw = random.Random(4)
-    pieces = ["Why", "why?", "good", "isn't", "c++", "a_b", "x\ry", "\r\n", '"so"', "a b", "“é”", "\\", "w7"]
+    pieces = ["Why", "why?", "good", "isn't", "c++", "a_b", "x\ry", "\r\n", '"so"', "a\xa0b", "“é”", "\\", "w7"]
     texts = [None, "", "?!", " ".join(f"w{number % 130}" for number in range(400))]
     texts += [" ".join(draw.choices(pieces, k=draw.randrange(1, 9))) + f" once{n}" for n in range(60)]
     qids = [2**63 - 1, -(2**63), *draw.sample(range(-99, 99), len(texts) - 2)]
@@ -93,7 +93,8 @@ def card(
 ) -> str:
     """The markup of a listing card; a piece given as None is left out."""
     spans = {"price": price, "info": info, "address": address}
-    pieces = [f'<span class="zsg-photo-card-{name}">{text}</span>\n' for name, text in spans.items() if text is not None]
+    spans = {name: text for name, text in spans.items() if text is not None}
+    pieces = [f'<span class="zsg-photo-card-{name}">{text}</span>\n' for name, text in spans.items()]
     link = "" if home is None else f'<a href="/agents/">Agent</a><a href="/homedetails/{home}/">View</a>'
     heading = f'<div class="caption"><span><span class="zsg-icon-for-sale"></span>{status}</span></div>\n'
     return f'<div class="{CARD_CLASS}">{heading}{"".join(pieces)}{link}</div>'
@@ -261,8 +262,9 @@ def _listing_bodies() -> list:
     first = ["Address,Building,Price,Beds,Bathrooms,Sqrft,href", f'"1 Elm St, Chicago, IL",NA,007,3,2.5,900,{link}']
     first += ["too,short", "", '"""The Lofts"" 2 CAPTAIN St", House ,n/a,,"",1,', "a,b,c,d,e,f,g,h", ",,,,,,"]
     first += [f'"two\nlines",Condo,{"9" * 20},1,1,6" wide,x']
-    second = ["href,index,Sqrft,Bathrooms,Beds,Price,Building,Address", f'{link},1,900,2.5,3,007,NA,"1 Elm St, Chicago, IL"']
-    bodies = ["\n".join(first), "\r\n".join([*second, "", ""]), 'address,"Price"\n2 CAPTAIN St,-5\n', "Address", "", None]
+    second = ["href,index,Sqrft,Bathrooms,Beds,Price,Building,Address"]
+    second += [f'{link},1,900,2.5,3,007,NA,"1 Elm St, Chicago, IL"', "", ""]
+    bodies = ["\n".join(first), "\r\n".join(second), 'address,"Price"\n2 CAPTAIN St,-5\n', "Address", "", None]
     return [("listings", body) for body in bodies]
 
 

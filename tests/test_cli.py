@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from pentaframe.cli import all_jobs, main
@@ -26,3 +28,8 @@ def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
     assert set(all_jobs()) <= set(capsys.readouterr().out.split())
+
+
+def test_readme_lists_every_job():
+    readme = (Path(__file__).parent.parent / "README.md").read_text()
+    assert [name for name in all_jobs() if f"`{name}`" not in readme] == []

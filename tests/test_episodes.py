@@ -113,3 +113,22 @@ def test_each_sweep_carries_rewards_one_step_further_back(spark, tmp_path):
     for sweeps, values in {1: [0, 0, 8], 2: [0, 4, 8], 7: [2, 4, 8]}.items():
         table = replay.q_value_iteration(spark, folder, sweeps=sweeps, discount=0.5)
         assert [row[-1] for row in rows_of(table)] == values
+
+
+def test_a_state_of_the_wrong_form_does_not_hide_its_neighbours(spark, tmp_path):
+    body = json.dumps({"states": [{"player": [1, 2]}, 7, {"player": [3, 4], "walls": "none"}]})
+    states = episodes.game_start_states_load(spark, write_tables(tmp_path, landed_files=[(1, "game_setup", "a", body)]))
+    assert rows_of(states, "state_no", "player_x", "wall_count") == [(0, 1, None), (1, None, None), (2, 3, None)]
+
+
+def test_keeping_away_means_leaving_the_nearest_monster(spark, tmp_path):
+    board = {"player": [5, 5], "monsters": [[6, 5], [0, 5]], "possible_actions": [8, 5, 2], "action_taken": 8}
+    folder = write_tables(tmp_path, game_steps=[step(1, 0, **board)])
+    assert rows_of(replay.keep_away_actions(spark, folder)) == [(1, 0, 8, 2, True)]
+
+
+def test_exploration_allows_for_random_moves_that_happen_to_be_greedy(spark, tmp_path):
+    greedy, at_random = [5] * 9, [2, 5, 9]
+    game = [step(1, number, action_taken=action) for number, action in enumerate(greedy + at_random)]
+    (day,) = replay.daily_exploration_rate(spark, write_tables(tmp_path, game_steps=game)).collect()
+    assert (day.moves, day.explored, day.epsilon) == (12, 2, pytest.approx(0.25))

@@ -44,14 +44,16 @@ def test_auc_estimates_hold_however_the_scores_are_spread(spark):
     runs = [spread, 0.5 + spread * 1e-9, spread.round(1), np.full(6000, 0.4), 1.0 - labels]
     rows = [(run, *outcome) for run, scores in enumerate(runs) for outcome in zip(labels, scores)]
     estimates = rows_of(roc.estimate_roc_auc(frame(spark, SCORED, rows), ["run"]), "run", "auc_estimate")
-    assert estimates == [(n, pytest.approx(brute_force.auc(list(zip(labels, s))), abs=0.004)) for n, s in enumerate(runs)]
+    exact = [brute_force.auc(list(zip(labels, scores))) for scores in runs]
+    assert estimates == [(run, pytest.approx(area, abs=0.004)) for run, area in enumerate(exact)]
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_auc_estimates_of_stored_runs(spark, request, tables):
     folder = request.getfixturevalue(tables)
     exact = rows_of(evaluation.roc_auc_by_run(spark, folder).dropna())
-    assert rows_of(evaluation.roc_auc_approx(spark, folder)) == [(*r[:3], pytest.approx(r[3], abs=0.004)) for r in exact]
+    estimates = rows_of(evaluation.roc_auc_approx(spark, folder))
+    assert estimates == [(*counts, pytest.approx(area, abs=0.004)) for *counts, area in exact]
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])

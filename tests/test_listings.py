@@ -36,7 +36,11 @@ def test_rooms(spark):
     def rooms(markup):
         return F.struct(fields.extract_beds(markup), fields.extract_bathrooms(markup), fields.extract_sqft(markup))
 
-    cases = {"12 bds 2.5 ba 1,200 sqft": ("12", 2.5, 1200), "Studio -- sqft": ("Studio", None, 0), "1 bd\n2 ba": ("1", None, 0)}
+    cases = {
+        "12 bds 2.5 ba 1,200 sqft": ("12", 2.5, 1200),
+        "Studio -- sqft": ("Studio", None, 0),
+        "1 bd\n2 ba": ("1", None, 0),
+    }
     check(spark, rooms, cases, lambda info: card(info=info))
 
 
@@ -46,7 +50,11 @@ def test_fees(spark):
 
 
 def test_unit_markers_go_by_priority(spark):
-    cases = {"1 Elm St # 3 APT 2": "1 Elm St # 3 Chicago IL", "1 Elm UNIT 4 #5": "1 Elm UNIT 4 Chicago IL", "1 apt": "1 apt"}
+    cases = {
+        "1 Elm St # 3 APT 2": "1 Elm St # 3 Chicago IL",
+        "1 Elm UNIT 4 #5": "1 Elm UNIT 4 Chicago IL",
+        "1 apt": "1 apt",
+    }
     check(spark, fields.clean_address, cases)
 
 
@@ -77,7 +85,8 @@ def test_a_late_older_page_changes_only_the_first_price(spark, tmp_path):
 
 def test_deliveries_may_repeat_overlap_and_fail_halfway(spark, odd_dir, tmp_path):
     first, second, third = shuffled_parts(listing_pages(), 3)
-    deliveries = [write_tables(tmp_path / str(n), listing_pages=p) for n, p in enumerate([first, second, third + first])]
+    parts = [first, second, third + first]
+    deliveries = [write_tables(tmp_path / str(number), listing_pages=pages) for number, pages in enumerate(parts)]
     output, upsert = str(tmp_path / "out"), KeyedTable.upsert
 
     def upsert_then_fail(*arguments):

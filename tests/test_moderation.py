@@ -10,7 +10,8 @@ from tests.support import frame, read_rows, rows_of
 
 def test_model_separates_held_out_questions_and_reports_on_them(spark, sample_dir, tmp_path):
     rows = moderation.toxic_question_model(spark, sample_dir, str(tmp_path)).collect()
-    outcomes = {name: [(r.target, r.score) for r in rows if r.split == name] for name in ("test", "train", "validation")}
+    splits = ("test", "train", "validation")
+    outcomes = {name: [(row.target, row.score) for row in rows if row.split == name] for name in splits}
     tested = outcomes["test"]
     assert rows[0].test_auc == pytest.approx(brute_force.auc(tested)) and rows[0].test_auc > 0.8
     hits = sum(label and score > 0.5 for label, score in tested)
@@ -54,3 +55,11 @@ def test_reloaded_model_agrees_ignores_case_and_reads_to_the_end(spark, tmp_path
     scores = [row.score for row in model.score(asked).collect()]
     assert [row.score for row in ToxicityModel.load(str(tmp_path)).score(asked).collect()] == scores
     assert scores[0] == scores[1] > 0.5 and scores[3] > scores[2]
+
+
+def test_network_on_embeddings_beats_guessing_the_toxic_share(spark, sample_dir):
+    curve = rows_of(moderation.question_network_history(spark, sample_dir, epochs=10, size=3000))
+    targets = [row["target"] for row in read_rows(sample_dir, "questions") if row["target"] in (0, 1)]
+    guessing = brute_force.cross_entropy([(target, sum(targets) / len(targets)) for target in targets])
+    (best_loss,) = (val_loss for *_, val_loss, _, is_best in curve if is_best)
+    assert len(curve) == 10 and best_loss < 0.9 * guessing

@@ -25,7 +25,8 @@ def test_ties_go_to_the_word_seen_first_and_unknown_words_are_skipped(spark, tmp
 @pytest.mark.parametrize(("tables", "size"), [("sample_dir", 3000), ("odd_dir", 50_000), ("empty_dir", 50_000)])
 def test_training_tables_use_the_vocabulary_of_the_train_split(spark, request, tmp_path, tables, size):
     folder = request.getfixturevalue(tables)
-    result = {row.qid: row for row in questions.question_training_tables(spark, folder, str(tmp_path), size=size).collect()}
+    encoded = questions.question_training_tables(spark, folder, str(tmp_path), size=size)
+    result = {row.qid: row for row in encoded.collect()}
     assert sorted(result) == labelled_ids(folder)
     assert rows_of(questions.question_exact_split(spark, folder)) == [result[qid][:3] for qid in sorted(result)]
     sizes = Counter(row.split for row in result.values())
@@ -79,7 +80,8 @@ def test_without_pretrained_vectors_the_noise_is_standard(spark, empty_dir):
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
 def test_frequent_words_of_a_vocabulary_that_fits_the_sketch_are_exact(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    counts = Counter(w for row in read_rows(folder, "questions") for w in brute_force.question_words(row["question_text"]))
+    texts = [row["question_text"] for row in read_rows(folder, "questions")]
+    counts = Counter(word for text in texts for word in brute_force.question_words(text))
     top = sorted(counts.items(), key=lambda item: (-item[1], item[0]))[:100]
     expected = [(place, *item) for place, item in enumerate(top, 1)]
     assert rows_of(questions.question_frequent_words_approx(spark, folder)) == expected

@@ -55,7 +55,8 @@ def test_every_line_of_the_sample_feeds_is_accounted_for(spark, sample_dir, tmp_
 def test_odd_feeds_load_twice_into_tables_that_other_jobs_read(spark, odd_dir, tmp_path):
     feeds, output = land_feeds(odd_dir, tmp_path / "in"), str(tmp_path / "out")
     for _ in range(2):
-        assert_matches_sql(restaurants.review_feeds_load(spark, feeds, output), restaurants_sql.REVIEW_FEEDS_LOAD, odd_dir)
+        counts = restaurants.review_feeds_load(spark, feeds, output)
+        assert_matches_sql(counts, restaurants_sql.REVIEW_FEEDS_LOAD, odd_dir)
     set_aside = rows_of(spark.read.parquet(f"{output}/set_aside"), "feed", "outcome", "line")
     assert set_aside.count(("tip", "malformed", '{"business_id": "cut')) == 1
     assert_matches_sql(restaurants.busiest_states(spark, output), restaurants_sql.BUSIEST_STATES, odd_dir)

@@ -32,7 +32,8 @@ def test_words_of_like_company_lie_close(spark, sample_dir, limit):
 
     unit = {word: vector / np.linalg.norm(vector) for word, vector in vectors.items()}
     praise, blame = ("amazing", "best", "perfect"), ("awful", "horrible", "worst")
-    alike, unlike = ([unit[a] @ unit[b] for a, b in pairs] for pairs in (combinations(praise, 2), product(praise, blame)))
+    alike = [unit[a] @ unit[b] for a, b in combinations(praise, 2)]
+    unlike = [unit[a] @ unit[b] for a, b in product(praise, blame)]
     assert np.mean(alike) > np.mean(unlike) + 0.2
 
 

@@ -77,7 +77,8 @@ def test_training_stops_when_patience_runs_out_and_stays_stopped(spark, odd_dir,
 
 def test_a_restarted_fit_ends_like_an_unbroken_one(spark, odd_dir, tmp_path):
     scan_models.scan_early_stopped_fit(spark, odd_dir, str(tmp_path), epochs=2)
-    with patch("pentaframe.sources.folders.publish_bytes", side_effect=InterruptedError), pytest.raises(InterruptedError):
+    crash_before_logging = patch("pentaframe.sources.folders.publish_bytes", side_effect=InterruptedError)
+    with crash_before_logging, pytest.raises(InterruptedError):
         scan_models.scan_early_stopped_fit(spark, odd_dir, str(tmp_path), epochs=4)
     resumed = scan_models.scan_early_stopped_fit(spark, odd_dir, str(tmp_path), epochs=4)
     assert_same_rows(resumed.collect(), scan_models.scan_early_stopped_fit(spark, odd_dir, epochs=4).collect())

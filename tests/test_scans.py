@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import struct
 from collections import Counter
 
 import numpy as np
@@ -41,7 +42,8 @@ def test_augmented_pixels_follow_their_parameters(spark, odd_dir, tmp_path):
     for row in copies:
         expected = brute_force.warped(images[row.file_name], row.shear, row.zoom_row, row.zoom_column, row.flipped)
         assert row.image == expected.tobytes()
-        assert (row.mean_left, row.mean_right) == pytest.approx((expected[:, :48].mean() / 255, expected[:, 48:].mean() / 255))
+        assert row.mean_left == pytest.approx(expected[:, :48].mean() / 255)
+        assert row.mean_right == pytest.approx(expected[:, 48:].mean() / 255)
 
 
 def test_augmentations_are_uniform_independent_and_repeatable(spark, sample_dir):
@@ -77,14 +79,29 @@ def test_training_set(spark, request, tmp_path, tables):
     assert {row[:2]: row[2] for row in counts} == Counter((row.split, row.class_index) for row in rows)
 
 
-def test_audit_of_a_folder_of_files(spark, tmp_path):
-    folder = write_tables(tmp_path, scan_labels=[("007", "1"), ("cut", "0"), ("gone", "0")])
+def tiff_file(image: np.ndarray, order: str, compression: int = 1) -> bytes:
+    """A TIFF file with one strip per row of an image that has at least two rows."""
+    height, width, channels = image.shape
+    strips = struct.pack(f"{order}{2 * height}I", *range(8, 8 + image.size, image[0].size), *[image[0].size] * height)
+    shorts = {256: width, 257: height, 258: 8, 259: compression, 277: channels}
+    lists = {273: 8 + image.size, 279: 8 + image.size + 4 * height}
+    entries = [struct.pack(f"{order}HHIHxx", tag, 3, 1, value) for tag, value in shorts.items()]
+    entries += [struct.pack(f"{order}HHII", tag, 4, height, offset) for tag, offset in lists.items()]
+    header = (b"II" if order == "<" else b"MM") + struct.pack(f"{order}HI", 42, 8 + image.size + len(strips))
+    return header + image.tobytes() + strips + struct.pack(f"{order}H", len(entries)) + b"".join(entries)
+
+
+def test_audit_of_a_folder_of_raw_and_tiff_files(spark, tmp_path):
+    image = np.arange(30, dtype=np.uint8).reshape(2, 5, 3)
+    # Made-up files, three of them damaged or unreadable on purpose.
+    files = {"007": bytes(27_648), "intel": tiff_file(image, "<"), "motorola": tiff_file(image, ">")}
+    broken = {"cut_raw": bytes(100), "cut_tiff": tiff_file(image, "<")[:70], "packed": tiff_file(image, "<", 5)}
+    folder = write_tables(tmp_path, scan_labels=[(name, "1") for name in (*files, *broken, "gone")])
     (tmp_path / "scan_files").mkdir()
-    for name, size in {"007.tif": 27_648, "cut.tif": 100, "stray.tif": 27_648}.items():
-        (tmp_path / "scan_files" / name).write_bytes(bytes(size))
-    assert rows_of(scans.scan_manifest_audit(spark, folder), "file_name", "verdict", "byte_count") == [
-        ("007.tif", "ok", 27_648),
-        ("cut.tif", "damaged", 100),
-        ("gone.tif", "missing", None),
-        ("stray.tif", "unlisted", 27_648),
-    ]
+    for name, content in {**files, **broken, "stray": b"x"}.items():
+        (tmp_path / "scan_files" / f"{name}.tif").write_bytes(content)
+
+    audit = {row.file_name.removesuffix(".tif"): row for row in scans.scan_manifest_audit(spark, folder).collect()}
+    verdicts = dict.fromkeys(files, "ok") | dict.fromkeys(broken, "damaged") | {"gone": "missing", "stray": "unlisted"}
+    assert {name: row.verdict for name, row in audit.items()} == verdicts
+    assert audit["intel"].digest == audit["motorola"].digest == hashlib.sha256(image.tobytes()).hexdigest()

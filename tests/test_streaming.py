@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from pentaframe.plans.replay import replay_memory_latest
 from pentaframe.streaming import episode_streams, final_tables_sql, listing_streams, review_streams, score_streams
 from tests.odd_tables import step
 from tests.support import assert_matches_sql, deliver, read_rows, rows_of, shuffled_parts
@@ -49,6 +50,17 @@ def test_odd_rows_with_redelivery_restarts_and_a_crash(spark, odd_dir, tmp_path,
 
 def test_a_long_game_is_scored_once_as_soon_as_its_last_gap_closes(spark, tmp_path):
     game = [step(1, number, end_game=number == 8500) for number in range(9000)]
-    for rows, expected in [(game[:4096] + game[4097:], []), (game[4096:4097], [(1, 8500, 8501)]), (game, [(1, 8500, 8501)])]:
+    scored = [(1, 8500, 8501)]
+    for rows, expected in [(game[:4096] + game[4097:], []), (game[4096:4097], scored), (game, scored)]:
         deliver(tmp_path, "game_steps.parquet", rows)
         assert rows_of(episode_streams.episode_stream_scores(spark, str(tmp_path), str(tmp_path))) == expected
+
+
+def test_stored_transitions_hold_both_observations_unchanged(spark, odd_dir, tmp_path):
+    rows = [{**row, "logged_at": row["logged_at"].replace(microsecond=7)} for row in read_rows(odd_dir, "game_steps")]
+    for part in shuffled_parts(rows, 2):
+        deliver(tmp_path, "game_steps.parquet", part)
+    episode_streams.transition_stream(spark, str(tmp_path), str(tmp_path), files_per_batch=1)
+    replay_memory_latest(spark, str(tmp_path), str(tmp_path))
+    streamed, batch = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("replay_store", "replay_memory"))
+    assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.drop("recency").collect()))
