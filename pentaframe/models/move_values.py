@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pentaframe.functions.game import BOARD_SIZES, destination, point_distances
 from pentaframe.models.examples import stored_for_fit, with_neutral_examples
 from pentaframe.sources import folders
+from pentaframe.sources.output import OutputFolder
 
 # A monster closer than this is on a neighbouring square, diagonals included, and can strike next.
 _REACH = 1.5
@@ -56,9 +57,9 @@ class MoveValueModel:
         """Add the ``predicted`` value of each move."""
         return self.regression.transform(_with_move_features(moves)).drop("move_features")
 
-    def save(self, path: str) -> None:
+    def save(self, folder: OutputFolder) -> None:
         """Store the model in a folder."""
-        self.regression.write().overwrite().save(folders.join(path, "regression"))
+        folder.write_model(self.regression, "regression")
 
     @classmethod
     def load(cls, path: str) -> "MoveValueModel":

@@ -15,6 +15,7 @@ from pentaframe.operators.document_vectors import document_vectors
 from pentaframe.operators.restaurants import STAR_RATINGS
 from pentaframe.operators.review_text import text_preparation
 from pentaframe.sources import folders
+from pentaframe.sources.output import OutputFolder
 from pentaframe.workspace import checkpointed
 
 
@@ -53,11 +54,11 @@ class StarRatingModel:
             F.array_max(vector_to_array(F.col("probability"))).alias("probability"),
         )
 
-    def save(self, path: str) -> None:
+    def save(self, folder: OutputFolder) -> None:
         """Store all three parts in one folder."""
-        self.preparation.write().overwrite().save(folders.join(path, "preparation"))
-        self.word_vectors.write.parquet(folders.join(path, "word_vectors"), mode="overwrite")
-        self.classifier.write().overwrite().save(folders.join(path, "classifier"))
+        folder.write_model(self.preparation, "preparation")
+        folder.write_table(self.word_vectors, "word_vectors")
+        folder.write_model(self.classifier, "classifier")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "StarRatingModel":

@@ -17,6 +17,7 @@ from pentaframe.functions.text import tokenize_words
 from pentaframe.models.examples import stored_for_fit, with_neutral_examples
 from pentaframe.operators.arrow_batches import replace_columns
 from pentaframe.sources import folders
+from pentaframe.sources.output import OutputFolder
 
 # The model looks at runs of this many words.
 PHRASE_LENGTHS = (1, 2, 3, 5)
@@ -88,9 +89,9 @@ class ToxicityModel:
         scored = self.regression.transform(_with_features(questions, self.regression.numFeatures))
         return scored.select(*questions.columns, vector_to_array(F.col("probability"))[1].alias("score"))
 
-    def save(self, path: str) -> None:
+    def save(self, folder: OutputFolder) -> None:
         """Store the model in a folder."""
-        self.regression.write().overwrite().save(folders.join(path, "regression"))
+        folder.write_model(self.regression, "regression")
 
     @classmethod
     def load(cls, path: str) -> "ToxicityModel":

@@ -13,6 +13,7 @@ from pentaframe.models.examples import with_neutral_examples
 from pentaframe.models.scan_features import FeatureExtractor
 from pentaframe.operators.scans import IMAGE_COLUMNS, with_random_warps
 from pentaframe.sources import folders
+from pentaframe.sources.output import OutputFolder
 from pentaframe.workspace import checkpointed
 
 HIDDEN_UNITS = (256, 128)
@@ -50,9 +51,9 @@ class TumorModel:
         score = vector_to_array(F.col("probability"))[1]
         return scored.select(*scans.drop(*IMAGE_COLUMNS).columns, score.alias("score"))
 
-    def save(self, path: str) -> None:
+    def save(self, folder: OutputFolder) -> None:
         """Store what was fitted in a folder."""
-        self.classifier.write().overwrite().save(folders.join(path, "classifier"))
+        folder.write_model(self.classifier, "classifier")
 
     @classmethod
     def load(cls, path: str, extractor: FeatureExtractor) -> "TumorModel":

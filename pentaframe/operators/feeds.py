@@ -34,7 +34,7 @@ FEEDS = (
 
 
 def classify_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """For each non-blank ``line``, its parsed ``record`` and its ``outcome``, one of :data:`OUTCOMES`."""
+    """For each non-blank line: its ``record``, its ``outcome`` and, unless it is loaded, the ``line`` itself."""
     record, fields = F.col("record"), StructType.fromDDL(feed.schema)
     is_identified = F.lit(not feed.identity)
     for name in feed.identity:
@@ -45,4 +45,5 @@ def classify_lines(lines: DataFrame, feed: Feed) -> DataFrame:
         lines.where(F.col("line").rlike(r"\S"))
         .select("line", parse_object(F.col("line"), feed.schema).alias("record"))
         .withColumn("outcome", outcome)
+        .withColumn("line", F.when(F.col("outcome") != LOADED, F.col("line")))
     )

@@ -77,8 +77,12 @@ def _with_salt(side: DataFrame, key: str, hot: DataFrame, salt: Callable[[Column
 
 
 def _salt_facts(facts: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    """One salt per row. A retried task draws the same ones, yet copies in different partitions part."""
-    draw = F.xxhash64(F.spark_partition_id(), *facts.columns)
+    """One salt per row, from its partition and its whole numbers, such as ids.
+
+    A retried task draws the same salts, and even exact copies part if they lie in different partitions.
+    """
+    numbers = [field.name for field in facts.schema if isinstance(field.dataType, T.IntegralType)]
+    draw = F.xxhash64(F.spark_partition_id(), *numbers)
     return _with_salt(facts, key, hot, lambda salts: F.pmod(draw, salts))
 
 

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pentaframe.operators.joins import broadcast_if_small
 from pentaframe.workspace import checkpointed
 
 Order = Sequence[Column | str]
@@ -63,7 +64,7 @@ def running_totals(
         carried = F.broadcast(_other_blocks(ranges, group, amounts))
     else:
         blocks = df.withColumn("_block", block)
-        carried = _other_blocks(blocks, group, amounts)
+        carried = broadcast_if_small(_other_blocks(blocks, group, amounts))
 
     in_block = Window.partitionBy(*cell).orderBy(*order)
     within_block, within_group = {}, {}

@@ -12,8 +12,8 @@ _REGISTER_BITS = 15
 # A frequent-items sketch of this capacity is off by at most 1 in 18,000 of all occurrences.
 _TRACKED_WORDS = 49_152
 
-# The sketches of the input partitions are first merged by this many tasks, so that none gets them all.
-_MERGE_TASKS = 64
+# The sketches of the input partitions are first merged by up to this many tasks, so that none gets them all.
+_MERGE_TASKS = 1024
 
 
 def _merge_task() -> Column:

@@ -137,8 +137,8 @@ def merge_delivery(pages: DataFrame, output: OutputFolder) -> DataFrame:
     cut short is applied exactly once.
     """
     spark = pages.sparkSession
-    homes = KeyedTable(spark, output.path("homes"), HOME_SCHEMA, ["href"])
-    applied = NumberedParts(spark, output.path("applied_pages"), "page_id bigint")
+    homes = KeyedTable(spark, output.claim("homes"), HOME_SCHEMA, ["href"])
+    applied = NumberedParts(spark, output.claim("applied_pages"), "page_id bigint")
     version = applied.next_version()
 
     delivered_ids = listings.search_pages(pages).select("page_id")

@@ -93,7 +93,7 @@ def question_moderation_queue(
     questions = read_questions(spark, input_dir)
     if model_dir is None:
         model_dir = output.path("model")
-        ToxicityModel.fit(labelled(questions)).save(model_dir)
+        ToxicityModel.fit(labelled(questions)).save(output.subfolder("model"))
 
     is_suspect = F.col("target").isNull() & (F.col("score") > cutoff)
     scores = ToxicityModel.load(model_dir).score(questions)

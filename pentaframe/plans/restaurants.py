@@ -1,7 +1,7 @@
 """Loading a review site's feeds, and reports on its restaurants."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pentaframe.plans.income import read_city_incomes
 from pentaframe.sources.catalog import find_input, read_table
 from pentaframe.sources.output import OutputFolder
 from pentaframe.sources.raw_files import read_lines
-from pentaframe.workspace import cached
+from pentaframe.workspace import cached, side_by_side
 
 LAS_VEGAS = Box(south=35.80743, north=36.70743, west=-115.56846, east=-114.76846)
 
@@ -41,7 +41,7 @@ def review_feeds_load(spark: SparkSession, input_dir: str, output_dir: str | Non
     other jobs. Malformed lines and records without any identifying field go to ``set_aside``.
     """
     output = OutputFolder(spark, output_dir)
-    counts = [_load_feed(spark, input_dir, output, feed) for feed in feeds.FEEDS]
+    counts = side_by_side(spark, partial(_load_feed, spark, input_dir, output), feeds.FEEDS)
     return output.write_table(reduce(DataFrame.union, counts), "line_counts")
 
 

@@ -78,7 +78,7 @@ def review_star_batch_scoring(
     reviews = distinct_reviews(marked.select("review_id", "text", "label", trained_on))
     if model_dir is None:
         reviews, model_dir = checkpointed(reviews), output.path("model")
-        StarRatingModel.fit(reviews.where("trained_on"), seed).save(model_dir)
+        StarRatingModel.fit(reviews.where("trained_on"), seed).save(output.subfolder("model"))
     scored = StarRatingModel.load(spark, model_dir).predict(reviews.drop("label"))
     stars = (F.col("predicted") + 1).alias("predicted_stars")
     return output.write_table(scored.select("review_id", "trained_on", stars, "probability"), "scored_reviews")

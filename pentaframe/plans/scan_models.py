@@ -61,7 +61,7 @@ def scan_tumor_model(
     output = OutputFolder(spark, output_dir)
     scans = read_split_scans(spark, input_dir, seed, test=0.2)
     model = TumorModel.fit(scans.where(in_split(TRAIN)), _extractor(spark, backbone), seed)
-    model.save(output.path("model"))
+    model.save(output.subfolder("model"))
     scores = output.write_table(model.score(scans).drop("file_name"), "scores")
     report = binary_split_report(scores.withColumnRenamed("class_index", "label"))
     return with_test_measures(scores, output.write_table(report, "split_report"), "accuracy", "auc")
@@ -84,7 +84,7 @@ def scan_batch_scoring(
     files, labels = read_intact_files(spark, input_dir), read_labelled_scans(spark, input_dir)
     if model_dir is None:
         model_dir = output.path("model")
-        TumorModel.fit(attach_images(labels, files), extractor, seed).save(model_dir)
+        TumorModel.fit(attach_images(labels, files), extractor, seed).save(output.subfolder("model"))
     scores = TumorModel.load(model_dir, extractor).score(files).join(labels, "file_name", "left")
     predicted = apply_threshold(F.col("score")).alias("predicted")
     return output.write_table(scores.select("file_name", "class_index", "score", predicted), "scored_scans")

@@ -1,38 +1,59 @@
-"""The folder into which a job writes its tables."""
+"""The folder into which a job writes its tables and models."""
 
 from collections.abc import Sequence
 
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
 from pentaframe.sources import folders
 from pentaframe.sources.csv_files import write_csv
 from pentaframe.workspace import scratch_folder
 
+# Holds an empty file for each name that a job has written.
+_CLAIMS = "_written"
+
 
 class OutputFolder:
-    """Named tables under one folder. A rerun replaces the job's own tables and touches nothing else."""
+    """Named results under one folder. A rerun replaces what a job wrote there, and nothing else."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self._spark = spark
         self._root = path or scratch_folder(spark)
 
     def path(self, name: str) -> str:
-        """Where the table or model of that name lies."""
+        """Where the result of that name lies."""
         return folders.join(self._root, name)
 
+    def subfolder(self, name: str) -> "OutputFolder":
+        """A folder for a result that has several parts."""
+        return OutputFolder(self._spark, self.path(name))
+
+    def claim(self, name: str) -> str:
+        """The path for a result that may be replaced later. It must be free, or claimed by an earlier run."""
+        path, marker = self.path(name), folders.join(self._root, _CLAIMS, name)
+        if not folders.exists(self._spark, marker):
+            if folders.exists(self._spark, path):
+                raise FileExistsError(f"{path} was not written by a job and will not be replaced")
+            folders.write_bytes(self._spark, marker, b"")
+        return path
+
     def write_table(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``df`` as Parquet and give the stored table, so that later steps do not compute it again."""
-        df.write.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by) or None)
+        df.write.parquet(self.claim(name), mode="overwrite", partitionBy=list(partition_by) or None)
         return self._spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
 
     def write_csv(self, df: DataFrame, name: str) -> None:
         """Store ``df`` as CSV files with a header."""
-        write_csv(df, self.path(name), mode="overwrite")
+        write_csv(df, self.claim(name), mode="overwrite")
 
     def write_json(self, df: DataFrame, name: str) -> None:
         """Store ``df`` as JSON lines, with nulls written out."""
-        df.write.json(self.path(name), mode="overwrite", ignoreNullFields=False)
+        df.write.json(self.claim(name), mode="overwrite", ignoreNullFields=False)
 
     def write_lines(self, df: DataFrame, name: str) -> None:
         """Store the single text column of ``df`` as lines."""
-        df.write.mode("overwrite").text(self.path(name))
+        df.write.mode("overwrite").text(self.claim(name))
+
+    def write_model(self, model: MLWritable, name: str) -> None:
+        """Store an MLlib model or pipeline."""
+        model.write().overwrite().save(self.claim(name))

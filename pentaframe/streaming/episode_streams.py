@@ -26,8 +26,8 @@ def episode_stream_scores(
     Games that still lack steps wait in ``open_episodes``, as one row per unbroken stretch of steps.
     """
     output = OutputFolder(spark, output_dir)
-    scores = NumberedParts(spark, output.path("episode_scores"), "episode_id bigint, moves int, score bigint")
-    waiting = NumberedParts(spark, output.path("open_episodes"), STRETCH_SCHEMA)
+    scores = NumberedParts(spark, output.claim("episode_scores"), "episode_id bigint, moves int, score bigint")
+    waiting = NumberedParts(spark, output.claim("open_episodes"), STRETCH_SCHEMA)
 
     def settle_batch(new_steps: DataFrame, batch_id: int) -> None:
         carried = waiting.read(batch_id - 1, batch_id).drop("version")

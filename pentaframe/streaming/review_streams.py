@@ -24,7 +24,7 @@ def review_stream_city_stars(
     Each batch is counted per business before it meets the restaurants, so a popular one is no burden.
     """
     output, keys = OutputFolder(spark, output_dir), ["city", "stars"]
-    counts = KeyedTable(spark, output.path("city_stars"), "city string, stars int, review_count bigint", keys)
+    counts = KeyedTable(spark, output.claim("city_stars"), "city string, stars int, review_count bigint", keys)
     cities = checkpointed(restaurant_cities(read_table(spark, input_dir, "businesses")))
     total = F.sum("review_count").alias("review_count")
 

@@ -24,7 +24,7 @@ def score_stream_daily_metrics(
 ) -> DataFrame:
     """Keep ``daily_metrics`` per run current as ``model_outputs.parquet`` grows; late rows amend their day."""
     output, keys = OutputFolder(spark, output_dir), ["run_id", "scored_day"]
-    days = KeyedTable(spark, output.path("daily_metrics"), _DAILY_SCHEMA, keys)
+    days = KeyedTable(spark, output.claim("daily_metrics"), _DAILY_SCHEMA, keys)
     changed_days = (
         scored_outputs(read_stream(spark, input_dir, "model_outputs", "parquet", files_per_batch))
         .withColumn("scored_day", F.to_date("scored_at"))

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -87,3 +89,10 @@ def spread(df: DataFrame) -> DataFrame:
     """
     wanted = cores(df.sparkSession)
     return df.repartition(wanted) if 2 * df.rdd.getNumPartitions() <= wanted else df
+
+
+def side_by_side(spark: SparkSession, work: Callable, items: Sequence) -> list:
+    """Run independent Spark work for a few items at once, so that small ones do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(items)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in running]

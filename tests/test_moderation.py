@@ -4,6 +4,7 @@ import pytest
 
 from pentaframe.models.toxicity import ToxicityModel
 from pentaframe.plans import moderation
+from pentaframe.sources.output import OutputFolder
 from tests import brute_force
 from tests.support import frame, read_rows, rows_of
 
@@ -50,7 +51,7 @@ def test_reloaded_model_agrees_ignores_case_and_reads_to_the_end(spark, tmp_path
     # Made-up questions, with a made-up insult.
     schema, long_text = "question_text string, target int", "why " * 3000
     model = ToxicityModel.fit(frame(spark, schema, [("why mudwit", 1), ("why rain", 0)] * 20))
-    model.save(str(tmp_path))
+    model.save(OutputFolder(spark, str(tmp_path)))
     asked = frame(spark, schema, [(text, None) for text in ("MudWit", "mudwit", long_text, long_text + "mudwit")])
     scores = [row.score for row in model.score(asked).collect()]
     assert [row.score for row in ToxicityModel.load(str(tmp_path)).score(asked).collect()] == scores

@@ -9,6 +9,7 @@ import pytest
 from pentaframe.models.star_rating import StarRatingModel
 from pentaframe.models.word_vectors import learn_word_vectors
 from pentaframe.plans import review_models
+from pentaframe.sources.output import OutputFolder
 from pentaframe.workspace import BROADCAST_SETTING, settings
 from tests.support import frame, read_rows, rows_of, write_tables
 
@@ -75,7 +76,7 @@ def test_reloaded_model_agrees_and_ignores_case(spark, tmp_path):
     texts = [("great tasty", 4), ("awful cold", 0), ("GREAT Tasty", 4), (None, 2), ("", 3)] * 12
     reviews = frame(spark, "review_id bigint, text string, label int", [(n, *row) for n, row in enumerate(texts)])
     model = StarRatingModel.fit(reviews, seed=1)
-    model.save(str(tmp_path))
+    model.save(OutputFolder(spark, str(tmp_path)))
     fitted = rows_of(model.predict(reviews), "review_id", "predicted", "probability")
     reloaded = StarRatingModel.load(spark, str(tmp_path)).predict(reviews)
     assert rows_of(reloaded, "review_id", "predicted", "probability") == fitted

@@ -66,7 +66,9 @@ def test_a_rerun_replaces_its_own_table_and_nothing_else(spark, tmp_path):
     output = OutputFolder(spark, str(tmp_path))
     output.write_table(spark.range(5), "t")
     assert output.write_table(spark.range(2), "t").count() == 2
-    assert (tmp_path / "notes.txt").exists()
+    with pytest.raises(FileExistsError):
+        output.write_table(spark.range(2), "notes.txt")
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
 def test_an_unfinished_part_is_not_read(spark, tmp_path):
