@@ -1,7 +1,6 @@
 """Scoring how likely a question is to be toxic."""
 
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +41,9 @@ def _phrase_buckets(word_hashes: pa.Array, buckets: int) -> tuple[np.ndarray, np
     for length in PHRASE_LENGTHS:
         starts = np.arange(len(words) - length + 1)
         starts = starts[owners[starts] == owners[starts + length - 1]]
-        hashes = reduce(lambda so_far, at: so_far * _HASH_MULTIPLIER + words[starts + at], range(length), 0)
+        hashes = words[starts]
+        for offset in range(1, length):
+            hashes = hashes * _HASH_MULTIPLIER + words[starts + offset]
         pairs.append(owners[starts] * buckets + hashes % buckets)
     pairs = np.sort(np.concatenate(pairs))
     return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], buckets)

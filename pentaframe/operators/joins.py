@@ -14,6 +14,9 @@ _SLOT_BYTES = 8
 # Salts are hashed to tasks, and some collide. Many small pieces come out more even than a few large ones.
 _SALTS_PER_SHARE = 32
 
+# Rows are repeated in chunks, so that a huge count never becomes a huge array.
+_COPIES_AT_ONCE = 65_536
+
 
 def _extra_bytes(field: T.StructField) -> Column:
     """What a value takes beyond its slot in the row."""
@@ -58,6 +61,14 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     return salted_join(facts, lookup, key, how)
 
 
+def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
+    """Undo the merging of equal rows: give each as often as its positive ``copies`` column says."""
+    total = F.col(copies)
+    chunks = df.withColumn("_first", F.explode(F.sequence(F.lit(1), total, F.lit(_COPIES_AT_ONCE))))
+    numbers = F.sequence("_first", F.least(F.col("_first") + (_COPIES_AT_ONCE - 1), total))
+    return chunks.withColumn("_copy", F.explode(numbers)).drop(copies, "_first", "_copy")
+
+
 def hot_keys(facts: DataFrame, key: str) -> DataFrame:
     """The keys with more rows than a fair task's share, and over how many ``salts`` to spread each.
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pentaframe.operators.joins import broadcast_if_small
-from pentaframe.workspace import checkpointed
+from pentaframe.workspace import checkpointed, shuffle_partitions
 
 Order = Sequence[Column | str]
 
@@ -57,9 +57,10 @@ def running_totals(
     """
     cell = [*group, "_block"]
     if block is None:
-        ranges = df.repartitionByRange(*group, *order).withColumn("_block", F.spark_partition_id())
-        ranges = checkpointed(ranges)
-        blocks = ranges.repartitionById(max(ranges.rdd.getNumPartitions(), 1), "_block")
+        tasks = shuffle_partitions(df.sparkSession)
+        ranges = df.repartitionByRange(tasks, *group, *order)
+        ranges = checkpointed(ranges.withColumn("_block", F.spark_partition_id()))
+        blocks = ranges.repartitionById(tasks, "_block")
         # Only a group that crosses the end of a range has several blocks: two rows per range at most.
         carried = F.broadcast(_other_blocks(ranges, group, amounts))
     else:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pentaframe.functions.geo import Box, on_globe
-from pentaframe.operators.joins import lookup_join
+from pentaframe.operators.joins import lookup_join, repeat_rows
 
 # A business is a restaurant if its categories contain one of these, case included.
 RESTAURANT_TERMS = ("Restaurants", "Food")
@@ -58,10 +58,10 @@ def join_reviews(restaurants: DataFrame, reviews: DataFrame) -> DataFrame:
         F.col("stars").alias("review_stars"),
         F.col("text").alias("review_text"),
     )
-    details = restaurants.select("business_id", "business_name", "city", "state", "stars")
-    return lookup_join(texts, details, "business_id").select(
-        "review_id", *details.columns, "review_date", "review_stars", "review_text"
-    )
+    details = ["business_id", "business_name", "city", "state", "stars"]
+    # Copies of a restaurant's record pass through the join as one row.
+    joined = repeat_rows(lookup_join(texts, restaurants.groupBy(*details).count(), "business_id"), "count")
+    return joined.select("review_id", *details, "review_date", "review_stars", "review_text")
 
 
 def mark_restaurant_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def review_feeds_load(spark: SparkSession, input_dir: str, output_dir: str | Non
 
 
 def _read_restaurants(spark: SparkSession, input_dir: str) -> DataFrame:
-    return restaurants.filter_categories(restaurants.identified(read_table(spark, input_dir, "businesses")))
+    return restaurants.filter_categories(read_table(spark, input_dir, "businesses"))
 
 
 def busiest_states(spark: SparkSession, input_dir: str, *, states: int = 50) -> DataFrame:
@@ -92,7 +92,7 @@ def restaurant_rating_heatmap(
 
     The box is given by its south, north, west and east edges.
     """
-    layers = restaurants.points_by_rating(_read_restaurants(spark, input_dir), Box(*box))
+    layers = restaurants.points_by_rating(restaurants.identified(_read_restaurants(spark, input_dir)), Box(*box))
     return OutputFolder(spark, output_dir).write_table(layers, "heatmap_layers")
 
 

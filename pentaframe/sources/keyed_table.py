@@ -45,7 +45,7 @@ class NumberedParts:
         schema = StructType([*self._schema]).add("version", "long")
         versions = range(max(start, 0), self.next_version() if end is None else end)
         if not versions:
-            return self._spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+            return self._spark.createDataFrame([], schema).limit(0)
         reader = self._spark.read.schema(schema).option("basePath", self._path)
         return reader.parquet(*map(self._part, versions))
 

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pentaframe.operators.episodes import STEP_KEY, distinct_steps
+from pentaframe.operators.episodes import STEP_KEY
 from pentaframe.operators.replay import MOVE_COLUMNS, observation
 from pentaframe.operators.stretches import STRETCH_SCHEMA, step_stretches, whole_episodes, without_episodes
 from pentaframe.sources.keyed_table import NumberedParts
 from pentaframe.sources.output import OutputFolder
 from pentaframe.streaming.pairing import pair_steps
-from pentaframe.streaming.runner import FILES_PER_BATCH, append_stream, read_stream, run_stream
+from pentaframe.streaming.runner import FILES_PER_BATCH, append_stream, first_arrivals, read_stream, run_stream
 from pentaframe.workspace import cached
 
 
@@ -36,7 +36,7 @@ def episode_stream_scores(
             waiting.write(without_episodes(stretches, scores.read(batch_id, batch_id + 1)), batch_id)
 
     arriving = read_stream(spark, input_dir, "game_steps", "parquet", files_per_batch)
-    steps = distinct_steps(arriving.where(F.col("step") >= 0).select(*STEP_KEY, "reward", "end_game"))
+    steps = first_arrivals(arriving.where(F.col("step") >= 0).select(*STEP_KEY, "reward", "end_game"), STEP_KEY)
     run_stream(spark, steps.writeStream.foreachBatch(settle_batch), output, "episode_scores", interval)
     return scores.read().drop("version")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pentaframe.operators.listings import LISTING_FIELDS, valid_listings
 from pentaframe.sources.output import OutputFolder
-from pentaframe.streaming.runner import FILES_PER_BATCH, append_stream, read_stream
+from pentaframe.streaming.runner import FILES_PER_BATCH, append_stream, first_arrivals, read_stream
 
 
 def listing_stream_table(
@@ -17,7 +17,7 @@ def listing_stream_table(
 ) -> DataFrame:
     """Append each distinct valid listing once to ``new_listings`` as ``listing_pages.parquet`` grows."""
     pages = read_stream(spark, input_dir, "listing_pages", "parquet", files_per_batch)
-    unseen = valid_listings(pages).select(*LISTING_FIELDS).dropDuplicates()
+    unseen = first_arrivals(valid_listings(pages).select(*LISTING_FIELDS), LISTING_FIELDS)
     return append_stream(unseen, OutputFolder(spark, output_dir), "new_listings", interval)
 
 

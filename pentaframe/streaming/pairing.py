@@ -14,6 +14,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pentaframe.functions.numbers import floor_div
 from pentaframe.operators.episodes import STEP_KEY
+from pentaframe.streaming.runner import thin_out_copies
 
 # One state covers a tile of this many episode ids by this many steps. That bounds its size, and it
 # shares the fixed cost of visiting a state, which is far above that of a typical episode's rows.
@@ -50,8 +51,9 @@ def _pair_tile(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) ->
 def pair_steps(steps: DataFrame) -> DataFrame:
     """Each transition once, as soon as both its rows have come: the structs ``before`` and ``after``."""
     tile = F.concat_ws(":", *(floor_div(F.col(name), size) for name, size in _TILE.items()))
+    rows = steps.select(*STEP_KEY, "end_game", F.to_json(F.struct("*"), _JSON_OPTIONS).alias("row"))
     halves = (
-        steps.select(*STEP_KEY, "end_game", F.to_json(F.struct("*"), _JSON_OPTIONS).alias("row"))
+        thin_out_copies(rows)
         .withColumn("is_after", F.explode(F.lit([False, True])))
         .withColumn("step", F.try_subtract("step", F.col("is_after").cast("int")))
         .where(F.col("step").isNotNull() & (F.col("is_after") | ~F.col("end_game")))

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pentaframe.operators.restaurants import distinct_reviews, is_rated, restaurant_cities
+from pentaframe.operators.restaurants import is_rated, restaurant_cities
 from pentaframe.sources.catalog import read_table
 from pentaframe.sources.keyed_table import KeyedTable
 from pentaframe.sources.output import OutputFolder
-from pentaframe.streaming.runner import FILES_PER_BATCH, read_stream, run_stream
+from pentaframe.streaming.runner import FILES_PER_BATCH, first_arrivals, read_stream, run_stream
 from pentaframe.workspace import cached, checkpointed
 
 
@@ -38,7 +38,7 @@ def review_stream_city_stars(
             counts.upsert(gains.unionByName(earlier).groupBy(*keys).agg(total), batch_id)
 
     arriving = read_stream(spark, input_dir, "reviews", "json", files_per_batch).where(is_rated())
-    reviews = distinct_reviews(arriving.select("review_id", "business_id", F.col("stars").cast("int")))
+    reviews = first_arrivals(arriving.select("review_id", "business_id", F.col("stars").cast("int")), ["review_id"])
     run_stream(spark, reviews.writeStream.foreachBatch(add_batch), output, "city_stars", interval)
     return counts.read()
 

@@ -1,5 +1,8 @@
 """Reading a table's folder as a stream, and running a stream with durable state."""
 
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -28,6 +31,24 @@ def read_stream(
     return spark.readStream.load(path, file_format, SCHEMAS[table], maxFilesPerTrigger=files_per_batch)
 
 
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Merge equal rows that lie close together, ahead of a stateful step.
+
+    Such steps shuffle without combining rows first, so all copies of a row would go to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
+def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys the stream has not seen before, in this batch or any earlier one."""
+    return thin_out_copies(rows).dropDuplicates(list(keys))
+
+
 def run_stream(
     spark: SparkSession, writer: DataStreamWriter, output: OutputFolder, name: str, interval: str | None
 ) -> None:

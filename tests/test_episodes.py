@@ -2,6 +2,7 @@
 
 import json
 from collections import defaultdict
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from pentaframe.operators.episodes import LOGGED_FIELDS
 from pentaframe.plans import episodes, episodes_sql, replay, replay_sql
 from pentaframe.sources.csv_files import read_csv
 from tests import brute_force
-from tests.odd_tables import game_steps, step
+from tests.odd_tables import START, game_steps, step
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_tables
 
 OBSERVED = {(row["episode_id"], row["step"]): row for row in game_steps()}
@@ -90,6 +91,19 @@ def test_a_full_memory_keeps_the_newest_transitions_with_both_observations(spark
         assert row.next_observation.monsters == OBSERVED[row.episode_id, row.step + 1]["monsters"]
 
 
+@pytest.mark.parametrize("capacity", [1, 3, 40])
+def test_the_memory_reaches_back_when_recent_hours_hold_few_transitions(spark, tmp_path, capacity):
+    def at(hour, row):
+        return {**row, "logged_at": START + timedelta(hours=hour)}
+
+    game = [at(number // 4, step(1, number)) for number in range(200)]
+    across_blocks = [at(0, step(2, 4095)), at(90, step(2, 4096))]
+    folder = write_tables(tmp_path, game_steps=game + across_blocks + [at(80, step(3, 0))] * 20)
+    memory = replay.replay_memory_latest(spark, folder, folder, capacity=capacity)
+    assert_matches_sql(memory, f"FROM ({replay_sql.REPLAY_MEMORY_LATEST}) WHERE recency < {capacity}", folder)
+    assert spark.read.parquet(f"{folder}/replay_memory").count() == capacity
+
+
 @pytest.mark.parametrize("capacity", [5, 70])
 def test_minibatches_come_from_the_memory_whatever_the_row_order(spark, odd_dir, tmp_path, capacity):
     memory = {row[:5] for row in replay.replay_memory_latest(spark, odd_dir, capacity=capacity).collect()}

@@ -28,6 +28,12 @@ def test_lookup_join_equals_a_plain_join(spark, facts, lookup, how, limit):
         assert rows_of(joins.lookup_join(facts, lookup, "key", how)) == rows_of(facts.join(lookup, "key", how))
 
 
+def test_merged_rows_are_repeated_exactly(spark):
+    counts = [("few", 1), ("many", 65_536), ("more", 200_001)]
+    repeated = joins.repeat_rows(frame(spark, "name string, copies bigint", counts), "copies")
+    assert rows_of(repeated.groupBy("name").count()) == counts
+
+
 def test_only_keys_above_a_fair_share_are_hot(facts):
     assert rows_of(joins.hot_keys(facts, "key"), "hot_key") == [(None,), (0,)]
 

@@ -6,6 +6,7 @@ import pytest
 
 from pentaframe.plans.replay import replay_memory_latest
 from pentaframe.streaming import episode_streams, final_tables_sql, listing_streams, review_streams, score_streams
+from pentaframe.streaming.runner import thin_out_copies
 from tests.odd_tables import step
 from tests.support import assert_matches_sql, deliver, read_rows, rows_of, shuffled_parts
 
@@ -64,3 +65,9 @@ def test_stored_transitions_hold_both_observations_unchanged(spark, odd_dir, tmp
     replay_memory_latest(spark, str(tmp_path), str(tmp_path))
     streamed, batch = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("replay_store", "replay_memory"))
     assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.drop("recency").collect()))
+
+
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
+    rows = spark.range(90_000, numPartitions=1).selectExpr("if(id % 1000 = 0, id, NULL) AS key")
+    thinned = thin_out_copies(rows)
+    assert thinned.count() < 200 and rows_of(thinned.distinct()) == rows_of(rows.distinct())
