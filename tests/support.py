@@ -45,15 +45,16 @@ def shuffled_parts(rows: list, parts: int) -> list[list]:
 
 
 def deliver(folder: Path, file_name: str, rows: list[dict | tuple]) -> None:
-    """Add one file of rows to a table's folder, such as ``reviews.json``."""
+    """Add one whole file of rows to a table's folder, such as ``reviews.json``."""
     table, file_format = file_name.split(".")
     target = folder / file_name
     target.mkdir(parents=True, exist_ok=True)
-    path, content = target / f"part-{len(list(target.iterdir()))}", arrow_table(SCHEMAS[table], rows)
+    draft, content = folder / "draft", arrow_table(SCHEMAS[table], rows)
     if file_format == "parquet":
-        pq.write_table(content, path)
+        pq.write_table(content, draft)
     else:
-        path.write_text("".join(json.dumps(row) + "\n" for row in content.to_pylist()))
+        draft.write_text("".join(json.dumps(row) + "\n" for row in content.to_pylist()))
+    draft.rename(target / f"part-{len(list(target.iterdir()))}")
 
 
 def evaluate(spark: SparkSession, expression: Column, schema: str, rows: list) -> list:

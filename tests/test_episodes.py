@@ -10,6 +10,7 @@ import pytest
 from pentaframe.operators.episodes import LOGGED_FIELDS
 from pentaframe.plans import episodes, episodes_sql, replay, replay_sql
 from pentaframe.sources.csv_files import read_csv
+from pentaframe.sources.episode_logs import read_episode_logs
 from tests import brute_force
 from tests.odd_tables import START, game_steps, step
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_tables
@@ -53,6 +54,8 @@ def test_exported_lines_read_back_to_the_observations(spark, odd_dir, tmp_path):
     episodes.episode_json_export(spark, odd_dir, str(tmp_path))
     lines = json_lines(tmp_path / "episodes.json")
     assert sorted((line["episode_id"], line["observations"]) for line in lines) == list(expected_logs().items())
+    reread = read_episode_logs(spark, f"{tmp_path}/episodes.json")
+    assert rows_of(reread) == [(key, *row.values()) for key, log in expected_logs().items() for row in log]
 
 
 def test_a_rerun_replaces_the_log_of_finished_games(spark, odd_dir, tmp_path):

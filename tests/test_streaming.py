@@ -1,5 +1,7 @@
 """Streams end in the same table whatever the order and batching, and across restarts and failures."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -71,3 +73,19 @@ def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
     rows = spark.range(90_000, numPartitions=1).selectExpr("if(id % 1000 = 0, id, NULL) AS key")
     thinned = thin_out_copies(rows)
     assert thinned.count() < 200 and rows_of(thinned.distinct()) == rows_of(rows.distinct())
+
+
+def test_with_an_interval_the_job_keeps_watching(spark, tmp_path):
+    deliver(tmp_path, "game_steps.parquet", [step(1, 0)])
+    with ThreadPoolExecutor(1) as pool:
+        watching = pool.submit(episode_streams.transition_stream, spark, str(tmp_path), interval="1 second")
+        while not (spark.streams.active or watching.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                deliver(tmp_path, "game_steps.parquet", [step(1, 1, reward=7)])
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert rows_of(watching.result(), "step", "reward") == [(0, 7)]
