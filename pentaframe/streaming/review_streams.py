@@ -26,16 +26,19 @@ def review_stream_city_stars(
     output, keys = OutputFolder(spark, output_dir), ["city", "stars"]
     counts = KeyedTable(spark, output.claim("city_stars"), "city string, stars int, review_count bigint", keys)
     cities = checkpointed(restaurant_cities(read_table(spark, input_dir, "businesses")))
-    total = F.sum("review_count").alias("review_count")
 
     def add_batch(new_reviews: DataFrame, batch_id: int) -> None:
         per_business = new_reviews.groupBy("business_id", "stars").agg(F.count("*").alias("review_count"))
         with cached(per_business):
             # The stream remembers a batch's ids only once all of it is read, which a join may skip.
             per_business.count()
-            gains = per_business.join(cities, "business_id").groupBy(*keys).agg(total)
-            earlier = counts.read(before=batch_id, keys_of=gains)
-            counts.upsert(gains.unionByName(earlier).groupBy(*keys).agg(total), batch_id)
+            gains = per_business.join(cities, "business_id").withColumn("changed", F.lit(True))
+            totals = (
+                gains.unionByName(counts.read(before=batch_id), allowMissingColumns=True)
+                .groupBy(*keys)
+                .agg(F.sum("review_count").alias("review_count"), F.bool_or("changed").alias("changed"))
+            )
+            counts.upsert(totals.where("changed"), batch_id)
 
     arriving = read_stream(spark, input_dir, "reviews", "json", files_per_batch).where(is_rated())
     reviews = first_arrivals(arriving.select("review_id", "business_id", F.col("stars").cast("int")), ["review_id"])
