@@ -1,11 +1,9 @@
 """Reading the fields of a home from the markup of a listing card or a detail page."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pentaframe.functions.conditions import any_of
 from pentaframe.functions.html import element_texts, elements, first_element_text
 
 # The property site: its host, search addresses and the markup of its pages.
@@ -39,7 +37,7 @@ def listing_cards(html: Column) -> Column:
 def card_verdict(card: Column) -> Column:
     """``kept`` for an ordinary sale, else why not: ``foreclosure``, ``auction`` or ``no_price``."""
     return (
-        F.when(reduce(or_, map(card.contains, FORECLOSURE_WORDS)), "foreclosure")
+        F.when(any_of(card.contains(word) for word in FORECLOSURE_WORDS), "foreclosure")
         .when(card.contains(f"{STATUS_MARKER}Auction</span>"), "auction")
         .when(~card.contains(f'<span class="{PRICE_CLASS}"'), "no_price")
         .otherwise("kept")
@@ -59,6 +57,7 @@ def extract_price(card: Column) -> Column:
     """The asking price in whole dollars, reading ``$899K`` and ``$1.2M`` too; null without a number."""
     text = F.replace(first_element_text(card, "span", PRICE_CLASS), F.lit(","))
     amount = _first_match(text, r"([0-9]+(?:\.[0-9]+)?[KM]?)")
+    # As "1.15E6" the amount is scaled and rounded exactly by the cast, which a double would not do.
     scientific = F.replace(F.replace(amount, F.lit("K"), F.lit("E3")), F.lit("M"), F.lit("E6"))
     return scientific.try_cast("decimal(38, 0)").try_cast("bigint")
 

@@ -57,6 +57,7 @@ class _OnnxFeatures:
         self._network, self._session = network, None
 
     def _open(self):
+        # An optional dependency: only jobs that are given a network need it.
         import onnxruntime
 
         options = onnxruntime.SessionOptions()

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pentaframe.functions.conditions import all_of
 from pentaframe.functions.game import BOARD_COLUMNS, BOARD_SIZES, has_sizes
 from pentaframe.functions.json_text import parse_object
 from pentaframe.functions.numbers import floor_div
@@ -75,8 +76,8 @@ def audit_episodes(steps: DataFrame, setups: DataFrame) -> DataFrame:
     )
     declared = setups.select("setup_id", "setup.params")
     expected = _declared_sizes()
-    is_declared = F.least(*(size.isNotNull() for size in expected.values()))
-    is_right = F.least(*(F.col(name).eqNullSafe(size) for name, size in expected.items()))
+    is_declared = all_of(size.isNotNull() for size in expected.values())
+    is_right = all_of(F.col(name).eqNullSafe(size) for name, size in expected.items())
     wrong = F.when(is_declared, F.when(is_right, 0).otherwise(F.col("observations")))
     return (
         lookup_join(shapes, declared, "setup_id", "left")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pentaframe.functions import listing_fields as fields
+from pentaframe.functions.conditions import any_of
 from pentaframe.operators.geo import latest_geocodes
 from pentaframe.operators.joins import lookup_join
 from pentaframe.operators.ordering import with_row_index
@@ -55,7 +56,7 @@ def extract_listings(pages: DataFrame) -> DataFrame:
 def is_valid_listing() -> Column:
     """Whether a record is a house or condo with an area and an address that is not withheld."""
     unusable = {"sqft": 0, "building": "NA", "address": UNDISCLOSED_ADDRESS}
-    return ~F.greatest(*(F.col(name).eqNullSafe(value) for name, value in unusable.items()))
+    return ~any_of(F.col(name).eqNullSafe(value) for name, value in unusable.items())
 
 
 def valid_listings(pages: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ def with_row_index(df: DataFrame, order: Order, name: str = "row_index", start:
     for block, first_place, rows in extents:
         shifts[block] = start - first_place
         start += rows
+    # Places count up by 1 within a block, so one shift per block turns them into row numbers.
     shift = F.expr(f"array({', '.join(f'{value}L' for value in shifts)})")[F.col("_block")]
     return blocks.select(*df.columns, (F.col("_place") + shift).alias(name))
 

@@ -1,12 +1,11 @@
 """Restaurants among the businesses of a review site: where they are and how they are rated."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pentaframe.functions.conditions import any_of
 from pentaframe.functions.geo import Box, on_globe
 from pentaframe.operators.joins import lookup_join, repeat_rows
 
@@ -26,7 +25,7 @@ def identified(businesses: DataFrame) -> DataFrame:
 
 def filter_categories(businesses: DataFrame, terms: Sequence[str] = RESTAURANT_TERMS) -> DataFrame:
     """The businesses whose categories contain any of the terms; by default, the restaurants."""
-    return businesses.where(reduce(or_, map(F.col("categories").contains, terms)))
+    return businesses.where(any_of(F.col("categories").contains(term) for term in terms))
 
 
 def is_rated() -> Column:

@@ -25,6 +25,7 @@ def _thresholds(scored: DataFrame, group: Sequence[str]) -> DataFrame:
 def roc_curve(scored: DataFrame, group: Sequence[str]) -> DataFrame:
     """One point per distinct score, counting rows at or above it, after a start with null threshold."""
     is_top = F.col("tp") + F.col("fp") == F.col("positives") + F.col("negatives")
+    # A group's highest threshold gives two points: one before any row is reached, and its own.
     points = _thresholds(scored, group).withColumn(
         "reached", F.explode(F.when(is_top, F.lit([0, 1])).otherwise(F.lit([1])))
     )
@@ -74,7 +75,10 @@ def threshold_for_recall(scored: DataFrame, group: Sequence[str], recall: float)
 
 
 def _pairs_won(positives: Column, negatives: Column, size: int) -> Column:
-    """Of two arrays of ``size`` scores, the pairs in which the first array's is greater or equal."""
+    """Of two arrays of ``size`` scores, the pairs in which the first array's is greater or equal.
+
+    They follow from the first array's ranks among both, so no pairs are formed.
+    """
 
     def marked(scores: Column, side: int) -> Column:
         return F.arrays_zip(scores.alias("score"), F.array_repeat(F.lit(side), size).alias("side"))
