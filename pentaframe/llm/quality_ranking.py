@@ -15,15 +15,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pentaframe.functions.matrices import from_matrix
+from pentaframe.functions.randomness import keyed_hash
 from pentaframe.llm.quality_features import FEATURE_NAMES, text_features
 from pentaframe.llm.steps import stored, whole_row
 from pentaframe.llm.texts import map_texts
 from pentaframe.models.examples import stored_for_fit
+from pentaframe.operators.ordering import with_row_index
 
 # The score of a document that stands exactly on the line.
 KEEP_SCORE = 0.3
 
-MATCHES_PER_DOCUMENT = 4
+MATCHES_PER_DOCUMENT = 2
 PENALTY = 1e-4
 
 # Quantiles are exact on a grid of strengths, which bounds the histogram that they are read from.
@@ -41,12 +43,15 @@ def with_features(rows: DataFrame) -> DataFrame:
 def preference_pairs(examples: DataFrame, matches: int = MATCHES_PER_DOCUMENT, seed: int = 0) -> DataFrame:
     """The features of a ``winner`` and a ``loser``, from stored documents that are or are not ``is_good``.
 
-    In each match all documents draw one of as many seats as the smaller side has members, and meet the
-    opponents on that seat: one on average. The pairs thus grow with the documents, not with their square.
+    There is a seat for each member of the smaller side. Both sides fill the seats in turn, in random
+    order, and the good documents move on by one for every match. So each document takes part, and the
+    pairs grow with the documents, not with their square.
     """
-    seats = max(min(examples.agg(F.count_if("is_good"), F.count_if(~F.col("is_good"))).first()), 1)
-    entered = examples.withColumn("match", F.explode(F.sequence(F.lit(1), F.lit(matches))))
-    seated = entered.withColumn("seat", F.pmod(F.xxhash64(F.lit(seed), "match", "doc_id"), F.lit(seats)))
+    labelled = examples.dropna(subset="is_good")
+    lined_up = with_row_index(labelled, ["is_good", keyed_hash(seed, "doc_id", "features")], "place")
+    seats = max(min(lined_up.agg(F.count_if("is_good"), F.count_if(~F.col("is_good"))).first()), 1)
+    entered = lined_up.withColumn("match", F.explode(F.sequence(F.lit(1), F.lit(matches))))
+    seated = entered.withColumn("seat", (F.col("place") + F.col("match") * F.col("is_good").cast("int")) % seats)
     winners = seated.where("is_good").select("match", "seat", F.col("features").alias("winner"))
     losers = seated.where("not is_good").select("match", "seat", F.col("features").alias("loser"))
     return winners.join(losers.hint("merge"), ["match", "seat"]).select("winner", "loser")
@@ -54,9 +59,8 @@ def preference_pairs(examples: DataFrame, matches: int = MATCHES_PER_DOCUMENT, s
 
 def fit_strengths(pairs: DataFrame, penalty: float = PENALTY) -> tuple[float, ...]:
     """The weights that minimize the logistic loss of ``winner`` less ``loser``; all 0 without a pair."""
-    # Half the pairs are turned round, which leaves the loss as it is and gives the fit two classes.
-    label = F.pmod(F.xxhash64("winner", "loser"), F.lit(2))
-    labelled = pairs.withColumn("label", label.cast("double"))
+    # Each pair also enters turned round, which leaves the loss as it is and gives the fit two classes.
+    labelled = pairs.withColumn("label", F.explode(F.lit([0.0, 1.0])))
     difference = F.zip_with("winner", "loser", lambda won, lost: (won - lost) * (2 * F.col("label") - 1))
     examples = stored_for_fit(labelled.select(array_to_vector(difference).alias("features"), "label"))
     if examples.isEmpty():
