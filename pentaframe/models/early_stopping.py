@@ -1,15 +1,17 @@
 """Training a binary classifier epoch by epoch until its validation loss stops falling."""
 
 import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pentaframe.models.examples import training_shards
 from pentaframe.models.network import DenseNetwork, apply_network, train_one_pass
-from pentaframe.models.training_run import TrainingRun
+from pentaframe.models.shards import SHARD_ROWS, training_waves
+from pentaframe.models.training_run import TrainingRun, fingerprint
 from pentaframe.operators.metrics import binary_accuracy, log_loss
 from pentaframe.operators.sampling import TRAIN, VALIDATION, in_split
 from pentaframe.sources.output import OutputFolder
@@ -18,7 +20,16 @@ EPOCH_MEASURES = ("loss", "accuracy", "val_loss", "val_accuracy")
 
 _BATCH_SIZE = 32
 _LEARNING_RATE = 0.002
-_MIN_BATCHES_PER_SHARD = 8
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """Train for up to ``epochs``, but stop ``patience`` epochs after the best."""
+
+    epochs: int
+    patience: int
+    seed: int
+    shard_rows: int = SHARD_ROWS
 
 
 def _cross_entropy_slopes(_: DenseNetwork, logits: np.ndarray, minibatch: pa.RecordBatch) -> np.ndarray:
@@ -46,15 +57,21 @@ def _best_so_far(run: TrainingRun) -> tuple[float, int]:
     return min(map(tuple, logged), default=(math.inf, 0))
 
 
-def _train(shards: DataFrame, run: TrainingRun, epochs: int, patience: int, seed: int) -> int:
+def _copy(examples: DataFrame, number: int) -> DataFrame:
+    return examples.where(F.col("copy_no") == number) if "copy_no" in examples.columns else examples
+
+
+def _train(examples: DataFrame, key: str, run: TrainingRun, schedule: Schedule) -> int:
     """Train from the run's last finished epoch on, and give the best epoch."""
-    epoch = run.finished_epochs()
+    epoch, seed = run.finished_epochs(), schedule.seed
     network, (best_loss, best_epoch) = run.network_after(epoch), _best_so_far(run)
-    training = shards.where(in_split(TRAIN))
-    while epoch < epochs and epoch - best_epoch < patience:
+    run.keep(run.network_after(best_epoch), "best")
+    waves = training_waves(examples.where(in_split(TRAIN)), [key], seed, schedule.shard_rows)
+    while epoch < schedule.epochs and epoch - best_epoch < schedule.patience:
         epoch += 1
-        network = train_one_pass(training, network, _cross_entropy_slopes, _BATCH_SIZE, _LEARNING_RATE, seed + epoch)
-        measures = measure(shards, network)
+        lessons = [_copy(wave, epoch).select("features", "label") for wave in waves]
+        network = train_one_pass(lessons, network, _cross_entropy_slopes, _BATCH_SIZE, _LEARNING_RATE, seed + epoch)
+        measures = measure(_copy(examples, 0), network)
         if measures["val_loss"] is not None and measures["val_loss"] < best_loss:
             best_loss, best_epoch = measures["val_loss"], epoch
             run.keep(network, "best")
@@ -63,16 +80,27 @@ def _train(shards: DataFrame, run: TrainingRun, epochs: int, patience: int, seed
 
 
 def fit_with_early_stopping(
-    examples: DataFrame, key: str, start: DenseNetwork, output: OutputFolder, epochs: int, patience: int, seed: int
+    examples: DataFrame,
+    key: str,
+    start: DenseNetwork,
+    output: OutputFolder,
+    schedule: Schedule,
+    inputs: Sequence[DataFrame] = (),
 ) -> DataFrame:
-    """Train on examples with ``features``, a binary ``label`` and a ``split``, and give the learning curve.
+    """Train on stored examples with ``features``, a binary ``label`` and a ``split``; give the learning curve.
 
-    It has one row per epoch, with null measures for those never reached. The network of the row that
-    ``is_best`` is kept as ``best``. A run that the output folder already holds is resumed.
+    If the examples have a ``copy_no``, each epoch learns from the augmented copy of its number, and all
+    are measured on copy 0. The curve has one row per epoch, with null measures for those never reached.
+    The network of the row that ``is_best`` is kept as ``best``. A run that the output folder already
+    holds is resumed if it had the same ``inputs``, which by default are the examples, and refused if not.
     """
     spark = examples.sparkSession
-    shards = training_shards(examples, [key], _MIN_BATCHES_PER_SHARD * _BATCH_SIZE, seed)
-    run = TrainingRun(spark, output, EPOCH_MEASURES, start)
-    best_epoch = _train(shards.select("features", "label", "split"), run, epochs, patience, seed)
-    planned = spark.range(1, epochs + 1, numPartitions=1).select(F.col("id").cast("int").alias("epoch"))
+    recipe = {
+        "input": [fingerprint(table) for table in inputs or [_copy(examples, 0)]],
+        "seed": schedule.seed,
+        "shard_rows": schedule.shard_rows,
+    }
+    run = TrainingRun(spark, output, EPOCH_MEASURES, start, recipe)
+    best_epoch = _train(examples, key, run, schedule)
+    planned = spark.range(1, schedule.epochs + 1, numPartitions=1).select(F.col("id").cast("int").alias("epoch"))
     return planned.join(run.log(), "epoch", "left").withColumn("is_best", F.col("epoch") == best_epoch)

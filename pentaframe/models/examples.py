@@ -1,37 +1,64 @@
-"""Shaping a table of examples for the many passes of a fit."""
+"""Fitting MLlib estimators to a table of examples, also where it is empty or has a single label."""
 
+import warnings
 from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pentaframe.functions.randomness import keyed_hash
-from pentaframe.workspace import cached, checkpointed, cores
+from pentaframe.workspace import checkpointed
+
+# MLlib's own default.
+MAX_ITERATIONS = 100
 
 # An iterative fit starts its tasks anew for every step, so a task should have at least this much to do.
 _MIN_ROWS_PER_TASK = 10_000
 
 
-def with_neutral_examples(examples: DataFrame, width: int, labels: int) -> DataFrame:
-    """Add an example of all-zero ``features`` for each ``label`` from 0 to ``labels - 1``.
-
-    They favour no label, but they tell MLlib of classes that the data lacks and let it fit on no data.
-    """
-    zeros = array_to_vector(F.array_repeat(F.lit(0.0), width))
-    neutral = examples.sparkSession.range(labels, numPartitions=1).select(zeros, "id")
-    return examples.select("features", F.col("label").cast("double")).union(neutral)
+class IterationLimitWarning(UserWarning):
+    """A fit used all the iterations it was given, so more might improve it."""
 
 
-def stored_for_fit(examples: DataFrame) -> DataFrame:
+def stored_for_fit(examples: DataFrame, rows_per_task: int = _MIN_ROWS_PER_TASK) -> DataFrame:
     """Compute the examples once, and merge partitions that are too small to be worth a task."""
     stored = checkpointed(examples)
-    return stored.coalesce(stored.count() // _MIN_ROWS_PER_TASK + 2)
+    return stored.coalesce(stored.count() // rows_per_task + 2)
+
+
+def label_range(examples: DataFrame) -> tuple:
+    """The least and the greatest ``label``. If they are equal there is nothing to fit; None without examples."""
+    return tuple(examples.agg(F.min("label"), F.max("label")).first())
+
+
+def constant_model(column: str, value: str) -> PipelineModel:
+    """A model that answers every row with the same SQL value, and is saved and loaded like a fitted one."""
+    return PipelineModel([SQLTransformer(statement=f"SELECT *, {value} AS {column} FROM __THIS__")])
+
+
+def fit_classifier(stages: Sequence[Estimator], examples: DataFrame, classes: int) -> PipelineModel:
+    """Fit the stages, of which the last is an iterative classifier, to stored examples.
+
+    If they hold a single class, the model is sure of it; without any, all classes are equally likely.
+    """
+    least, greatest = label_range(examples)
+    if least == greatest:
+        chances = [1 / classes if least is None else float(label == least) for label in range(classes)]
+        return constant_model("probability", f"array({', '.join(f'{chance}D' for chance in chances)})")
+    model = Pipeline(stages=list(stages)).fit(examples)
+    # The summary is a property of some of MLlib's models and a method of others.
+    summary, limit = model.stages[-1].summary, stages[-1].getMaxIter()
+    if (summary() if callable(summary) else summary).totalIterations >= limit:
+        message = f"{type(stages[-1]).__name__} ended on its limit of {limit} iterations"
+        warnings.warn(message, IterationLimitWarning, stacklevel=2)
+    return model
 
 
-def training_shards(examples: DataFrame, keys: Sequence[str], min_rows: int, seed: int) -> DataFrame:
-    """Store the examples in random order, in one shard per core unless that leaves under ``min_rows`` each."""
-    with cached(examples):
-        shards = min(max(examples.count() // min_rows, 1), cores(examples.sparkSession))
-        draw = keyed_hash(f"{seed}:shards", *keys)
-        return checkpointed(examples.repartition(shards, draw).sortWithinPartitions(draw))
+def with_probabilities(rows: DataFrame, classifier: PipelineModel) -> DataFrame:
+    """Add ``probabilities``: an array with the chance of each class under a model of :func:`fit_classifier`."""
+    scored, chances = classifier.transform(rows), F.col("probability")
+    is_vector = isinstance(scored.schema["probability"].dataType, VectorUDT)
+    return scored.select(*rows.columns, (vector_to_array(chances) if is_vector else chances).alias("probabilities"))

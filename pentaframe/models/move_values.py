@@ -2,20 +2,20 @@
 
 from dataclasses import dataclass
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pentaframe.functions.game import BOARD_SIZES, destination, point_distances
-from pentaframe.models.examples import stored_for_fit, with_neutral_examples
+from pentaframe.models.examples import constant_model, label_range, stored_for_fit
 from pentaframe.sources import folders
 from pentaframe.sources.output import OutputFolder
 
 # A monster closer than this is on a neighbouring square, diagonals included, and can strike next.
 _REACH = 1.5
 
-_MOVE_FEATURES = 10
 _PENALTY = 1e-6
 
 
@@ -32,7 +32,7 @@ def _with_move_features(moves: DataFrame) -> DataFrame:
     reached = destination(_points(0, 1)[0], F.col("action_taken"), board["walls"])
     gaps = {f"_{name}": point_distances(F.col("_reached"), board[name]) for name in ("monsters", "diamonds")}
 
-    features = [F.lit(1.0), F.array_max("_monsters")]
+    features = [F.array_max("_monsters")]
     for nearest in map(F.array_min, gaps):
         features += [nearest, 1 / (1 + nearest), (nearest == 0).cast("double"), (nearest < _REACH).cast("double")]
     measured = moves.withColumn("_reached", reached).withColumns(gaps)
@@ -43,15 +43,19 @@ def _with_move_features(moves: DataFrame) -> DataFrame:
 class MoveValueModel:
     """Least squares on a few features of a state and an action, solved exactly in one pass."""
 
-    regression: LinearRegressionModel
+    regression: PipelineModel
 
     @classmethod
     def fit(cls, moves: DataFrame) -> "MoveValueModel":
-        """Learn from moves with state ``features``, an ``action_taken`` and a ``target``."""
-        examples = _with_move_features(moves).select("move_features", "target").toDF("features", "label")
-        regression = LinearRegression(fitIntercept=False, regParam=_PENALTY, solver="normal")
-        fitted = regression.fit(stored_for_fit(with_neutral_examples(examples, _MOVE_FEATURES, labels=2)))
-        return cls(fitted.setFeaturesCol("move_features").setPredictionCol("predicted"))
+        """Learn from moves with state ``features``, an ``action_taken`` and a ``target``; without any, predict 0."""
+        examples = stored_for_fit(_with_move_features(moves).select("move_features", F.col("target").alias("label")))
+        least, greatest = label_range(examples)
+        if least == greatest:
+            return cls(constant_model("predicted", f"{least or 0.0}D"))
+        regression = LinearRegression(
+            featuresCol="move_features", predictionCol="predicted", regParam=_PENALTY, solver="normal"
+        )
+        return cls(Pipeline(stages=[regression]).fit(examples))
 
     def predict(self, moves: DataFrame) -> DataFrame:
         """Add the ``predicted`` value of each move."""
@@ -64,4 +68,4 @@ class MoveValueModel:
     @classmethod
     def load(cls, path: str) -> "MoveValueModel":
         """Read a model that :meth:`save` stored."""
-        return cls(LinearRegressionModel.load(folders.join(path, "regression")))
+        return cls(PipelineModel.load(folders.join(path, "regression")))

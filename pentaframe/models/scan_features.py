@@ -8,15 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pentaframe.functions.matrices import from_matrix
 from pentaframe.functions.pixels import IMAGE_SHAPE, IMAGE_SIDE, rescale
-from pentaframe.operators.scans import ImageFunction, map_images
+from pentaframe.operators.scans import ImageFunction, map_images, with_random_warps
 from pentaframe.sources import folders
+from pentaframe.workspace import check_network_size, checkpointed
 
 _SHADES = 8
 _CENTRE = slice(IMAGE_SIDE // 3, 2 * IMAGE_SIDE // 3)
 
-# An ONNX file is one protocol buffer, which cannot be larger than this.
-_MAX_NETWORK_BYTES = 2**31 - 1
-
 
 class FeatureExtractor(NamedTuple):
     """A way to make ``width`` features from each image of a stack."""
@@ -28,6 +26,14 @@ class FeatureExtractor(NamedTuple):
         """Replace the image columns of intact scans by ``features``."""
         return map_images(scans, self.compute, "features array<float>", warped)
 
+    def table(self, files: DataFrame, copies: int, seed: int) -> DataFrame:
+        """A stored table of the ``features`` of each intact file as ``copy_no`` 0, and of its warped copies.
+
+        A warp depends only on the file's name, so one pass over the pixels needs no labels and no join.
+        """
+        warps = with_random_warps(files, copies, seed, keep_original=True)
+        return checkpointed(self.apply(warps, warped=copies > 0).select("file_name", "copy_no", "features"))
+
 
 def _shade_shares(images: np.ndarray) -> np.ndarray:
     """For each image and channel, the shares of pixels in each band of brightness."""
@@ -80,8 +86,7 @@ def pretrained_features(spark: SparkSession, network_path: str) -> FeatureExtrac
 
     The network must take images of the standard size with values from 0 to 1, channels first or last.
     """
-    if folders.file_size(spark, network_path) > _MAX_NETWORK_BYTES:
-        raise ValueError(f"{network_path} is too large to be an ONNX network")
+    check_network_size(spark, folders.file_size(spark, network_path))
     network = spark.sparkContext.broadcast(folders.read_bytes(spark, network_path))
     (blank_features,) = _OnnxFeatures(network)(np.zeros((1, *IMAGE_SHAPE), np.uint8))
     return FeatureExtractor(_OnnxFeatures(network), len(blank_features[0]))

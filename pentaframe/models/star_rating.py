@@ -2,14 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import RFormula
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pentaframe.models.examples import stored_for_fit, with_neutral_examples
+from pentaframe.models.examples import MAX_ITERATIONS, fit_classifier, stored_for_fit, with_probabilities
 from pentaframe.models.word_vectors import LEARNED_DIMS, learn_word_vectors
 from pentaframe.operators.document_vectors import document_vectors
 from pentaframe.operators.restaurants import STAR_RATINGS
@@ -21,7 +21,13 @@ from pentaframe.workspace import checkpointed
 
 def _with_text_vector(documents: DataFrame, word_vectors: DataFrame) -> DataFrame:
     averaged = document_vectors(documents, "review_id", word_vectors, LEARNED_DIMS)
-    return averaged.withColumn("text_vector", array_to_vector(F.col("vector")))
+    # Single precision drops the last digits, which depend on the order in which vectors were added.
+    vector = array_to_vector(F.col("vector").cast("array<float>")).alias("text_vector")
+    return averaged.select(*documents.drop("words").columns, vector)
+
+
+def _tokenized(reviews: DataFrame, preparation: PipelineModel) -> DataFrame:
+    return preparation.transform(reviews).select(*reviews.drop("text").columns, "words")
 
 
 @dataclass(frozen=True)
@@ -33,26 +39,36 @@ class StarRatingModel:
     classifier: PipelineModel
 
     @classmethod
-    def fit(cls, reviews: DataFrame, seed: int) -> "StarRatingModel":
+    def fit(cls, reviews: DataFrame, seed: int, iterations: int = MAX_ITERATIONS) -> "StarRatingModel":
         """Learn from distinct reviews with a ``text`` and a ``label``, which is their stars less 1."""
+        model, _ = cls.fit_and_predict(reviews, F.lit(True), seed, iterations)
+        return model
+
+    @classmethod
+    def fit_and_predict(
+        cls, reviews: DataFrame, is_training: Column, seed: int, iterations: int = MAX_ITERATIONS
+    ) -> tuple["StarRatingModel", DataFrame]:
+        """Learn from some of the reviews and predict for all, cutting and averaging each text only once."""
         preparation = text_preparation()
-        documents = checkpointed(preparation.transform(reviews).select("review_id", "label", "words"))
-        word_vectors = learn_word_vectors(documents, seed)
-        examples = _with_text_vector(documents, word_vectors).withColumnRenamed("text_vector", "features")
-        examples = with_neutral_examples(examples, LEARNED_DIMS, len(STAR_RATINGS)).toDF("text_vector", "label")
-        regression = LogisticRegression(family="multinomial", fitIntercept=False, regParam=0.0)
+        documents = checkpointed(_tokenized(reviews, preparation))
+        word_vectors = learn_word_vectors(documents.where(is_training), seed)
+        averaged = stored_for_fit(_with_text_vector(documents, word_vectors))
+        regression = LogisticRegression(family="multinomial", fitIntercept=False, regParam=0.0, maxIter=iterations)
         stages = [RFormula(formula="label ~ text_vector"), regression]
-        return cls(preparation, word_vectors, Pipeline(stages=stages).fit(stored_for_fit(examples)))
+        model = cls(preparation, word_vectors, fit_classifier(stages, averaged.where(is_training), len(STAR_RATINGS)))
+        return model, model._classify(averaged)
+
+    def _classify(self, averaged: DataFrame) -> DataFrame:
+        best = F.array_max("probabilities")
+        return with_probabilities(averaged, self.classifier).select(
+            *averaged.drop("text_vector").columns,
+            (F.array_position("probabilities", best) - 1).cast("int").alias("predicted"),
+            best.alias("probability"),
+        )
 
     def predict(self, reviews: DataFrame) -> DataFrame:
         """Replace the ``text`` of distinct reviews by the ``predicted`` label and its ``probability``."""
-        carried = reviews.drop("text").columns
-        documents = self.preparation.transform(reviews).select(*carried, "words")
-        return self.classifier.transform(_with_text_vector(documents, self.word_vectors)).select(
-            *carried,
-            F.col("prediction").cast("int").alias("predicted"),
-            F.array_max(vector_to_array(F.col("probability"))).alias("probability"),
-        )
+        return self._classify(_with_text_vector(_tokenized(reviews, self.preparation), self.word_vectors))
 
     def save(self, folder: OutputFolder) -> None:
         """Store all three parts in one folder."""

@@ -4,8 +4,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from pentaframe.functions.matrices import indicator_vectors, owner_rows
 from pentaframe.functions.text import tokenize_words
-from pentaframe.models.examples import stored_for_fit, with_neutral_examples
+from pentaframe.models.examples import MAX_ITERATIONS, fit_classifier, stored_for_fit, with_probabilities
 from pentaframe.operators.arrow_batches import replace_columns
 from pentaframe.sources import folders
 from pentaframe.sources.output import OutputFolder
@@ -21,17 +21,14 @@ from pentaframe.sources.output import OutputFolder
 # The model looks at runs of this many words.
 PHRASE_LENGTHS = (1, 2, 3, 5)
 
-# Phrases are hashed into one feature for every few examples, within these powers of two, so the
-# model's size is bounded whatever the text.
-_EXAMPLES_PER_FEATURE = 8
-_MIN_HASH_BITS, _MAX_HASH_BITS = 16, 20
+# Phrases are hashed into 2 to this power features, so the model's size is the same whatever the text.
+HASH_BITS = 16
 _HASH_MULTIPLIER = 1_000_003
 
-# The penalty, as a multiple of one example's loss, matters less the more examples there are. Its lasso
-# half removes the many phrases that occur only once.
+# The penalty on the summed loss; MLlib wants it per example. Its lasso half removes the many phrases
+# that occur only once.
 _PENALTY = 1.0
 _LASSO_SHARE = 0.5
-_MAX_ITERATIONS = 20
 
 
 def _phrase_buckets(word_hashes: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,27 +65,27 @@ def _with_features(questions: DataFrame, buckets: int) -> DataFrame:
 class ToxicityModel:
     """A logistic regression on hashed phrases."""
 
-    regression: LogisticRegressionModel
+    regression: PipelineModel
 
     @classmethod
-    def fit(cls, questions: DataFrame) -> "ToxicityModel":
+    def fit(cls, questions: DataFrame, hash_bits: int = HASH_BITS, iterations: int = MAX_ITERATIONS) -> "ToxicityModel":
         """Learn from questions with a ``question_text`` and a ``target`` of 0 or 1."""
-        rows = max(questions.count(), 1)
-        buckets = 2 ** min(max((rows // _EXAMPLES_PER_FEATURE).bit_length(), _MIN_HASH_BITS), _MAX_HASH_BITS)
-        examples = _with_features(questions, buckets).withColumnRenamed("target", "label")
-        examples = stored_for_fit(with_neutral_examples(examples, buckets, labels=2))
+        label = F.col("target").alias("label")
+        examples = stored_for_fit(_with_features(questions, 2**hash_bits).select("features", label))
         regression = LogisticRegression(
-            regParam=_PENALTY / rows,
+            regParam=_PENALTY / max(examples.count(), 1),
             elasticNetParam=_LASSO_SHARE,
             standardization=False,
-            maxIter=_MAX_ITERATIONS,
+            maxIter=iterations,
         )
-        return cls(regression.fit(examples))
+        return cls(fit_classifier([regression], examples, classes=2))
 
     def score(self, questions: DataFrame) -> DataFrame:
         """Add ``score``, the probability that the question is toxic."""
-        scored = self.regression.transform(_with_features(questions, self.regression.numFeatures))
-        return scored.select(*questions.columns, vector_to_array(F.col("probability"))[1].alias("score"))
+        # A model that had nothing to learn reads no features.
+        buckets = getattr(self.regression.stages[-1], "numFeatures", 1)
+        scored = with_probabilities(_with_features(questions, buckets), self.regression)
+        return scored.select(*questions.columns, F.col("probabilities")[1].alias("score"))
 
     def save(self, folder: OutputFolder) -> None:
         """Store the model in a folder."""
@@ -97,4 +94,4 @@ class ToxicityModel:
     @classmethod
     def load(cls, path: str) -> "ToxicityModel":
         """Read a model that :meth:`save` stored."""
-        return cls(LogisticRegressionModel.load(folders.join(path, "regression")))
+        return cls(PipelineModel.load(folders.join(path, "regression")))

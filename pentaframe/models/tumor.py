@@ -1,61 +1,56 @@
-"""Scoring how likely a tissue scan is to show a tumor."""
+"""Scoring how likely a tissue scan is to show a tumor, from a table of its features."""
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pentaframe.models.examples import with_neutral_examples
-from pentaframe.models.scan_features import FeatureExtractor
-from pentaframe.operators.scans import IMAGE_COLUMNS, with_random_warps
+from pentaframe.models.examples import MAX_ITERATIONS, fit_classifier, stored_for_fit, with_probabilities
 from pentaframe.sources import folders
 from pentaframe.sources.output import OutputFolder
-from pentaframe.workspace import checkpointed
 
 HIDDEN_UNITS = (256, 128)
-_MAX_ITERATIONS = 25
 
+# A row costs a perceptron far more than it costs a linear model, so few are worth a task.
+_ROWS_PER_TASK = 400
 
-def _with_feature_vector(scans: DataFrame, extractor: FeatureExtractor, warped: bool = False) -> DataFrame:
-    return extractor.apply(scans, warped).withColumn("features", array_to_vector(F.col("features")))
+
+def _with_vector(scans: DataFrame) -> DataFrame:
+    return scans.withColumn("features", array_to_vector(F.col("features")))
 
 
 @dataclass(frozen=True)
 class TumorModel:
-    """A perceptron with two hidden layers, on standardized features of the pixels."""
+    """A perceptron with two hidden layers, on standardized features."""
 
-    extractor: FeatureExtractor
     classifier: PipelineModel
 
     @classmethod
-    def fit(cls, scans: DataFrame, extractor: FeatureExtractor, seed: int, copies: int = 2) -> "TumorModel":
-        """Learn from randomly warped copies of intact scans that have a ``class_index``."""
-        examples = _with_feature_vector(with_random_warps(scans, copies, seed), extractor, warped=True)
-        examples = with_neutral_examples(examples.withColumnRenamed("class_index", "label"), extractor.width, 2)
+    def fit(cls, scans: DataFrame, seed: int, iterations: int = MAX_ITERATIONS) -> "TumorModel":
+        """Learn from rows with ``features`` and a ``class_index``."""
+        labelled = _with_vector(scans).select("features", F.col("class_index").alias("label"))
+        examples = stored_for_fit(labelled, _ROWS_PER_TASK)
+        width = max((len(row.features) for row in examples.head(1)), default=1)
         scaler = StandardScaler(inputCol="features", outputCol="standardized", withMean=True)
         perceptron = MultilayerPerceptronClassifier(
-            featuresCol="standardized",
-            layers=[extractor.width, *HIDDEN_UNITS, 2],
-            maxIter=_MAX_ITERATIONS,
-            seed=seed,
+            featuresCol="standardized", layers=[width, *HIDDEN_UNITS, 2], maxIter=iterations, seed=seed
         )
-        return cls(extractor, Pipeline(stages=[scaler, perceptron]).fit(checkpointed(examples)))
+        return cls(fit_classifier([scaler, perceptron], examples, classes=2))
 
     def score(self, scans: DataFrame) -> DataFrame:
-        """Replace the image columns of intact scans by ``score``, the probability of a tumor."""
-        scored = self.classifier.transform(_with_feature_vector(scans, self.extractor))
-        score = vector_to_array(F.col("probability"))[1]
-        return scored.select(*scans.drop(*IMAGE_COLUMNS).columns, score.alias("score"))
+        """Replace ``features`` by ``score``, the probability of a tumor."""
+        scored = with_probabilities(_with_vector(scans), self.classifier)
+        return scored.select(*scans.drop("features").columns, F.col("probabilities")[1].alias("score"))
 
     def save(self, folder: OutputFolder) -> None:
-        """Store what was fitted in a folder."""
+        """Store the model in a folder."""
         folder.write_model(self.classifier, "classifier")
 
     @classmethod
-    def load(cls, path: str, extractor: FeatureExtractor) -> "TumorModel":
-        """Read a model that :meth:`save` stored, given the extractor that it was fitted with."""
-        return cls(extractor, PipelineModel.load(folders.join(path, "classifier")))
+    def load(cls, path: str) -> "TumorModel":
+        """Read a model that :meth:`save` stored."""
+        return cls(PipelineModel.load(folders.join(path, "classifier")))

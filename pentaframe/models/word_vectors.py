@@ -1,42 +1,35 @@
 """Learning word vectors from the company that words keep.
 
-MLlib's Word2Vec sends its whole model to every executor, so it is used only while the vocabulary is
-small enough for that. A larger one stays a table throughout: each word's vector is then a projection
-of its pointwise mutual information with its contexts, which is what skip-gram training approximates
-(Levy and Goldberg 2014).
+A word's vector is a projection of its pointwise mutual information with its contexts, which is what
+skip-gram training approximates (Levy and Goldberg 2014). Unlike MLlib's Word2Vec, whose whole model
+goes to every executor and whose result depends on the partitions, it stays a table throughout and is
+the same on every cluster.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pentaframe.functions.matrices import from_matrix, owner_rows
 from pentaframe.functions.randomness import keyed_normal_vector
 from pentaframe.operators.arrow_batches import replace_columns, sum_over_partitions
-from pentaframe.operators.joins import fits_broadcast
 from pentaframe.operators.review_text import MIN_WORD_COUNT
-from pentaframe.workspace import checkpointed, cores
+from pentaframe.workspace import checkpointed
 
 LEARNED_DIMS = 20
 
 # A word's context reaches this many words to either side.
 _WINDOW = 5
 
-# Word2Vec trains a copy of the model per partition and averages the copies. Each copy gets at least
-# this much text, and goes over it again, within a limit, until it has seen enough to be of use.
-_MIN_WORDS_PER_COPY = 50_000
-_WORDS_TO_SEE = 150_000
-_MAX_PASSES = 8
-
 # Context words are hashed into this many buckets, which bounds every word's row of counts.
 _CONTEXT_BUCKETS = 512
 
+# Associations are multiples of this, so their products add up exactly in any order.
+_RESOLUTION = 2.0**-12
+
 # Keeps a word that never has company from getting the zero vector, which stands for unknown words.
 _JITTER = 1e-4
 
@@ -49,29 +42,10 @@ def learn_word_vectors(
     The documents are read several times, so pass a stored table.
     """
     counts = documents.select(F.explode("words").alias("word")).groupBy("word").count()
-    vocabulary = checkpointed(counts.where(F.col("count") >= min_count))
-    words, occurrences = vocabulary.agg(F.count("*"), F.sum("count")).first()
-    if words > 1 and fits_broadcast(vocabulary.withColumn("vector", F.array_repeat(F.lit(0.0), dims))):
-        vectors = _skip_gram_vectors(documents, occurrences, dims, min_count, seed)
-    else:
-        vectors = _context_vectors(documents, vocabulary, dims, seed)
+    vectors = _context_vectors(documents, counts.where(F.col("count") >= min_count), dims, seed)
     return checkpointed(vectors.select("word", F.col("vector").cast("array<float>")))
 
 
-def _skip_gram_vectors(documents: DataFrame, occurrences: int, dims: int, min_count: int, seed: int) -> DataFrame:
-    copies = min(math.ceil(occurrences / _MIN_WORDS_PER_COPY), cores(documents.sparkSession))
-    word2vec = Word2Vec(
-        inputCol="words",
-        vectorSize=dims,
-        minCount=min_count,
-        windowSize=_WINDOW,
-        numPartitions=copies,
-        maxIter=min(math.ceil(_WORDS_TO_SEE * copies / occurrences), _MAX_PASSES),
-        seed=seed,
-    )
-    return word2vec.fit(documents).getVectors().withColumn("vector", vector_to_array(F.col("vector")))
-
-
 def _context_counts(documents: DataFrame) -> DataFrame:
     """How often each ``word`` has each bucket as its ``context``."""
     offsets = [offset for offset in range(-_WINDOW, _WINDOW + 1) if offset]
@@ -93,17 +67,18 @@ def _association_rows(batch: pa.RecordBatch, context_shares: np.ndarray) -> np.n
     expected = counts.sum(axis=1, keepdims=True) * context_shares
     # Adding 1 to both counts keeps a single chance meeting from looking like a strong tie.
     rows = np.log((counts + 1) / (expected + 1)).clip(min=0)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True).clip(min=1e-12)
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True).clip(min=1e-12)
+    return np.rint(rows / _RESOLUTION) * _RESOLUTION
 
 
 def _context_vectors(documents: DataFrame, vocabulary: DataFrame, dims: int, seed: int) -> DataFrame:
-    counts = checkpointed(_context_counts(documents).join(vocabulary, "word", "left_semi"))
+    contexts = F.collect_list(F.struct("context", "count")).alias("contexts")
+    listed = _context_counts(documents).groupBy("word").agg(contexts)
+    words = checkpointed(vocabulary.select("word").join(listed, "word", "left"))
     shares = np.zeros(_CONTEXT_BUCKETS)
-    for context, total in counts.groupBy("context").sum("count").collect():
+    for context, total in words.select(F.inline("contexts")).groupBy("context").sum("count").collect():
         shares[context] = total
     shares /= max(shares.sum(), 1)
-    listed = counts.groupBy("word").agg(F.collect_list(F.struct("context", "count")).alias("contexts"))
-    words = checkpointed(vocabulary.select("word").join(listed, "word", "left"))
 
     def gram_matrix(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         blocks = (_association_rows(batch, shares) for batch in batches)

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pentaframe.functions.arrays import bind
+from pentaframe.functions.arrays import bind, vector_norm
 from pentaframe.functions.numbers import DECIMAL_NUMBER, is_finite
 from pentaframe.functions.randomness import keyed_normal_vector
+from pentaframe.operators.document_vectors import document_vectors
 from pentaframe.workspace import cores
 
 PRETRAINED_DIMS = 300
@@ -67,3 +68,12 @@ def embedding_matrix(
             F.coalesce("vector", noise).alias("vector"),
         )
     )
+
+
+def pool_sequences(sequences: DataFrame, key: str, matrix: DataFrame, dims: int) -> DataFrame:
+    """Add ``features``: the sum of a stored matrix's rows for the ``word_ids``, padding aside, at length 1."""
+    words = sequences.select(key, F.struct("*").alias("_sequence"), F.array_remove("word_ids", 0).alias("words"))
+    averaged = document_vectors(words, key, matrix.select(F.col("word_id").alias("word"), "vector"), dims)
+    length = F.greatest(vector_norm(F.col("vector")), F.lit(1e-30))
+    features = bind(length, lambda divisor: F.transform("vector", lambda value: (value / divisor).cast("float")))
+    return averaged.select("_sequence.*", features.alias("features"))

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pentaframe.operators.metrics import binary_report
-from pentaframe.operators.roc import roc_auc
 from pentaframe.operators.sampling import TEST, in_split
 
 
-def binary_split_report(scored: DataFrame) -> DataFrame:
-    """Per ``split``: its examples and positives, accuracy, cross-entropy, F1 and area under the ROC curve."""
-    return binary_report(scored, ["split"]).join(roc_auc(scored, ["split"]).select("split", "auc"), "split")
+def binary_split_report(scored: DataFrame, areas: DataFrame) -> DataFrame:
+    """Per ``split``: its examples and positives, accuracy, cross-entropy and F1, and its ``auc`` if that is given."""
+    return binary_report(scored, ["split"]).join(areas.select("split", "auc"), "split", "left")
 
 
 def with_test_measures(rows: DataFrame, report: DataFrame, *measures: str) -> DataFrame:

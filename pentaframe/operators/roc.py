@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pentaframe.operators.ordering import running_totals
 
 
-def _thresholds(scored: DataFrame, group: Sequence[str]) -> DataFrame:
+def ranked_thresholds(scored: DataFrame, group: Sequence[str]) -> DataFrame:
     """Per distinct score: its ``positives`` and ``negatives``, and as ``tp`` and ``fp`` those from it up."""
     tallies = scored.groupBy(*group, F.col("score").alias("threshold")).agg(
         F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") == 0).alias("negatives")
@@ -24,9 +24,14 @@ def _thresholds(scored: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def roc_curve(scored: DataFrame, group: Sequence[str]) -> DataFrame:
     """One point per distinct score, counting rows at or above it, after a start with null threshold."""
+    return curve_of(ranked_thresholds(scored, group), group)
+
+
+def curve_of(thresholds: DataFrame, group: Sequence[str]) -> DataFrame:
+    """:func:`roc_curve` from thresholds that are already ranked."""
     is_top = F.col("tp") + F.col("fp") == F.col("positives") + F.col("negatives")
     # A group's highest threshold gives two points: one before any row is reached, and its own.
-    points = _thresholds(scored, group).withColumn(
+    points = thresholds.withColumn(
         "reached", F.explode(F.when(is_top, F.lit([0, 1])).otherwise(F.lit([1])))
     )
     hits, alarms = F.col("reached") * F.col("tp"), F.col("reached") * F.col("fp")
@@ -42,16 +47,17 @@ def roc_curve(scored: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def roc_auc(scored: DataFrame, group: Sequence[str]) -> DataFrame:
     """The exact chance that a positive outscores a negative, ties earning half; null without both."""
+    return area_of(ranked_thresholds(scored, group), group)
+
+
+def area_of(thresholds: DataFrame, group: Sequence[str]) -> DataFrame:
+    """:func:`roc_auc` from thresholds that are already ranked."""
     pairs_won = F.sum(F.col("negatives") * (F.col("tp") - F.col("positives") / 2))
     positives, negatives = F.sum("positives"), F.sum("negatives")
-    return (
-        _thresholds(scored, group)
-        .groupBy(*group)
-        .agg(
-            positives.alias("positives"),
-            negatives.alias("negatives"),
-            F.try_divide(pairs_won, positives.cast("double") * negatives).alias("auc"),
-        )
+    return thresholds.groupBy(*group).agg(
+        positives.alias("positives"),
+        negatives.alias("negatives"),
+        F.try_divide(pairs_won, positives.cast("double") * negatives).alias("auc"),
     )
 
 
@@ -62,7 +68,7 @@ def threshold_for_recall(scored: DataFrame, group: Sequence[str], recall: float)
     # Both counts only grow as the threshold falls, so their minima belong to the highest threshold.
     flagged = F.min(hits + F.col("fp"))
     return (
-        _thresholds(scored, group)
+        ranked_thresholds(scored, group)
         .where(enough)
         .groupBy(*group)
         .agg(

@@ -84,13 +84,18 @@ def audit_files(manifest: DataFrame, files: DataFrame) -> DataFrame:
     return paired.select("file_name", verdict.alias("verdict"), "label", "byte_count", "digest")
 
 
-def with_random_warps(scans: DataFrame, copies: int, seed: int) -> DataFrame:
-    """Repeat each scan as ``copy_no`` 1 to ``copies``, each with its own draw of :data:`WARP_COLUMNS`."""
+def with_random_warps(scans: DataFrame, copies: int, seed: int, keep_original: bool = False) -> DataFrame:
+    """Repeat each scan as ``copy_no`` 1 to ``copies``, each with its own draw of :data:`WARP_COLUMNS`.
+
+    ``keep_original`` adds a copy 0, whose warp changes nothing.
+    """
 
     def draw(name: str, centre: float, reach: float) -> Column:
-        return keyed_uniform(f"{seed}:{name}", "file_name", "copy_no", low=centre - reach, high=centre + reach)
+        drawn = keyed_uniform(f"{seed}:{name}", "file_name", "copy_no", low=centre - reach, high=centre + reach)
+        return F.when(F.col("copy_no") > 0, drawn).otherwise(centre)
 
-    return scans.withColumn("copy_no", F.explode(F.lit(list(range(1, copies + 1))))).withColumns(
+    numbers = list(range(0 if keep_original else 1, copies + 1))
+    return scans.withColumn("copy_no", F.explode(F.lit(numbers))).withColumns(
         {
             "shear": draw("shear", 0, SHEAR_RANGE),
             "zoom_row": draw("zoom_row", 1, ZOOM_RANGE),

@@ -9,8 +9,10 @@ from pentaframe.workspace import checkpointed
 # 2^15 HyperLogLog registers give a standard error of 0.6 %.
 _REGISTER_BITS = 15
 
-# A frequent-items sketch of this capacity is off by at most 1 in 18,000 of all occurrences.
-_TRACKED_WORDS = 49_152
+# Words are dealt by hash to this many frequent-items sketches of this capacity, which together are off by
+# about 1 in 35,000 of all occurrences. With more than 127 groups, Spark would sort the words to fill them.
+_SKETCHES = 120
+_TRACKED_WORDS = 768
 
 # The sketches of the input partitions are first merged by up to this many tasks, so that none gets them all.
 _MERGE_TASKS = 1024
@@ -40,23 +42,12 @@ def distinct_word_estimates(words: DataFrame, group: str) -> DataFrame:
 def frequent_word_estimates(words: DataFrame, k: int) -> DataFrame:
     """The ``k`` commonest ``word`` values with their ``place`` and ``count_estimate``.
 
-    The sketch names only words that stand out from its own error. Where fewer than ``k`` do, the
-    text has no clear favourites, and the words are counted exactly instead.
+    A sketch names only words that stand out from its own error, so each also hands in its least word
+    with a count of 1. That fills the places even where the text has no clear favourites.
     """
-    words = words.where(F.col("word").isNotNull())
-    capacity = F.lit(_TRACKED_WORDS)
-    sketch = (
-        words.withColumn("_task", _merge_task())
-        .groupBy("_task")
-        .agg(F.call_function("approx_top_k_accumulate", "word", capacity).alias("sketch"))
-        # Grouping by a constant gives no row for no words; merging no sketches would fail.
-        .groupBy(F.lit("all"))
-        .agg(F.call_function("approx_top_k_combine", "sketch", capacity).alias("sketch"))
-    )
-    listed = F.call_function("approx_top_k_estimate", "sketch", capacity)
-    counts = checkpointed(sketch.select(F.inline(listed).alias("word", "count")))
-    if counts.count() < k:
-        counts = words.groupBy("word").count()
-    return top_k(counts, [F.desc("count"), "word"], k).select(
-        "place", "word", F.col("count").alias("count_estimate")
-    )
+    listed = F.call_function("approx_top_k", "word", *[F.lit(_TRACKED_WORDS)] * 2)
+    filler = F.array(F.struct(F.min("word").alias("item"), F.lit(1).cast("bigint").alias("count")))
+    sketches = words.dropna(subset="word").groupBy(F.pmod(F.xxhash64("word"), F.lit(max(k, _SKETCHES))))
+    named = sketches.agg(F.concat(listed, filler).alias("named")).select(F.inline("named").alias("word", "count"))
+    estimates = named.groupBy("word").agg(F.max("count").alias("count_estimate"))
+    return top_k(estimates, [F.desc("count_estimate"), "word"], k).select("place", "word", "count_estimate")

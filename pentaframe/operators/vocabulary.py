@@ -1,20 +1,29 @@
 """From question text to word ids: the vocabulary, and sequences encoded with it."""
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pentaframe.functions.text import pad_sequence, tokenize_words
-from pentaframe.operators.joins import lookup_join
-from pentaframe.operators.ordering import first_rows
+from pentaframe.operators.arrow_batches import replace_columns
+from pentaframe.operators.joins import fits_broadcast, lookup_join, salted_join
+from pentaframe.operators.ordering import top_k
+from pentaframe.workspace import checkpointed
 
 # Ids stay below this; id 0 is padding.
 VOCABULARY_SIZE = 50_000
 SEQUENCE_LENGTH = 100
 
 
+def is_labelled() -> Column:
+    """Whether a question is known to be toxic or not; never null."""
+    return F.col("target").isNotNull() & F.col("target").isin(0, 1)
+
+
 def labelled(questions: DataFrame) -> DataFrame:
     """The questions that are known to be toxic or not."""
-    return questions.where(F.col("target").isin(0, 1))
+    return questions.where(is_labelled())
 
 
 def question_words(questions: DataFrame) -> DataFrame:
@@ -33,18 +42,42 @@ def build_vocabulary(questions: DataFrame, size: int = VOCABULARY_SIZE) -> DataF
         .groupBy("word")
         .agg(F.count("*").alias("occurrences"), F.min(F.col("start") + F.col("position")).alias("first_seen"))
     )
-    ranked = first_rows(counts, [F.desc("occurrences"), "first_seen"], size - 1, "word_id")
-    return ranked.select("word", F.col("word_id").cast("int"), "occurrences")
+    ranked = top_k(counts, [F.desc("occurrences"), "first_seen"], size - 1, "word_id")
+    return checkpointed(ranked.select("word", "word_id", "occurrences"))
+
+
+def _ids_by_lookup(questions: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Replace the text by the ``ids`` of its words, null for unknown ones, from a vocabulary that every task holds."""
+    shared = questions.sparkSession.sparkContext.broadcast(vocabulary.toArrow())
+
+    def look_up(rows: pa.RecordBatch) -> list[pa.Array]:
+        words, (known, ids) = rows["words"], (column.combine_chunks() for column in shared.value.columns)
+        offsets = pc.subtract(words.offsets, words.offsets[0])
+        return [pa.ListArray.from_arrays(offsets, ids.take(pc.index_in(words.flatten(), known)))]
+
+    tokenized = questions.withColumn("words", tokenize_words(F.col("question_text"))).drop("question_text")
+    return replace_columns(tokenized, ["words"], "ids array<int>", look_up)
+
+
+def _ids_by_join(questions: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The same for a vocabulary too large for that."""
+    numbered = checkpointed(questions.withColumn("_row", F.monotonically_increasing_id()))
+    words = salted_join(question_words(numbered), vocabulary, "word", "left")
+    placed = F.collect_list(F.when(F.col("word").isNotNull(), F.struct("position", "word_id")))
+    ids = F.sort_array(placed)["word_id"].alias("ids")
+    return words.groupBy(*numbered.drop("question_text").columns).agg(ids).drop("_row")
 
 
 def encode_sequences(questions: DataFrame, vocabulary: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """Replace the text by ``word_count``, ``known_count`` and the padded ``word_ids`` of its known words."""
-    words = lookup_join(question_words(questions), vocabulary.select("word", "word_id"), "word", "left")
-    placed_id = F.when(F.col("word_id").isNotNull(), F.struct("position", "word_id"))
-    return words.groupBy(*questions.drop("question_text").columns).agg(
-        F.count("word").cast("int").alias("word_count"),
-        F.count("word_id").cast("int").alias("known_count"),
-        pad_sequence(F.sort_array(F.collect_list(placed_id))["word_id"], length).alias("word_ids"),
+    """Replace the text by ``word_count``, ``known_count`` and the padded ``word_ids`` under a stored vocabulary."""
+    vocabulary = vocabulary.select("word", "word_id")
+    with_ids = (_ids_by_lookup if fits_broadcast(vocabulary) else _ids_by_join)(questions, vocabulary)
+    known = F.array_compact("ids")
+    return with_ids.select(
+        *with_ids.drop("ids").columns,
+        F.array_size("ids").alias("word_count"),
+        F.array_size(known).alias("known_count"),
+        pad_sequence(known, length).alias("word_ids"),
     )
 
 

@@ -3,21 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pentaframe.functions.arrays import as_text
 from pentaframe.functions.scores import DEFAULT_CUTOFF, MODERATION_CUTOFF, apply_threshold
-from pentaframe.functions.text import tokenize_words
-from pentaframe.models.early_stopping import fit_with_early_stopping
+from pentaframe.models.early_stopping import Schedule, fit_with_early_stopping, score_examples
+from pentaframe.models.examples import MAX_ITERATIONS
 from pentaframe.models.network import DenseNetwork
-from pentaframe.models.toxicity import ToxicityModel
+from pentaframe.models.shards import SHARD_ROWS
+from pentaframe.models.toxicity import HASH_BITS, ToxicityModel
+from pentaframe.models.training_run import kept_network_path
 from pentaframe.operators import metrics, roc
-from pentaframe.operators.document_vectors import document_vectors
-from pentaframe.operators.embeddings import PRETRAINED_DIMS, embedding_matrix
+from pentaframe.operators.embeddings import PRETRAINED_DIMS, embedding_matrix, pool_sequences
 from pentaframe.operators.history import PATIENCE
 from pentaframe.operators.holdout import binary_split_report, with_test_measures
 from pentaframe.operators.ordering import with_row_index
 from pentaframe.operators.sampling import TEST, TRAIN, in_split
-from pentaframe.operators.vocabulary import VOCABULARY_SIZE, build_vocabulary, labelled
+from pentaframe.operators.vocabulary import VOCABULARY_SIZE, build_vocabulary, encode_sequences, is_labelled, labelled
 from pentaframe.plans.questions import QUESTION_SEED, read_questions, read_split_questions
 from pentaframe.plans.word_vectors import read_pretrained_vectors
+from pentaframe.sources import folders
 from pentaframe.sources.output import OutputFolder
 from pentaframe.workspace import checkpointed
 
@@ -25,16 +28,22 @@ _HIDDEN_UNITS = (100, 100, 10)
 
 
 def toxic_question_model(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, seed: int = QUESTION_SEED
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    hash_bits: int = HASH_BITS,
+    iterations: int = MAX_ITERATIONS,
+    seed: int = QUESTION_SEED,
 ) -> DataFrame:
     """Train a toxicity classifier on the train split, score all labelled questions and test it.
 
     Writes ``scores`` and ``split_report``, and for the test split ``class_report`` at both cutoffs and
-    ``roc_curve``.
+    ``roc_curve``. With millions of questions, raise ``hash_bits`` to about 20.
     """
     output = OutputFolder(spark, output_dir)
     questions = read_split_questions(spark, input_dir, seed)
-    model = ToxicityModel.fit(questions.where(in_split(TRAIN)))
+    model = ToxicityModel.fit(questions.where(in_split(TRAIN)), hash_bits, iterations)
     scores = model.score(questions).drop("question_text").withColumn("predicted", apply_threshold(F.col("score")))
     scores = output.write_table(scores, "scores")
 
@@ -42,8 +51,9 @@ def toxic_question_model(
     tested = outcomes.where(in_split(TEST))
     at_cutoffs = metrics.with_cutoff_predictions(tested, (DEFAULT_CUTOFF, MODERATION_CUTOFF))
     output.write_table(metrics.classification_report(at_cutoffs, ["cutoff"]), "class_report")
-    output.write_table(roc.roc_curve(tested, ["split"]), "roc_curve")
-    report = output.write_table(binary_split_report(outcomes), "split_report")
+    thresholds = checkpointed(roc.ranked_thresholds(tested, ["split"]))
+    output.write_table(roc.curve_of(thresholds, ["split"]), "roc_curve")
+    report = output.write_table(binary_split_report(outcomes, roc.area_of(thresholds, ["split"])), "split_report")
     return with_test_measures(scores, report, "auc", "f1")
 
 
@@ -52,28 +62,72 @@ def question_network_history(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    epochs: int = 3,
+    epochs: int = 5,
     size: int = VOCABULARY_SIZE,
     dims: int = PRETRAINED_DIMS,
+    shard_rows: int = SHARD_ROWS,
     seed: int = QUESTION_SEED,
 ) -> DataFrame:
     """Train a toxicity network on the embedding matrix and give its learning curve, to see where it overfits.
 
-    It reads the mean of each question's rows of the matrix. Writes ``embedding_matrix``, ``log.csv``
-    and ``weights``; run again on the same output folder, it goes on after the last finished epoch.
+    It reads the pooled rows of each question's word ids. Writes ``vocabulary``, ``embedding_matrix``,
+    ``log.csv`` and ``weights``; run again on the same input and output folder, it goes on after the last
+    finished epoch.
     """
     output = OutputFolder(spark, output_dir)
     questions = read_split_questions(spark, input_dir, seed).where(~in_split(TEST))
     vocabulary = build_vocabulary(questions.where(in_split(TRAIN)), size)
     pretrained = checkpointed(read_pretrained_vectors(spark, input_dir, dims))
-    matrix = output.write_table(embedding_matrix(vocabulary, pretrained, seed, dims), "embedding_matrix")
+    matrix = checkpointed(embedding_matrix(vocabulary, pretrained, seed, dims))
 
-    words = tokenize_words(F.col("question_text")).alias("words")
-    documents = questions.select("qid", "split", F.col("target").alias("label"), words)
-    features = F.col("vector").cast("array<float>").alias("features")
-    examples = document_vectors(documents, "qid", matrix, dims).select("qid", "split", "label", features)
+    pooled = pool_sequences(encode_sequences(questions, vocabulary), "qid", matrix, dims)
+    examples = checkpointed(pooled.select("qid", "split", F.col("target").alias("label"), "features"))
     start = DenseNetwork.initial([dims, *_HIDDEN_UNITS, 1], seed)
-    return fit_with_early_stopping(examples, "qid", start, output, epochs, PATIENCE, seed)
+    schedule = Schedule(epochs, PATIENCE, seed, shard_rows)
+    curve = fit_with_early_stopping(examples, "qid", start, output, schedule, [questions, vocabulary, pretrained])
+    # Written last, so that a refused run leaves the tables that the stored weights were trained on.
+    output.write_table(vocabulary, "vocabulary")
+    output.write_table(matrix, "embedding_matrix")
+    return curve
+
+
+def question_network_scoring(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    vocabulary: str | None = None,
+    more_questions: str | None = None,
+    seed: int = QUESTION_SEED,
+) -> DataFrame:
+    """Encode every question with a stored vocabulary and score it with a saved network. Writes ``scored_questions``.
+
+    ``model_dir`` is an output folder of :func:`question_network_history`, which is only read; without it,
+    one is first trained as ``model``. ``vocabulary`` may name the table that ``question_training_tables``
+    wrote for the same split. ``more_questions`` names a Parquet table of further ``qid`` and ``question_text``.
+    """
+    output = OutputFolder(spark, output_dir)
+    if model_dir is None:
+        model_dir = output.path("model")
+        question_network_history(spark, input_dir, model_dir, seed=seed)
+    network = DenseNetwork.load(spark, kept_network_path(model_dir, "best"))
+    matrix = spark.read.parquet(folders.join(model_dir, "embedding_matrix"))
+    word_ids = spark.read.parquet(vocabulary or folders.join(model_dir, "vocabulary"))
+    if not word_ids.join(matrix, ["word", "word_id"], "left_anti").isEmpty():
+        raise ValueError(f"The network in {model_dir} was trained with another vocabulary")
+
+    unlabelled = read_questions(spark, input_dir).where(~is_labelled())
+    if more_questions:
+        further = spark.read.parquet(more_questions).select("qid", "question_text")
+        unlabelled = unlabelled.unionByName(further, allowMissingColumns=True)
+    questions = read_split_questions(spark, input_dir, seed).unionByName(unlabelled.withColumn("split", F.lit("new")))
+    # The further table may reuse ids, so the rows get a key of their own.
+    encoded = checkpointed(encode_sequences(questions, word_ids).withColumn("row", F.monotonically_increasing_id()))
+    scored = score_examples(pool_sequences(encoded, "row", matrix, network.sizes[0]), network)
+    unknown = (F.col("word_count") - F.col("known_count")).alias("unknown_count")
+    table = scored.select("qid", "target", "split", "word_ids", unknown, "score")
+    return output.write_table(table, "scored_questions").withColumn("word_ids", as_text(F.col("word_ids"), " "))
 
 
 def question_moderation_queue(
@@ -83,6 +137,8 @@ def question_moderation_queue(
     *,
     model_dir: str | None = None,
     cutoff: float = MODERATION_CUTOFF,
+    hash_bits: int = HASH_BITS,
+    iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Score every question with a saved model, and queue the suspect unlabelled ones, worst first.
 
@@ -93,7 +149,7 @@ def question_moderation_queue(
     questions = read_questions(spark, input_dir)
     if model_dir is None:
         model_dir = output.path("model")
-        ToxicityModel.fit(labelled(questions)).save(output.subfolder("model"))
+        ToxicityModel.fit(labelled(questions), hash_bits, iterations).save(output.subfolder("model"))
 
     is_suspect = F.col("target").isNull() & (F.col("score") > cutoff)
     scores = ToxicityModel.load(model_dir).score(questions)
@@ -103,4 +159,4 @@ def question_moderation_queue(
     return queue.unionByName(scores.where(~is_suspect), allowMissingColumns=True).drop("question_text")
 
 
-JOBS = (toxic_question_model, question_network_history, question_moderation_queue)
+JOBS = (toxic_question_model, question_network_history, question_network_scoring, question_moderation_queue)

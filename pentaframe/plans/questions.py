@@ -64,11 +64,20 @@ def question_frequent_words_approx(spark: SparkSession, input_dir: str, *, words
 
 
 def question_padded_sequences(
-    spark: SparkSession, input_dir: str, *, size: int = VOCABULARY_SIZE, length: int = SEQUENCE_LENGTH
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    vocabulary: str | None = None,
+    size: int = VOCABULARY_SIZE,
+    length: int = SEQUENCE_LENGTH,
 ) -> DataFrame:
-    """Encode every question, labelled or not, as a fixed number of word ids."""
-    vocabulary = question_vocabulary(spark, input_dir, size=size)
-    encoded = encode_sequences(read_questions(spark, input_dir).drop("target"), vocabulary, length)
+    """Encode every question, labelled or not, as a fixed number of word ids.
+
+    ``vocabulary`` names the table that :func:`question_training_tables` wrote. Without it, one of ``size``
+    is drawn from the labelled questions.
+    """
+    word_ids = spark.read.parquet(vocabulary) if vocabulary else question_vocabulary(spark, input_dir, size=size)
+    encoded = encode_sequences(read_questions(spark, input_dir).drop("target"), word_ids, length)
     return encoded.withColumn("word_ids", as_text(F.col("word_ids"), " "))
 
 

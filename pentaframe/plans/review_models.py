@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pentaframe.models.examples import MAX_ITERATIONS
 from pentaframe.models.star_rating import StarRatingModel
 from pentaframe.models.word_vectors import LEARNED_DIMS, learn_word_vectors
 from pentaframe.operators.holdout import with_test_measures
@@ -42,7 +43,12 @@ def _read_labelled_reviews(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def review_star_model(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, seed: int = REVIEW_SEED
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    iterations: int = MAX_ITERATIONS,
+    seed: int = REVIEW_SEED,
 ) -> DataFrame:
     """Learn star ratings from four fifths of the restaurant reviews, and test on the other fifth.
 
@@ -51,9 +57,9 @@ def review_star_model(
     output = OutputFolder(spark, output_dir)
     rated = _read_labelled_reviews(spark, input_dir).dropna(subset="label")
     reviews = only_restaurant_reviews(rated, read_table(spark, input_dir, "businesses")).drop("business_id")
-    reviews = checkpointed(random_split(reviews, "review_id", seed))
-    model = StarRatingModel.fit(reviews.where(in_split(TRAIN)), seed)
-    predictions = output.write_table(model.predict(reviews), "predictions")
+    reviews = random_split(reviews, "review_id", seed)
+    _, predictions = StarRatingModel.fit_and_predict(reviews, in_split(TRAIN), seed, iterations)
+    predictions = output.write_table(predictions, "predictions")
     report = output.write_table(accuracy_report(predictions, ["split"]), "accuracy")
     return with_test_measures(predictions.drop("probability"), report, "accuracy")
 
@@ -64,6 +70,7 @@ def review_star_batch_scoring(
     output_dir: str | None = None,
     *,
     model_dir: str | None = None,
+    iterations: int = MAX_ITERATIONS,
     seed: int = REVIEW_SEED,
 ) -> DataFrame:
     """Rate every review, unrated ones too, with a saved model. Writes ``scored_reviews``.
@@ -78,7 +85,7 @@ def review_star_batch_scoring(
     reviews = distinct_reviews(marked.select("review_id", "text", "label", trained_on))
     if model_dir is None:
         reviews, model_dir = checkpointed(reviews), output.path("model")
-        StarRatingModel.fit(reviews.where("trained_on"), seed).save(output.subfolder("model"))
+        StarRatingModel.fit(reviews.where("trained_on"), seed, iterations).save(output.subfolder("model"))
     scored = StarRatingModel.load(spark, model_dir).predict(reviews.drop("label"))
     stars = (F.col("predicted") + 1).alias("predicted_stars")
     return output.write_table(scored.select("review_id", "trained_on", stars, "probability"), "scored_reviews")

@@ -1,36 +1,53 @@
 """Training and applying tumor classifiers.
 
 By default they read features of the stain. With ``backbone``, the path of a pretrained convolutional
-network in ONNX form, they read that network's outputs instead.
+network in ONNX form, they read that network's outputs instead. Every job goes over the pixels once and
+joins the labels to the features afterwards, so no image is ever shuffled.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pentaframe.functions.arrays import vector_mean, vector_norm
 from pentaframe.functions.scores import apply_threshold
-from pentaframe.models.early_stopping import fit_with_early_stopping
+from pentaframe.models.early_stopping import Schedule, fit_with_early_stopping, score_examples
+from pentaframe.models.examples import MAX_ITERATIONS
 from pentaframe.models.network import DenseNetwork
 from pentaframe.models.scan_features import FeatureExtractor, pretrained_features, stain_features
+from pentaframe.models.shards import SHARD_ROWS
+from pentaframe.models.training_run import kept_network_path
 from pentaframe.models.tumor import HIDDEN_UNITS, TumorModel
 from pentaframe.operators.history import PATIENCE
 from pentaframe.operators.holdout import binary_split_report, with_test_measures
-from pentaframe.operators.sampling import TRAIN, exact_split, in_split
-from pentaframe.operators.scans import attach_images
+from pentaframe.operators.joins import broadcast_if_small
+from pentaframe.operators.roc import roc_auc
+from pentaframe.operators.sampling import TEST, TRAIN, exact_split, in_split
 from pentaframe.plans.scans import SCAN_SEED, read_intact_files, read_labelled_scans
+from pentaframe.sources import folders
+from pentaframe.sources.catalog import find_input
 from pentaframe.sources.output import OutputFolder
 from pentaframe.workspace import checkpointed
 
+UNLABELLED = "unlabelled"
+
+# A model that is fitted in one go sees this many augmented copies of each training scan.
+TRAINING_COPIES = 2
+
 
 def _extractor(spark: SparkSession, backbone: str | None) -> FeatureExtractor:
     return pretrained_features(spark, backbone) if backbone else stain_features()
 
 
-def read_split_scans(spark: SparkSession, input_dir: str, seed: int, **shares: float) -> DataFrame:
-    """The labelled, intact scans with their images and a ``split`` of exact sizes."""
-    files = read_intact_files(spark, input_dir)
-    usable = checkpointed(read_labelled_scans(spark, input_dir).join(files, "file_name", "left_semi"))
-    return attach_images(exact_split(usable, "scan_id", seed, **shares), files)
+def _is_original() -> Column:
+    return F.col("copy_no") == 0
+
+
+def with_split_labels(features: DataFrame, input_dir: str, seed: int, **shares: float) -> DataFrame:
+    """Add ``scan_id``, ``class_index`` and a ``split`` of exact sizes, or "unlabelled", to stored features."""
+    labels = read_labelled_scans(features.sparkSession, input_dir)
+    usable = checkpointed(labels.join(features, "file_name", "left_semi"))
+    splits = broadcast_if_small(exact_split(usable, "scan_id", seed, **shares))
+    return features.join(splits, "file_name", "left").fillna(UNLABELLED, "split")
 
 
 def scan_pretrained_features(
@@ -46,25 +63,59 @@ def scan_pretrained_features(
     )
 
 
+def _save_and_test(model: TumorModel, scans: DataFrame, output: OutputFolder) -> DataFrame:
+    model.save(output.subfolder("model"))
+    labelled = scans.where(~in_split(UNLABELLED)).select("scan_id", "class_index", "split", "features")
+    scores = output.write_table(model.score(labelled), "scores")
+    outcomes = scores.withColumnRenamed("class_index", "label")
+    report = binary_split_report(outcomes, roc_auc(outcomes.where(in_split(TEST)), ["split"]))
+    return with_test_measures(scores, output.write_table(report, "split_report"), "accuracy", "auc")
+
+
 def scan_tumor_model(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
     *,
     backbone: str | None = None,
+    iterations: int = MAX_ITERATIONS,
     seed: int = SCAN_SEED,
 ) -> DataFrame:
     """Train a tumor classifier on augmented copies of four fifths of the scans, and test it on the rest.
 
-    Writes ``model``, ``scores``, and ``split_report`` with cross-entropy, accuracy and ROC area.
+    Writes ``model``, ``scores``, and ``split_report`` with cross-entropy, accuracy and the test ROC area.
     """
-    output = OutputFolder(spark, output_dir)
-    scans = read_split_scans(spark, input_dir, seed, test=0.2)
-    model = TumorModel.fit(scans.where(in_split(TRAIN)), _extractor(spark, backbone), seed)
-    model.save(output.subfolder("model"))
-    scores = output.write_table(model.score(scans).drop("file_name"), "scores")
-    report = binary_split_report(scores.withColumnRenamed("class_index", "label"))
-    return with_test_measures(scores, output.write_table(report, "split_report"), "accuracy", "auc")
+    features = _extractor(spark, backbone).table(read_intact_files(spark, input_dir), TRAINING_COPIES, seed)
+    scans = with_split_labels(features, input_dir, seed, test=0.2)
+    model = TumorModel.fit(scans.where(in_split(TRAIN) & ~_is_original()), seed, iterations)
+    return _save_and_test(model, scans.where(_is_original()), OutputFolder(spark, output_dir))
+
+
+def scan_transfer_model(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    iterations: int = MAX_ITERATIONS,
+    seed: int = SCAN_SEED,
+) -> DataFrame:
+    """Train and test a tumor classifier on stored ``scan_features``, without reading any image again.
+
+    The input folders must hold that table, as :func:`scan_pretrained_features` writes it, and the
+    manifest. Writes ``model``, ``scores`` and ``split_report``.
+    """
+    features = spark.read.parquet(find_input(spark, input_dir, ["scan_features"])[1])
+    scans = with_split_labels(features, input_dir, seed, test=0.2)
+    model = TumorModel.fit(scans.where(in_split(TRAIN)), seed, iterations)
+    return _save_and_test(model, scans, OutputFolder(spark, output_dir))
+
+
+def _score_with_saved(scans: DataFrame, model_dir: str) -> DataFrame:
+    """Score with a saved :class:`TumorModel`, or with the best network of a training run's folder."""
+    spark, best = scans.sparkSession, kept_network_path(model_dir, "best")
+    if folders.exists(spark, best):
+        return score_examples(scans, DenseNetwork.load(spark, best))
+    return TumorModel.load(model_dir).score(scans)
 
 
 def scan_batch_scoring(
@@ -74,20 +125,28 @@ def scan_batch_scoring(
     *,
     model_dir: str | None = None,
     backbone: str | None = None,
+    iterations: int = MAX_ITERATIONS,
     seed: int = SCAN_SEED,
 ) -> DataFrame:
     """Score every intact scan, unlabelled ones too, with a saved classifier. Writes ``scored_scans``.
 
-    Without ``model_dir``, a ``model`` is first fitted on all labelled scans and saved.
+    ``model_dir`` is a saved ``model``, or the output folder of a fit with early stopping. Without it, a
+    ``model`` is first fitted on all labelled scans and saved.
     """
-    output, extractor = OutputFolder(spark, output_dir), _extractor(spark, backbone)
-    files, labels = read_intact_files(spark, input_dir), read_labelled_scans(spark, input_dir)
+    output, copies = OutputFolder(spark, output_dir), 0 if model_dir else TRAINING_COPIES
+    features = _extractor(spark, backbone).table(read_intact_files(spark, input_dir), copies, seed)
+    scans = features.join(broadcast_if_small(read_labelled_scans(spark, input_dir)), "file_name", "left")
     if model_dir is None:
-        model_dir = output.path("model")
-        TumorModel.fit(attach_images(labels, files), extractor, seed).save(output.subfolder("model"))
-    scores = TumorModel.load(model_dir, extractor).score(files).join(labels, "file_name", "left")
-    predicted = apply_threshold(F.col("score")).alias("predicted")
-    return output.write_table(scores.select("file_name", "class_index", "score", predicted), "scored_scans")
+        model_dir, training = output.path("model"), scans.where(~_is_original()).dropna(subset="class_index")
+        TumorModel.fit(training, seed, iterations).save(output.subfolder("model"))
+    scores = _score_with_saved(scans.where(_is_original()).select("file_name", "class_index", "features"), model_dir)
+    return output.write_table(scores.withColumn("predicted", apply_threshold(F.col("score"))), "scored_scans")
+
+
+def _fit_network(scans: DataFrame, width: int, output: OutputFolder, schedule: Schedule) -> DataFrame:
+    examples = checkpointed(scans.where(~in_split(UNLABELLED)).withColumnRenamed("class_index", "label"))
+    start = DenseNetwork.initial([width, *HIDDEN_UNITS, 1], schedule.seed)
+    return fit_with_early_stopping(examples, "scan_id", start, output, schedule)
 
 
 def scan_early_stopped_fit(
@@ -98,19 +157,57 @@ def scan_early_stopped_fit(
     epochs: int = 20,
     patience: int = PATIENCE,
     backbone: str | None = None,
+    shard_rows: int = SHARD_ROWS,
     seed: int = SCAN_SEED,
 ) -> DataFrame:
     """Train a scan classifier until a held-out fifth stops improving, and give its learning curve.
 
-    Writes ``log.csv`` and ``weights``, among them ``best.npz``. Run again on the same output folder,
-    it goes on after the last finished epoch. Epochs that were never reached have null measures.
+    Writes ``log.csv`` and ``weights``, among them ``best.npz``. Run again on the same input and output
+    folder, it goes on after the last finished epoch. Epochs that were never reached have null measures.
+    """
+    extractor, schedule = _extractor(spark, backbone), Schedule(epochs, patience, seed, shard_rows)
+    features = checkpointed(extractor.apply(read_intact_files(spark, input_dir)))
+    scans = with_split_labels(features, input_dir, seed, test=0.0, validation=0.2)
+    return _fit_network(scans, extractor.width, OutputFolder(spark, output_dir), schedule)
+
+
+def scan_best_model_scoring(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    epochs: int = 20,
+    patience: int = PATIENCE,
+    backbone: str | None = None,
+    shard_rows: int = SHARD_ROWS,
+    seed: int = SCAN_SEED,
+) -> DataFrame:
+    """Train with early stopping on scans augmented afresh each epoch, and score every scan with the best model.
+
+    Writes ``log.csv``, ``weights`` and ``scored_scans``. Every row carries the ``best_epoch`` and all
+    ``val_losses``; without a scan to train on, these and the scores are null.
     """
-    extractor = _extractor(spark, backbone)
-    scans = read_split_scans(spark, input_dir, seed, test=0.0, validation=0.2)
-    examples = extractor.apply(scans).withColumnRenamed("class_index", "label")
-    start = DenseNetwork.initial([extractor.width, *HIDDEN_UNITS, 1], seed)
-    output = OutputFolder(spark, output_dir)
-    return fit_with_early_stopping(examples, "scan_id", start, output, epochs, patience, seed)
+    output, extractor = OutputFolder(spark, output_dir), _extractor(spark, backbone)
+    features = extractor.table(read_intact_files(spark, input_dir), epochs, seed)
+    scans = with_split_labels(features, input_dir, seed, test=0.0, validation=0.2)
+    curve = _fit_network(scans, extractor.width, output, Schedule(epochs, patience, seed, shard_rows))
+    trained = sorted(curve.dropna(subset="loss").collect())
+    originals = scans.where(_is_original()).select("file_name", "class_index", "split", "features")
+    scores = _score_with_saved(originals, output.root).withColumns(
+        {
+            "score": F.when(F.lit(bool(trained)), F.col("score")),
+            "best_epoch": F.lit(next((row.epoch for row in trained if row.is_best), None)).cast("int"),
+            "val_losses": F.lit(" ".join(repr(row.val_loss) for row in trained) or None).cast("string"),
+        }
+    )
+    return output.write_table(scores, "scored_scans")
 
 
-JOBS = (scan_pretrained_features, scan_tumor_model, scan_batch_scoring, scan_early_stopped_fit)
+JOBS = (
+    scan_pretrained_features,
+    scan_tumor_model,
+    scan_transfer_model,
+    scan_batch_scoring,
+    scan_early_stopped_fit,
+    scan_best_model_scoring,
+)

@@ -18,11 +18,11 @@ class OutputFolder:
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self._spark = spark
-        self._root = path or scratch_folder(spark)
+        self.root = path or scratch_folder(spark)
 
     def path(self, name: str) -> str:
         """Where the result of that name lies."""
-        return folders.join(self._root, name)
+        return folders.join(self.root, name)
 
     def subfolder(self, name: str) -> "OutputFolder":
         """A folder for a result that has several parts."""
@@ -30,7 +30,7 @@ class OutputFolder:
 
     def claim(self, name: str) -> str:
         """The path for a result that may be replaced later. It must be free, or claimed by an earlier run."""
-        path, marker = self.path(name), folders.join(self._root, _CLAIMS, name)
+        path, marker = self.path(name), folders.join(self.root, _CLAIMS, name)
         if not folders.exists(self._spark, marker):
             if folders.exists(self._spark, path):
                 raise FileExistsError(f"{path} was not written by a job and will not be replaced")

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.pentaframe.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
+NETWORK_SETTING = "spark.pentaframe.networkBytes"
+DEFAULT_NETWORK_BYTES = 256 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -72,6 +74,13 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def check_network_size(spark: SparkSession, size: int) -> None:
+    """Refuse a network that is too large for every task to hold a copy."""
+    limit = int(spark.conf.get(NETWORK_SETTING, str(DEFAULT_NETWORK_BYTES)))
+    if size > limit:
+        raise ValueError(f"The network has {size} bytes, and {NETWORK_SETTING} allows each task {limit}")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that read a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -3,16 +3,21 @@
 import json
 import math
 import random
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pentaframe.sources.catalog import SCHEMAS
+from pentaframe.workspace import settings
 
 
 def arrow_table(schema: str, rows: list[dict | tuple]) -> pa.Table:
@@ -34,6 +39,22 @@ def write_tables(folder: Path, **tables: list[dict | tuple]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, files: dict[str, str]) -> str:
+    """Make an input folder that holds the given text files."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(content)
+    return str(folder)
+
+
+@contextmanager
+def another_cluster(spark: SparkSession) -> Iterator[None]:
+    """Run the block with other numbers of cores, shuffle partitions and rows per Arrow batch."""
+    values = {"spark.sql.shuffle.partitions": "3", "spark.sql.execution.arrow.maxRecordsPerBatch": "77"}
+    with settings(spark, values), patch.object(SparkContext, "defaultParallelism", 19):
+        yield
+
+
 def read_rows(folder: str, table: str) -> list[dict]:
     return pq.read_table(Path(folder) / f"{table}.parquet").to_pylist()
 

@@ -1,12 +1,14 @@
 """The toxicity model, judged on held-out questions, and the moderators' queue."""
 
+import numpy as np
 import pytest
 
+from pentaframe.models.examples import IterationLimitWarning
 from pentaframe.models.toxicity import ToxicityModel
-from pentaframe.plans import moderation
+from pentaframe.plans import moderation, questions
 from pentaframe.sources.output import OutputFolder
 from tests import brute_force
-from tests.support import frame, read_rows, rows_of
+from tests.support import another_cluster, assert_same_rows, frame, read_rows, rows_of, write_tables
 
 
 def test_model_separates_held_out_questions_and_reports_on_them(spark, sample_dir, tmp_path):
@@ -45,6 +47,9 @@ def test_queue_holds_the_suspect_unlabelled_questions_worst_first(spark, request
     assert queue == [(place, texts[qid]) for qid, place in places.items()]
     reused = moderation.question_moderation_queue(spark, folder, model_dir=f"{tmp_path}/model", cutoff=cutoff)
     assert rows_of(reused) == rows
+    if tables == "sample_dir":
+        queued_share = np.mean([place is not None for _, target, _, place in rows if target is None])
+        assert 1 / 4 < queued_share / np.mean([target for _, target, *_ in rows if target is not None]) < 3
 
 
 def test_reloaded_model_agrees_ignores_case_and_reads_to_the_end(spark, tmp_path):
@@ -58,9 +63,53 @@ def test_reloaded_model_agrees_ignores_case_and_reads_to_the_end(spark, tmp_path
     assert scores[0] == scores[1] > 0.5 and scores[3] > scores[2]
 
 
-def test_network_on_embeddings_beats_guessing_the_toxic_share(spark, sample_dir):
-    curve = rows_of(moderation.question_network_history(spark, sample_dir, epochs=10, size=3000))
-    targets = [row["target"] for row in read_rows(sample_dir, "questions") if row["target"] in (0, 1)]
-    guessing = brute_force.cross_entropy([(target, sum(targets) / len(targets)) for target in targets])
-    (best_loss,) = (val_loss for *_, val_loss, _, is_best in curve if is_best)
-    assert len(curve) == 10 and best_loss < 0.9 * guessing
+def test_a_fit_that_ends_on_its_limit_says_so_and_keeps_its_width(spark):
+    asked = frame(spark, "question_text string, target int", [("why hail", 1), ("why rain", 0)] * 20)
+    with pytest.warns(IterationLimitWarning, match="limit of 2 iterations"):
+        assert ToxicityModel.fit(asked, hash_bits=8, iterations=2).regression.stages[-1].numFeatures == 256
+
+
+@pytest.fixture(scope="module")
+def network(spark, sample_dir, tmp_path_factory) -> tuple[str, list]:
+    """The folder and the learning curve of a network trained with the job's defaults."""
+    folder = str(tmp_path_factory.mktemp("network"))
+    return folder, rows_of(moderation.question_network_history(spark, sample_dir, folder))
+
+
+def test_network_on_embeddings_beats_guessing_and_is_the_same_on_any_cluster(spark, sample_dir, network):
+    splits = questions.question_exact_split(spark, sample_dir).collect()
+    targets, (_, curve) = [row.target for row in splits if row.split == "validation"], network
+    guessing = brute_force.cross_entropy([(target, np.mean(targets)) for target in targets])
+    ((best_loss, best_accuracy),) = ((val_loss, accuracy) for *_, val_loss, accuracy, is_best in curve if is_best)
+    assert best_loss < 0.9 * guessing and best_accuracy > 1 - np.mean(targets)
+    with another_cluster(spark):
+        assert_same_rows(moderation.question_network_history(spark, sample_dir).collect(), curve)
+
+
+def test_a_refused_run_leaves_the_stored_matrix(spark, odd_dir, network):
+    folder, _ = network
+    files = spark.read.parquet(f"{folder}/embedding_matrix").inputFiles()
+    with pytest.raises(ValueError, match="had other input"):
+        moderation.question_network_history(spark, odd_dir, folder)
+    assert sorted(spark.read.parquet(f"{folder}/embedding_matrix").inputFiles()) == sorted(files)
+
+
+def test_stored_vocabulary_and_network_score_old_and_new_questions(spark, sample_dir, tmp_path, network):
+    encoded = rows_of(questions.question_training_tables(spark, sample_dir, str(tmp_path)))
+    known = read_rows(sample_dir, "questions")[0]
+    write_tables(tmp_path, questions=[(-1, f"{known['question_text']} unheardof", None), (-2, "unheardof", None)])
+    stored = {"vocabulary": f"{tmp_path}/vocabulary", "more_questions": f"{tmp_path}/questions.parquet"}
+    scored = moderation.question_network_scoring(spark, sample_dir, model_dir=network[0], **stored).collect()
+    rows = {row.qid: row for row in scored}
+    assert len(rows) == len(read_rows(sample_dir, "questions")) + 2
+    assert sorted(row[:4] for row in scored if row.split != "new") == encoded
+    assert brute_force.auc([(row.target, row.score) for row in scored if row.split == "test"]) > 0.8
+    original = rows[known["qid"]]
+    assert rows[-1][3:] == (original.word_ids, original.unknown_count + 1, pytest.approx(original.score))
+    assert rows[-2].word_ids == " ".join("0" * 100) and 0 < rows[-2].score < 1
+
+
+def test_a_vocabulary_that_the_network_never_saw_is_refused(spark, odd_dir, tmp_path, network):
+    questions.question_training_tables(spark, odd_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="another vocabulary"):
+        moderation.question_network_scoring(spark, odd_dir, model_dir=network[0], vocabulary=f"{tmp_path}/vocabulary")

@@ -92,3 +92,11 @@ def test_frequent_words_among_more_rare_ones_than_the_sketch_holds(spark):
     estimates = rows_of(frequent_word_estimates(words, 10), "word", "count_estimate")
     assert estimates == sorted((f"common{rest}", pytest.approx(20_000, abs=60)) for rest in range(0, 30, 3))
     assert [count for _, _, count in rows_of(frequent_word_estimates(words, 12))][10:] == [1, 1]
+
+
+def test_a_stored_vocabulary_encodes_new_questions(spark, tmp_path):
+    old = write_tables(tmp_path / "old", questions=[(qid, "b a b", 0) for qid in range(9)])
+    questions.question_training_tables(spark, old, old)
+    new = write_tables(tmp_path / "new", questions=[(1, "a a c b", 1)])
+    encoded = questions.question_padded_sequences(spark, new, vocabulary=f"{old}/vocabulary", length=4)
+    assert rows_of(encoded) == [(1, 4, 3, "0 2 2 1")]

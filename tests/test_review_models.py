@@ -11,9 +11,7 @@ from pentaframe.models.word_vectors import learn_word_vectors
 from pentaframe.plans import review_models
 from pentaframe.sources.output import OutputFolder
 from pentaframe.workspace import BROADCAST_SETTING, settings
-from tests.support import frame, read_rows, rows_of, write_tables
-
-both_ways = pytest.mark.parametrize("limit", ["99999999", "0"], ids=["skip_gram", "context_counts"])
+from tests.support import another_cluster, frame, read_rows, rows_of, write_tables
 
 
 def lead_over_guessing(pairs: list[tuple]) -> float:
@@ -22,12 +20,10 @@ def lead_over_guessing(pairs: list[tuple]) -> float:
     return (sum(truth == predicted for truth, predicted in pairs) - commonest) / len(pairs)
 
 
-@both_ways
-def test_words_of_like_company_lie_close(spark, sample_dir, limit):
+def test_words_of_like_company_lie_close(spark, sample_dir):
     vectors = defaultdict(list)
-    with settings(spark, {BROADCAST_SETTING: limit}):
-        for word, _, weight in rows_of(review_models.review_word_vectors(spark, sample_dir)):
-            vectors[word].append(weight)
+    for word, _, weight in rows_of(review_models.review_word_vectors(spark, sample_dir)):
+        vectors[word].append(weight)
     assert all(len(vector) == 20 and np.isfinite(vector).all() and any(vector) for vector in vectors.values())
     assert "" in vectors and "the" not in vectors
 
@@ -38,21 +34,21 @@ def test_words_of_like_company_lie_close(spark, sample_dir, limit):
     assert np.mean(alike) > np.mean(unlike) + 0.2
 
 
-@both_ways
 @pytest.mark.parametrize("words", [[], ["lonely"], ["lonely", "single"]])
-def test_exactly_the_frequent_words_get_vectors_even_without_company(spark, limit, words):
+def test_exactly_the_frequent_words_get_vectors_even_without_company(spark, words):
     documents = frame(spark, "words array<string>", [([word],) for word in words] * 10 + [(["rare"] * 9,), ([],)])
-    with settings(spark, {BROADCAST_SETTING: limit}):
-        vectors = rows_of(learn_word_vectors(documents, seed=1))
+    vectors = rows_of(learn_word_vectors(documents, seed=1))
     assert [word for word, vector in vectors if any(vector)] == words
 
 
-def test_star_model_beats_guessing_on_held_out_reviews(spark, sample_dir):
+def test_star_model_beats_guessing_on_held_out_reviews_and_is_the_same_on_any_cluster(spark, sample_dir):
     rows = review_models.review_star_model(spark, sample_dir).collect()
     tested = [(row.label, row.predicted) for row in rows if row.split == "test"]
     assert lead_over_guessing(tested) > 0.1
     assert rows[0].test_accuracy == pytest.approx(np.mean([truth == guess for truth, guess in tested]))
     assert len({row.review_id for row in rows}) == len(rows)
+    with another_cluster(spark), settings(spark, {BROADCAST_SETTING: "0"}):
+        assert sorted(review_models.review_star_model(spark, sample_dir).collect()) == sorted(rows)
 
 
 def test_held_out_labels_do_not_shape_the_model(spark, odd_dir, tmp_path):
@@ -82,3 +78,10 @@ def test_reloaded_model_agrees_and_ignores_case(spark, tmp_path):
     assert rows_of(reloaded, "review_id", "predicted", "probability") == fitted
     assert fitted[0][1:] == fitted[2][1:] and fitted[3][1:] == fitted[4][1:]
     assert (fitted[0][1], fitted[1][1]) == (4, 0)
+
+
+@pytest.mark.parametrize(("rows", "expected"), [(0, (0, 0.2)), (2, (3, 1.0))])
+def test_without_reviews_all_ratings_are_alike_and_a_single_rating_is_certain(spark, rows, expected):
+    reviews = frame(spark, "review_id bigint, text string, label int", [(1, "fine", 3), (2, "good", 3)])
+    predicted = StarRatingModel.fit(reviews.limit(rows), seed=1).predict(reviews)
+    assert rows_of(predicted, "predicted", "probability") == [expected] * 2

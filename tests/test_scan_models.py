@@ -1,6 +1,7 @@
 """Tumor classifiers, judged on held-out scans, and their saved forms."""
 
 import math
+import re
 from unittest.mock import patch
 
 import numpy as np
@@ -9,11 +10,14 @@ import pytest
 from pentaframe.models import early_stopping
 from pentaframe.models.network import DenseNetwork
 from pentaframe.models.scan_features import stain_features
+from pentaframe.models.tumor import TumorModel
 from pentaframe.plans import scan_models
-from pentaframe.plans.scans import SCAN_SEED
+from pentaframe.plans.scans import SCAN_SEED, read_intact_files
+from pentaframe.sources.output import OutputFolder
+from pentaframe.workspace import NETWORK_SETTING, settings
 from tests import brute_force
 from tests.onnx_files import channel_means_network
-from tests.support import assert_same_rows, read_rows, rows_of
+from tests.support import another_cluster, assert_same_rows, frame, read_rows, rows_of
 
 
 def test_model_separates_held_out_scans_and_scores_alike_when_reloaded(spark, sample_dir, tmp_path):
@@ -60,8 +64,9 @@ def test_best_checkpoint_reproduces_the_lowest_validation_loss(spark, sample_dir
     assert best == min((row for row in curve if row.loss is not None), key=lambda row: row.val_loss)
     assert best.val_accuracy > 0.75
 
-    scans = scan_models.read_split_scans(spark, sample_dir, SCAN_SEED, test=0.0, validation=0.2)
-    examples = stain_features().apply(scans).withColumnRenamed("class_index", "label")
+    features = stain_features().table(read_intact_files(spark, sample_dir), 0, SCAN_SEED)
+    scans = scan_models.with_split_labels(features, sample_dir, SCAN_SEED, test=0.0, validation=0.2)
+    examples = scans.withColumnRenamed("class_index", "label")
     measures = early_stopping.measure(examples, DenseNetwork.load(spark, f"{tmp_path}/weights/best.npz"))
     assert measures["val_loss"] == pytest.approx(best.val_loss)
 
@@ -75,10 +80,74 @@ def test_training_stops_when_patience_runs_out_and_stays_stopped(spark, odd_dir,
     assert rows_of(curve, "epoch", "val_loss", "is_best") == expected
 
 
-def test_a_restarted_fit_ends_like_an_unbroken_one(spark, odd_dir, tmp_path):
+def test_a_restarted_fit_ends_like_an_unbroken_one_on_another_cluster(spark, odd_dir, tmp_path):
     scan_models.scan_early_stopped_fit(spark, odd_dir, str(tmp_path), epochs=2)
     crash_before_logging = patch("pentaframe.sources.folders.publish_bytes", side_effect=InterruptedError)
     with crash_before_logging, pytest.raises(InterruptedError):
         scan_models.scan_early_stopped_fit(spark, odd_dir, str(tmp_path), epochs=4)
     resumed = scan_models.scan_early_stopped_fit(spark, odd_dir, str(tmp_path), epochs=4)
-    assert_same_rows(resumed.collect(), scan_models.scan_early_stopped_fit(spark, odd_dir, epochs=4).collect())
+    with another_cluster(spark):
+        assert_same_rows(resumed.collect(), scan_models.scan_early_stopped_fit(spark, odd_dir, epochs=4).collect())
+
+
+def test_classifier_on_stored_features_needs_no_images(spark, sample_dir, tmp_path):
+    (tmp_path / "net.onnx").write_bytes(channel_means_network((b"n", 3, 96, 96), (2, 3)))
+    scan_models.scan_pretrained_features(spark, sample_dir, str(tmp_path), backbone=f"{tmp_path}/net.onnx")
+    (tmp_path / "scan_labels.parquet").symlink_to(f"{sample_dir}/scan_labels.parquet")
+    assert scan_models.scan_transfer_model(spark, str(tmp_path)).first().test_auc > 0.7
+
+
+def test_a_backbone_too_large_for_the_tasks_is_refused(spark, odd_dir, tmp_path):
+    (tmp_path / "net.onnx").write_bytes(channel_means_network((b"n", 3, 96, 96), (2, 3)))
+    with settings(spark, {NETWORK_SETTING: "10"}), pytest.raises(ValueError, match=NETWORK_SETTING):
+        scan_models.scan_pretrained_features(spark, odd_dir, backbone=f"{tmp_path}/net.onnx")
+
+
+def test_the_scaler_sees_exactly_the_train_features(spark):
+    features = np.random.default_rng(0).normal(50, 1, (12, 3))
+    rows = [(own, number % 2) for number, own in enumerate(features.tolist())]
+    scaler, _ = TumorModel.fit(frame(spark, "features array<double>, class_index int", rows), seed=1).classifier.stages
+    assert [*scaler.mean, *scaler.std] == pytest.approx([*features.mean(axis=0), *features.std(axis=0, ddof=1)])
+
+
+@pytest.mark.parametrize(("rows", "score"), [(0, 0.5), (2, 1.0)])
+def test_no_scans_and_a_single_class_give_a_constant_that_survives_saving(spark, tmp_path, rows, score):
+    scans = frame(spark, "features array<float>, class_index int", [([1.0], 1), ([2.0], 1)])
+    TumorModel.fit(scans.limit(rows), seed=1).save(OutputFolder(spark, str(tmp_path)))
+    assert rows_of(TumorModel.load(str(tmp_path)).score(scans)) == [(1, score)] * 2
+
+
+def test_best_model_scores_every_scan_and_batch_scoring_can_load_it(spark, sample_dir, tmp_path):
+    scored = scan_models.scan_best_model_scoring(spark, sample_dir, str(tmp_path))
+    rows = scored.collect()
+    losses = [float(loss) for loss in rows[0].val_losses.split(" ")]
+    validated = [(row.class_index, row.score) for row in rows if row.split == "validation"]
+    assert all((row.split == "unlabelled") == (row.class_index is None) for row in rows)
+    assert len(validated) == math.ceil(sum(row.class_index is not None for row in rows) / 5)
+    assert rows[0].best_epoch == np.argmin(losses) + 1 and len(losses) == min(20, rows[0].best_epoch + 10)
+    assert brute_force.cross_entropy(validated) == pytest.approx(min(losses)) and brute_force.auc(validated) > 0.8
+    reloaded = scan_models.scan_batch_scoring(spark, sample_dir, model_dir=str(tmp_path))
+    assert_same_rows(rows_of(reloaded, "file_name", "score"), rows_of(scored, "file_name", "score"))
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    ("job", "options"),
+    [
+        (scan_models.scan_tumor_model, {}),
+        (scan_models.scan_batch_scoring, {}),
+        (scan_models.scan_early_stopped_fit, {"epochs": 1}),
+        (scan_models.scan_best_model_scoring, {"epochs": 1}),
+    ],
+)
+def test_pixels_are_read_once_and_never_shuffled_by_key(spark, odd_dir, capsys, job, options):
+    frame_type = type(spark.range(0))
+    checkpoint, write = frame_type.checkpoint, frame_type.write.fget
+    with (
+        patch.object(frame_type, "checkpoint", lambda df: df.explain("formatted") or checkpoint(df)),
+        patch.object(frame_type, "write", property(lambda df: df.explain("formatted") or write(df))),
+    ):
+        job(spark, odd_dir, **options)
+    plans = capsys.readouterr().out
+    assert len(re.findall("ReadSchema: .*pixels", plans)) == 1
+    assert not re.search(r"\) Exchange\nInput.*pixels.*\nArguments: (hash|range)", plans)
