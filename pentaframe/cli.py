@@ -5,7 +5,7 @@ import importlib
 import inspect
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,10 +39,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     )
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pentaframe", description="Run one job on the tables in a folder.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -62,9 +62,9 @@ def run_job(spark: SparkSession, job: Job, input_dir: str, output_dir: str, **op
     return OutputFolder(spark, output_dir).write_table(job(spark, input_dir, **options), job.__name__)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Parse the command line and run the job, in a session that ``spark-submit`` or its defaults set up."""
-    options = vars(_parser().parse_args(argv))
+    options = vars(_parser(jobs or all_jobs()).parse_args(argv))
     job, input_dir, output_dir, rows = (options.pop(name) for name in ("job", "input", "output", "show"))
     builder = SparkSession.builder.appName(f"pentaframe {job.__name__}")
     spark = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate()

@@ -14,7 +14,7 @@ from pentaframe.functions.game import BOARD_COLUMNS, BOARD_SIZES, has_sizes
 from pentaframe.functions.json_text import parse_object
 from pentaframe.functions.numbers import floor_div
 from pentaframe.operators.joins import lookup_join
-from pentaframe.operators.ordering import running_totals
+from pentaframe.operators.ordering import ranked_median, running_totals
 
 STEP_KEY = ("episode_id", "step")
 STEPS_PER_BLOCK = 4096
@@ -111,16 +111,11 @@ def score_summary(episodes: DataFrame, group: str) -> DataFrame:
         F.count_if(finished).alias("finished"), F.count_if(~finished).alias("unfinished")
     )
     ranked = running_totals(tallies, [group], ["score"], {"rank": finished})
-
-    def score_at(rank: Column) -> Column:
-        return F.min(F.when((finished > 0) & (F.col("rank") >= rank), score))
-
-    lower_middle, upper_middle = (floor_div(F.col("rank_total") + extra, 2) for extra in (1, 2))
     return ranked.groupBy(group).agg(
         F.sum(finished).alias("finished"),
         F.sum("unfinished").alias("unfinished"),
         F.try_divide(F.sum(score * finished), F.sum(finished)).alias("mean_score"),
-        ((score_at(lower_middle) + score_at(upper_middle)) / 2).alias("median_score"),
+        ranked_median(score, "rank").alias("median_score"),
     )
 
 
@@ -139,20 +134,21 @@ def step_block(step: str = "step") -> Column:
     return floor_div(F.col(step).cast("bigint"), STEPS_PER_BLOCK)
 
 
+def _scored_parts(steps: DataFrame) -> DataFrame:
+    """Each observation once, with its block as ``part`` and its ``total_score``, partitioned by episode and part."""
+    parts = distinct_steps(steps).withColumn("part", step_block())
+    return running_totals(parts, ["episode_id"], ["step"], {"total_score": F.col("reward")}, "part")
+
+
 def running_score(steps: DataFrame) -> DataFrame:
     """Each observation once, with the episode's ``total_score`` up to and including it."""
-    amounts = {"total_score": F.col("reward")}
-    totals = running_totals(distinct_steps(steps), ["episode_id"], ["step"], amounts, step_block())
-    return totals.select(*steps.columns, "total_score")
+    return _scored_parts(steps).select(*steps.columns, "total_score")
 
 
 def episode_log_parts(steps: DataFrame) -> DataFrame:
     """Each episode's ``observations`` in step order, cut into numbered parts of bounded length."""
-    return (
-        running_score(steps)
-        .groupBy("episode_id", step_block().alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct(*LOGGED_FIELDS))).alias("observations"))
-    )
+    observations = F.sort_array(F.collect_list(F.struct(*LOGGED_FIELDS))).alias("observations")
+    return _scored_parts(steps).groupBy("episode_id", "part").agg(observations)
 
 
 def episode_logs(steps: DataFrame) -> DataFrame:

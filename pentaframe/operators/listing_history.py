@@ -1,9 +1,12 @@
 """Each home's latest listing, as a summary that can be merged in any order."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pentaframe.operators.listings import LISTING_FIELDS, valid_listings
+from pentaframe.operators.ordering import medians
 
 DETAIL_FIELDS = tuple(name for name in LISTING_FIELDS if name != "href")
 
@@ -14,10 +17,10 @@ HOME_SCHEMA = (
 )
 
 
-def merge_homes(homes: DataFrame) -> DataFrame:
+def merge_homes(homes: DataFrame, page_columns: Sequence[str] = ()) -> DataFrame:
     """Merge summaries of the same home. Fetch times decide, so a late, older page overwrites nothing."""
     return homes.groupBy("href").agg(
-        *(F.max_by(name, "last_seen").alias(name) for name in DETAIL_FIELDS),
+        *(F.max_by(name, "last_seen").alias(name) for name in (*DETAIL_FIELDS, *page_columns)),
         F.min_by("first_price", "first_seen").alias("first_price"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
@@ -25,12 +28,30 @@ def merge_homes(homes: DataFrame) -> DataFrame:
     )
 
 
-def summarize_homes(pages: DataFrame) -> DataFrame:
-    """One row of :data:`HOME_SCHEMA` for each linked home with a valid listing on the pages."""
+def summarize_homes(pages: DataFrame, page_columns: Sequence[str] = ()) -> DataFrame:
+    """One row of :data:`HOME_SCHEMA` for each linked home with a valid listing, and columns of its last page."""
     seen = F.struct("fetched_at", "page_id", "card_no")
     sightings = valid_listings(pages).where(F.col("href").isNotNull())
-    return merge_homes(
-        sightings.withColumns(
-            {"first_price": F.col("price"), "first_seen": seen, "last_seen": seen, "sightings": F.lit(1)}
-        )
+    single = {"first_price": F.col("price"), "first_seen": seen, "last_seen": seen, "sightings": F.lit(1)}
+    return merge_homes(sightings.withColumns(single), page_columns)
+
+
+def market_report(homes: DataFrame, fees: DataFrame) -> DataFrame:
+    """Per ``area`` and ``building``: its homes, and the exact medians of their prices and of their fees above 0."""
+    values = {
+        "home": F.lit(1),
+        "median_price": F.col("price"),
+        "median_price_per_sqft": F.try_divide("price", "sqft"),
+        "median_fee": F.col("fee"),
+    }
+    with_fees = homes.join(fees.where(F.col("fee") > 0), "href", "left")
+    return medians(with_fees, ["area", "building"], values).select(
+        "area",
+        "building",
+        F.col("home_count").alias("homes"),
+        F.col("median_price_count").alias("priced_homes"),
+        "median_price",
+        "median_price_per_sqft",
+        F.col("median_fee_count").alias("fee_homes"),
+        "median_fee",
     )

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pentaframe.functions.numbers import floor_div
 from pentaframe.operators.joins import broadcast_if_small
 from pentaframe.workspace import checkpointed, shuffle_partitions
 
@@ -49,24 +50,23 @@ def running_totals(
     group: Sequence[str],
     order: Order,
     amounts: Mapping[str, Column],
-    block: Column | None = None,
+    block: str | None = None,
 ) -> DataFrame:
     """Add each amount's sum over the group up to and including the row, and as ``<name>_total`` over all.
 
-    ``block`` may name stretches of bounded size along the order, such as ``step div 4096``. Without
+    ``block`` may name a column that numbers stretches of bounded size along the order. Without
     it the rows are range-partitioned, which splits a large group evenly whatever its values are.
     """
-    cell = [*group, "_block"]
+    cell = [*group, block or "_block"]
     if block is None:
         tasks = shuffle_partitions(df.sparkSession)
         ranges = df.repartitionByRange(tasks, *group, *order)
         ranges = checkpointed(ranges.withColumn("_block", F.spark_partition_id()))
         blocks = ranges.repartitionById(tasks, "_block")
         # Only a group that crosses the end of a range has several blocks: two rows per range at most.
-        carried = F.broadcast(_other_blocks(ranges, group, amounts))
+        carried = F.broadcast(_other_blocks(ranges, cell, amounts))
     else:
-        blocks = df.withColumn("_block", block)
-        carried = broadcast_if_small(_other_blocks(blocks, group, amounts))
+        blocks, carried = df, broadcast_if_small(_other_blocks(df, cell, amounts))
 
     in_block = Window.partitionBy(*cell).orderBy(*order)
     within_block, within_group = {}, {}
@@ -82,14 +82,35 @@ def running_totals(
     )
 
 
-def _other_blocks(blocks: DataFrame, group: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
+def ranked_median(value: Column, rank: str) -> Column:
+    """Aggregate: the exact median of values whose counts :func:`running_totals` has added up as ``rank``."""
+    middles = (floor_div(F.col(f"{rank}_total") + extra, 2) for extra in (1, 2))
+    lower, upper = (F.min(F.when(F.col(rank) >= middle, value)) for middle in middles)
+    return (lower + upper) / 2
+
+
+def medians(df: DataFrame, group: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
+    """Per group: each value's exact median under its name, and as ``<name>_count`` the rows that have it."""
+    listed = F.posexplode(F.array(*(value.cast("double") for value in values.values()))).alias("_measure", "_value")
+    tallies = df.select(*group, listed).groupBy(*group, "_measure", "_value").agg(F.count("_value").alias("_rows"))
+    ranked = running_totals(tallies, [*group, "_measure"], ["_value"], {"_rank": F.col("_rows")})
+    results = []
+    for number, name in enumerate(values):
+        is_own = F.col("_measure") == number
+        results.append(ranked_median(F.when(is_own, F.col("_value")), "_rank").alias(name))
+        results.append(F.sum(F.when(is_own, F.col("_rows"))).alias(f"{name}_count"))
+    return ranked.groupBy(*group).agg(*results)
+
+
+def _other_blocks(blocks: DataFrame, cell: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
     """For each block of a group that has several: the sums over its earlier blocks, and over all others."""
-    sums = blocks.groupBy(*group, "_block").agg(*(F.sum(value).alias(name) for name, value in amounts.items()))
-    in_group = Window.partitionBy(*group).orderBy("_block")
+    *group, block = cell
+    sums = blocks.groupBy(*cell).agg(*(F.sum(value).alias(name) for name, value in amounts.items()))
+    in_group = Window.partitionBy(*group).orderBy(block)
     earlier = in_group.rowsBetween(Window.unboundedPreceding, -1)
     whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = sums.select(
-        F.struct(*group, "_block").alias("_cell"),
+        F.struct(*cell).alias("_cell"),
         F.count("*").over(whole_group).alias("_blocks"),
         *(F.sum(name).over(earlier).alias(f"_carried_{name}") for name in amounts),
         *((F.sum(name).over(whole_group) - F.col(name)).alias(f"_carried_{name}_total") for name in amounts),

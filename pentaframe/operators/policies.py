@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pentaframe.functions import game
-from pentaframe.functions.action_values import allowed_actions, greedy_action, is_action, is_full
+from pentaframe.functions.action_values import allowed_actions, greedy_action, is_full
 from pentaframe.operators.episodes import STEP_KEY, distinct_steps
 
 
@@ -28,16 +28,17 @@ def exploration_by_day(steps: DataFrame) -> DataFrame:
     """Per day: the agent's moves, those that were not greedy, and the chance of a random move they imply.
 
     A random move among k allowed actions hits the greedy one once in k times, so the chance is the
-    number of other moves over the number that all-random play would have shown.
+    number of other moves over the number that all-random play would have shown, or 1 if luck made it
+    more. Only allowed actions count, since the agent can draw no others.
     """
-    explored = F.count_if(~F.col("followed"))
+    explored, expected = F.count_if(~F.col("followed")), F.sum(1 - 1 / F.col("options"))
     return (
-        greedy_choices(steps.where(is_action(F.col("action_taken"))))
+        greedy_choices(steps.where(F.array_contains(_allowed(), F.col("action_taken"))))
         .groupBy(F.to_date("logged_at").alias("logged_day"))
         .agg(
             F.count("*").alias("moves"),
             explored.alias("explored"),
-            F.try_divide(explored, F.sum(1 - 1 / F.col("options"))).alias("epsilon"),
+            F.try_divide(explored, F.greatest(expected, explored)).alias("epsilon"),
         )
     )
 

@@ -95,6 +95,36 @@ def city_ratings(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     )
 
 
+def restaurant_activity(
+    businesses: DataFrame, reviews: DataFrame, checkins: DataFrame, tips: DataFrame, users: DataFrame
+) -> DataFrame:
+    """Per restaurant id: its reviews and mean stars, check-ins, tips, tippers and their mean number of reviews.
+
+    Each feed is freed of repeats and reduced to one row per business before any join on that id, so
+    neither a popular restaurant nor a flood of copies makes a hot key.
+    """
+    ratings = distinct_reviews(reviews.select("review_id", "business_id", "stars")).groupBy("business_id")
+    times = F.explode(F.split("date", ",")).alias("time")
+    visits = checkins.select("business_id", times).withColumn("time", F.trim("time")).where(F.col("time") != "")
+    tipped = tips.select("business_id", "user_id", "date", "text").distinct().groupBy("business_id", "user_id").count()
+    experience = users.groupBy("user_id").agg(F.max("review_count").alias("experience"))
+    summaries = [
+        ratings.agg(F.count("*").alias("review_count"), F.avg(F.when(is_rated(), F.col("stars"))).alias("mean_stars")),
+        visits.distinct().groupBy("business_id").agg(F.count("*").alias("checkins")),
+        lookup_join(tipped, experience, "user_id", "left")
+        .groupBy("business_id")
+        .agg(
+            F.sum("count").alias("tips"),
+            F.count("user_id").alias("tippers"),
+            F.avg("experience").alias("tipper_mean_reviews"),
+        ),
+    ]
+    report = filter_categories(businesses).select("business_id").dropna().distinct()
+    for summary in summaries:
+        report = report.join(summary, "business_id", "left")
+    return report.fillna(0, ["review_count", "checkins", "tips", "tippers"])
+
+
 def points_by_rating(restaurants: DataFrame, box: Box) -> DataFrame:
     """The points inside the box with their stars, plus a row without a point for each empty star level."""
     rated = restaurants.dropna(subset="stars").select("stars", "latitude", "longitude")

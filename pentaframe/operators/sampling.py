@@ -83,7 +83,8 @@ def sample_n(df: DataFrame, keys: Sequence[str], n: int, seed: int) -> DataFrame
 def shuffled_batches(df: DataFrame, key: str, group: Sequence[str], size: int, seed: int) -> DataFrame:
     """Deal each group's rows, in a random order of its own, into batches: ``batch_no`` and ``slot``."""
     draw = keyed_hash(f"{seed}:batches", *group, key)
-    dealt = running_totals(df, group, [draw, key], {"_dealt": F.lit(1)}, _hash_block(df, draw))
+    blocks = df.withColumn("_block", _hash_block(df, draw))
+    dealt = running_totals(blocks, group, [draw, key], {"_dealt": F.lit(1)}, "_block")
     place = F.col("_dealt") - 1
     return dealt.select(
         *df.columns, floor_div(place, size).alias("batch_no"), (place % size).cast("int").alias("slot")

@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from pentaframe.operators.episodes import step_block
 
-STRETCH_SCHEMA = "episode_id bigint, block bigint, last_step int, steps bigint, score bigint, end_game boolean"
+BLOCK_KEY = ("episode_id", "block")
+OPEN_BLOCK_SCHEMA = """
+    episode_id bigint, block bigint,
+    stretches array<struct<last_step int, steps bigint, score bigint, end_game boolean>>
+"""
 
 
 def step_stretches(steps: DataFrame) -> DataFrame:
-    """Merge distinct steps into rows of :data:`STRETCH_SCHEMA`.
+    """Merge distinct steps into stretches within their blocks: ``last_step``, ``steps``, ``score``, ``end_game``.
 
     A step that ends the game is a stretch of its own, so no stretch reaches across an episode's end,
     whenever that end turns up.
@@ -48,7 +52,17 @@ def whole_episodes(stretches: DataFrame) -> DataFrame:
     return whole.select("episode_id", F.col("last_step").alias("moves"), "score")
 
 
-def without_episodes(stretches: DataFrame, whole: DataFrame) -> DataFrame:
-    """The stretches that did not go into the given whole episodes, matched block by block."""
-    blocks = whole.select("episode_id", F.explode(F.sequence(F.lit(0), step_block("moves"))).alias("block"))
-    return stretches.join(blocks, ["episode_id", "block"], "left_anti")
+def open_blocks(stretches: DataFrame, whole: DataFrame) -> DataFrame:
+    """Rows of :data:`OPEN_BLOCK_SCHEMA` for the blocks that changed, given which stretch ``is_new``.
+
+    A block that went into one of the whole episodes has null stretches, or no row if it is new itself.
+    """
+    listed = F.collect_list(F.struct("last_step", "steps", "score", "end_game")).alias("stretches")
+    blocks = stretches.groupBy(*BLOCK_KEY).agg(
+        listed, F.bool_or("is_new").alias("has_grown"), F.bool_or(~F.col("is_new")).alias("was_open")
+    )
+    used = F.explode(F.sequence(F.lit(0), step_block("moves"))).alias("block")
+    marked = blocks.join(whole.select("episode_id", used, "moves"), list(BLOCK_KEY), "left")
+    is_open = F.col("moves").isNull()
+    changed = marked.where(F.when(is_open, F.col("has_grown")).otherwise(F.col("was_open")))
+    return changed.select(*BLOCK_KEY, F.when(is_open, F.col("stretches")).alias("stretches"))

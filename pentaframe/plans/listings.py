@@ -10,10 +10,10 @@ from pentaframe.functions.numbers import parse_digits
 from pentaframe.operators import listings
 from pentaframe.operators.geo import UTM_COLUMNS, attach_coordinates, project_utm
 from pentaframe.operators.joins import broadcast_if_small
-from pentaframe.operators.listing_history import DETAIL_FIELDS, HOME_SCHEMA, merge_homes, summarize_homes
+from pentaframe.operators.listing_history import DETAIL_FIELDS, HOME_SCHEMA, market_report, merge_homes, summarize_homes
 from pentaframe.operators.saved_listings import saved_records
 from pentaframe.sources.catalog import read_landed, read_table
-from pentaframe.sources.keyed_table import KeyedTable, NumberedParts
+from pentaframe.sources.keyed_table import KeyedTable
 from pentaframe.sources.output import OutputFolder
 from pentaframe.workspace import checkpointed, spread
 
@@ -138,13 +138,13 @@ def merge_delivery(pages: DataFrame, output: OutputFolder) -> DataFrame:
     """
     spark = pages.sparkSession
     homes = KeyedTable(spark, output.claim("homes"), HOME_SCHEMA, ["href"])
-    applied = NumberedParts(spark, output.claim("applied_pages"), "page_id bigint")
+    applied = KeyedTable(spark, output.claim("applied_pages"), "page_id bigint", ["page_id"])
     version = applied.next_version()
 
     delivered_ids = listings.search_pages(pages).select("page_id")
-    new_ids = broadcast_if_small(delivered_ids.join(applied.read(end=version), "page_id", "left_anti"))
+    new_ids = broadcast_if_small(delivered_ids.join(applied.read(before=version), "page_id", "left_anti"))
     seen = checkpointed(summarize_homes(pages.join(new_ids, "page_id", "left_semi")))
-    homes.upsert(merge_homes(seen.unionByName(homes.read(before=version, keys_of=seen))), version)
+    homes.upsert(merge_homes(seen.unionByName(homes.read(before=version, matching=seen.select("href")))), version)
     applied.write(new_ids, version)
     return homes.read().select("href", "last_seen.page_id", *DETAIL_FIELDS, "first_price", "sightings")
 
@@ -157,6 +157,12 @@ def listing_table_upsert(spark: SparkSession, input_dir: str, output_dir: str |
     return merge_delivery(_read_pages(spark, input_dir), OutputFolder(spark, output_dir))
 
 
+def area_price_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Report homes, median price, price per square foot and monthly fee for each neighbourhood and building type."""
+    pages = _read_pages(spark, input_dir)
+    return market_report(summarize_homes(pages, ["area"]), listings.monthly_fees(pages))
+
+
 JOBS = (
     search_url_grid,
     listing_card_screening,
@@ -172,4 +178,5 @@ JOBS = (
     saved_listings_union,
     saved_listings_enrich,
     listing_table_upsert,
+    area_price_report,
 )

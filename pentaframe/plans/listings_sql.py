@@ -225,3 +225,11 @@ FROM records JOIN listing_pages USING (page_id) WHERE is_valid AND href IS NOT N
 WINDOW by_time AS (PARTITION BY href ORDER BY fetched_at, page_id, card_no)
 QUALIFY row_number() OVER by_time = sightings
 """
+
+AREA_PRICE_REPORT = f"""
+SELECT area, building, count(*) AS homes, count(price) AS priced_homes, median(price::DOUBLE) AS median_price,
+       median(price / sqft) AS median_price_per_sqft, count(fee) AS fee_homes, median(fee::DOUBLE) AS median_fee
+FROM ({LISTING_TABLE_UPSERT}) JOIN listing_pages USING (page_id)
+LEFT JOIN (SELECT href, fee FROM ({DETAIL_PAGE_FEES}) WHERE fee > 0) USING (href)
+GROUP BY area, building
+"""

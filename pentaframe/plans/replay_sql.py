@@ -54,10 +54,11 @@ QUALIFY row_number() OVER (PARTITION BY episode_id, step ORDER BY greedy_value D
 DAILY_EXPLORATION_RATE = f"""
 WITH {OBSERVATIONS}, moves AS (
     SELECT logged_at, followed, len(list_intersect(possible_actions, range(1, 10))) AS options
-    FROM ({GREEDY_ACTIONS}) JOIN observations USING (episode_id, step) WHERE action_taken BETWEEN 1 AND 9
+    FROM ({GREEDY_ACTIONS}) JOIN observations USING (episode_id, step)
+    WHERE action_taken BETWEEN 1 AND 9 AND list_contains(possible_actions, action_taken)
 )
 SELECT logged_at::DATE AS logged_day, count(*) AS moves, count(*) FILTER (NOT followed) AS explored,
-       explored / nullif(sum(1 - 1 / options), 0) AS epsilon
+       explored / nullif(greatest(sum(1 - 1 / options), explored), 0) AS epsilon
 FROM moves GROUP BY logged_day
 """
 

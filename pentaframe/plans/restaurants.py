@@ -10,7 +10,7 @@ from pentaframe.functions.geo import Box
 from pentaframe.operators import feeds, restaurants
 from pentaframe.operators.ordering import top_k, with_row_index
 from pentaframe.plans.income import read_city_incomes
-from pentaframe.sources.catalog import find_input, read_table
+from pentaframe.sources.catalog import SCHEMAS, find_input, read_landed, read_table
 from pentaframe.sources.output import OutputFolder
 from pentaframe.sources.raw_files import read_lines
 from pentaframe.workspace import cached, side_by_side
@@ -85,6 +85,23 @@ def restaurant_reviews(spark: SparkSession, input_dir: str, output_dir: str | No
     return OutputFolder(spark, output_dir).write_table(joined, "restaurant_reviews")
 
 
+def _read_feed(spark: SparkSession, input_dir: str, feed: feeds.Feed) -> DataFrame:
+    """A feed's records from the table that :func:`review_feeds_load` wrote, or else from its landed files."""
+    try:
+        _, path = find_input(spark, input_dir, [f"{feed.table}.parquet"])
+    except FileNotFoundError:
+        lines = read_landed(spark, input_dir, feed.name).select(F.explode(F.split("body", "\n")).alias("line"))
+        return feeds.classify_lines(lines, feed).where(F.col("outcome") == feeds.LOADED).select("record.*")
+    return spark.read.schema(feed.schema).parquet(path)
+
+
+def restaurant_activity_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Join all five feeds into one row per restaurant: reviews, check-ins, tips and its tippers' experience."""
+    businesses, reviews = (read_table(spark, input_dir, name) for name in ("businesses", "reviews"))
+    others = {feed.table: _read_feed(spark, input_dir, feed) for feed in feeds.FEEDS if feed.table not in SCHEMAS}
+    return restaurants.restaurant_activity(businesses, reviews, **others)
+
+
 def restaurant_rating_heatmap(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, box: Sequence[float] = LAS_VEGAS
 ) -> DataFrame:
@@ -107,6 +124,7 @@ JOBS = (
     restaurants_vs_income,
     city_ratings_vs_income,
     restaurant_reviews,
+    restaurant_activity_report,
     restaurant_rating_heatmap,
     rating_heatmap_cells,
 )

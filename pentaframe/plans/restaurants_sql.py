@@ -93,3 +93,31 @@ WITH {RESTAURANTS}, cells AS (
 )
 SELECT *, restaurants / sum(restaurants) OVER (PARTITION BY cell_row, cell_column) AS cell_share FROM cells
 """
+
+RESTAURANT_ACTIVITY_REPORT = rf"""
+WITH {RESTAURANTS}, records AS (
+    SELECT folder, CASE WHEN json_valid(line) AND regexp_matches(line, '^\s*\{{') THEN line END AS record,
+           record ->> 'business_id' AS business_id, record ->> 'user_id' AS user_id
+    FROM (SELECT folder, unnest(string_split(body, chr(10))) AS line FROM landed_files)
+), ratings AS (
+    SELECT business_id, count(*) AS review_count, avg(stars) FILTER (stars IN (1, 2, 3, 4, 5)) AS mean_stars
+    FROM (SELECT DISTINCT review_id, business_id, stars FROM reviews) GROUP BY business_id
+), visits AS (
+    SELECT business_id, count(DISTINCT nullif(trim(piece, ' '), '')) AS checkins
+    FROM (SELECT *, unnest(string_split(record ->> 'date', ',')) AS piece FROM records WHERE folder = 'checkin')
+    GROUP BY business_id
+), users AS (
+    SELECT user_id, max(TRY_CAST(record ->> 'review_count' AS BIGINT)) AS experience
+    FROM records WHERE folder = 'user' GROUP BY user_id
+), tipped AS (
+    SELECT business_id, user_id, count(DISTINCT ((record ->> 'date'), (record ->> 'text'))) AS tips
+    FROM records WHERE folder = 'tip' GROUP BY business_id, user_id
+), tipping AS (
+    SELECT business_id, sum(tips)::BIGINT AS tips, count(user_id) AS tippers, avg(experience) AS tipper_mean_reviews
+    FROM tipped LEFT JOIN users USING (user_id) GROUP BY business_id
+)
+SELECT business_id, coalesce(review_count, 0) AS review_count, mean_stars, coalesce(checkins, 0) AS checkins,
+       coalesce(tips, 0) AS tips, coalesce(tippers, 0) AS tippers, tipper_mean_reviews
+FROM (SELECT DISTINCT business_id FROM restaurants WHERE business_id IS NOT NULL)
+LEFT JOIN ratings USING (business_id) LEFT JOIN visits USING (business_id) LEFT JOIN tipping USING (business_id)
+"""

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pentaframe.sources import folders
@@ -37,6 +37,20 @@ SCHEMAS = {
     "landed_files": "file_id bigint, folder string, file_name string, body string",
 }
 
+# What identifies a row. Jobs merge rows with equal keys, so a missing key must never pass as null.
+KEYS = {
+    "reviews": ("review_id",),
+    "questions": ("qid",),
+    "word_vector_lines": ("line_no",),
+    "listing_pages": ("page_id",),
+    "geocodes": ("lookup_id",),
+    "scan_labels": ("scan_id",),
+    "scan_files": ("file_name",),
+    "game_steps": ("episode_id", "step"),
+    "model_outputs": ("run_id", "example_id"),
+    "landed_files": ("file_id",),
+}
+
 # Tables that may also arrive as plain files: the ending of their path, and their reader.
 _RAW_FORMS = {
     "word_vector_lines": {".txt": read_numbered_lines},
@@ -58,20 +72,31 @@ def find_input(spark: SparkSession, input_dir: str, file_names: Collection[str])
     raise FileNotFoundError(f"{input_dir} holds none of {', '.join(file_names)}")
 
 
+def with_checked_keys(rows: DataFrame, table: str) -> DataFrame:
+    """Make a job that uses the key of a row without one fail with a clear message."""
+
+    def checked(key: str) -> Column:
+        message = f"A row of {table} has no {key}; outside_files_import gives keys to records that lack them"
+        return F.coalesce(key, F.raise_error(message))
+
+    return rows.withColumns({key: checked(key) for key in KEYS.get(table, ())})
+
+
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Read a table from ``<name>.parquet``, ``<name>.csv``, ``<name>.json`` or its plain files.
 
-    Each may be a file or a folder; the first that exists is used. Nothing is inferred.
+    Each may be a file or a folder; the first that exists is used. Nothing is inferred and nothing is
+    passed over: a malformed line, an unreadable value or a missing key fails the job.
     """
     schema = SCHEMAS[name]
     readers = {
         ".parquet": lambda session, path: session.read.schema(schema).parquet(path),
         ".csv": lambda session, path: read_csv(session, path, schema),
-        ".json": lambda session, path: session.read.schema(schema).json(path),
+        ".json": lambda session, path: session.read.schema(schema).json(path, mode="FAILFAST"),
         **_RAW_FORMS.get(name, {}),
     }
     file_name, path = find_input(spark, input_dir, [name + ending for ending in readers])
-    return readers[file_name.removeprefix(name)](spark, path)
+    return with_checked_keys(readers[file_name.removeprefix(name)](spark, path), name)
 
 
 def read_landed(spark: SparkSession, input_dir: str, folder: str) -> DataFrame:

@@ -4,40 +4,93 @@ Values survive a write and a read unchanged: white space stays, null is an empty
 string is a pair of quotes.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pentaframe.functions.typed_text import parse_or_fail
+
+# Fields may hold line breaks, which makes each file one task. Turn this off for huge files that have none.
+MULTI_LINE_SETTING = "spark.pentaframe.csvMultiLine"
+
+# The column for the text of a record that does not fit its file's header.
+MALFORMED = "_malformed"
+
 # An empty field is null whatever this option says. Left at its default, it makes "" null as well.
 _UNUSED_NULL_MARKER = "\uffff\ufffe"
 
 
-def read_csv_strings(spark: SparkSession, path: str, **options: str | bool) -> DataFrame:
-    """Every column as text, so that ids keep their leading zeros.
-
-    Fields may hold line breaks, which makes each file one task. Pass ``multiLine=False`` for huge
-    files that are known to have none; other options of Spark's reader, such as ``sep``, work too.
-    """
+def _reader(spark: SparkSession, **options: str | bool) -> DataFrameReader:
     dialect = {
         "header": True,
         "escape": '"',
-        "multiLine": True,
+        "multiLine": spark.conf.get(MULTI_LINE_SETTING, "true"),
         "enforceSchema": False,
         "nullValue": _UNUSED_NULL_MARKER,
+        "mode": "FAILFAST",
+        # A parser that skips unused columns does not notice a record of the wrong length.
+        "columnPruning": False,
     }
-    return spark.read.options(**{**dialect, **options}).csv(path)
+    return spark.read.options(**{**dialect, **options})
+
+
+def read_csv_strings(spark: SparkSession, path: str, **options: str | bool) -> DataFrame:
+    """Every column of files with one header as text, so that ids keep their leading zeros.
+
+    Options of Spark's reader, such as ``sep``, work too.
+    """
+    return _reader(spark, **options).csv(path)
+
+
+def _layouts(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files under a path, grouped by their first line. Only the first split of each is read."""
+    lines = spark.read.text(path)
+    if len(lines.inputFiles()) < 2:
+        return [[path]]
+    starts = lines.where(F.col("_metadata.file_block_start") == 0).select(
+        "_metadata.file_path", "value", F.monotonically_increasing_id().alias("place")
+    )
+    headers = starts.groupBy("file_path").agg(F.min_by(F.xxhash64("value"), "place").alias("header"))
+    groups = headers.groupBy("header").agg(F.collect_list("file_path")).collect()
+    return [sorted(map(unquote, files)) for _, files in sorted(groups)] or [[path]]
+
+
+def read_csv_columns(
+    spark: SparkSession, path: str, columns: Sequence[str], keep_malformed: bool = False, **options: str | bool
+) -> DataFrame:
+    """The named columns as text, wherever each file has them.
+
+    A record with more or fewer fields than its header fails the job, or with ``keep_malformed`` has its
+    text in the column :data:`MALFORMED`.
+    """
+
+    def read_layout(files: list[str]) -> DataFrame:
+        header = _reader(spark, **options).csv(files[0]).schema
+        if missing := [name for name in columns if name.lower() not in map(str.lower, header.names)]:
+            raise ValueError(f"{files[0]} has no column {', '.join(missing)}, only {', '.join(header.names)}")
+        wanted = [f"`{name}`" for name in columns]
+        if not keep_malformed:
+            return _reader(spark, **options).csv(files, header).select(wanted)
+        tolerant = _reader(spark, **options).options(mode="PERMISSIVE", columnNameOfCorruptRecord=MALFORMED)
+        return tolerant.csv(files, header.add(MALFORMED, "string")).select(*wanted, MALFORMED)
+
+    return reduce(DataFrame.union, map(read_layout, _layouts(spark, path)))
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None, **options: str | bool) -> DataFrame:
-    """The columns that ``schema`` names, wherever they stand in the files; unreadable values are null.
+    """The columns that ``schema`` names, wherever they stand in the files; an unreadable value fails the job.
 
     Without a schema, all columns are read and their types inferred, at the cost of a second pass.
     """
     if schema is None:
         return read_csv_strings(spark, path, inferSchema=True, **options)
     fields = StructType.fromDDL(schema)
-    text = read_csv_strings(spark, path, **options)
-    return text.select([F.col(field.name).try_cast(field.dataType).alias(field.name) for field in fields])
+    text = read_csv_columns(spark, path, fields.names, **options)
+    return text.select([parse_or_fail(F.col(field.name), field) for field in fields])
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,10 +40,10 @@ class NumberedParts:
         writer = rows.select(*self.columns).write.option(_MARK_FINISHED, True)
         writer.parquet(self._part(version), mode="overwrite")
 
-    def read(self, start: int = 0, end: int | None = None) -> DataFrame:
-        """The rows of the parts from ``start`` up to but excluding ``end``, each with its ``version``."""
+    def read(self, versions: Sequence[int] | None = None) -> DataFrame:
+        """The rows of some parts, or of all finished ones, each with its ``version``."""
         schema = StructType([*self._schema]).add("version", "long")
-        versions = range(max(start, 0), self.next_version() if end is None else end)
+        versions = range(self.next_version()) if versions is None else versions
         if not versions:
             return self._spark.createDataFrame([], schema).limit(0)
         reader = self._spark.read.schema(schema).option("basePath", self._path)
@@ -53,35 +53,62 @@ class NumberedParts:
 class KeyedTable:
     """One current row per key. An update stores only the rows it changes, and readers take the newest.
 
-    Every ``rewrite_every``-th version holds the whole table, so a read merges no more parts than
-    that. Parts before the last whole one are no longer read and may be expired.
+    Every ``merge_every``-th part takes in the parts since the last such one, and so on in tiers, like
+    the digits of a counter. Both the parts to read and the times that a row is rewritten thus grow with
+    the logarithm of the table's age. Parts that were taken in are no longer read and may be expired.
+    A row that ``is_deleted`` removes its key.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], rewrite_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        merge_every: int = 16,
+        is_deleted: Column | None = None,
     ):
         self._parts = NumberedParts(spark, path, schema)
-        self._keys, self._rewrite_every = list(keys), rewrite_every
+        self._keys, self._merge_every = list(keys), merge_every
+        self._is_present = F.lit(True) if is_deleted is None else ~is_deleted
 
-    def _parts_before(self, version: int) -> DataFrame:
-        return self._parts.read((version - 1) // self._rewrite_every * self._rewrite_every, version)
+    def next_version(self) -> int:
+        """The number after that of the last finished update."""
+        return self._parts.next_version()
+
+    def _first_in(self, version: int) -> int:
+        """The earliest update that a part holds."""
+        span = 1
+        while version > 0 and version % (span * self._merge_every) == 0:
+            span *= self._merge_every
+        return 0 if version == span > 1 else version - span + 1
+
+    def _updates(self, start: int, end: int) -> DataFrame:
+        versions = []
+        while end > start:
+            versions.append(end - 1)
+            end = self._first_in(end - 1)
+        return self._parts.read(versions)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        values = [name for name in self._parts.columns if name not in self._keys]
-        newest = rows.groupBy(*self._keys).agg(*(F.max_by(name, "version").alias(name) for name in values))
-        return newest.select(*self._parts.columns)
-
-    def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
-        """The table as it is, or as it was ``before`` a version; optionally only for the keys of other rows."""
-        rows = self._parts_before(self._parts.next_version() if before is None else before)
-        if keys_of is not None:
-            wanted = keys_of.select(F.struct(*self._keys).alias("_wanted"))
-            rows = rows.join(wanted, F.struct(*self._keys) == F.col("_wanted"), "left_semi")
-        return self._newest(rows)
+        values = (F.max_by(name, "version").alias(name) for name in rows.columns if name not in self._keys)
+        return rows.groupBy(*self._keys).agg(*values).select(*self._parts.columns)
+
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The table as it is, or as it was ``before`` a version; optionally only rows ``matching`` some keys.
+
+        That table may hold all key columns or only some.
+        """
+        rows = self._updates(0, self.next_version() if before is None else before)
+        if matching is not None:
+            wanted = matching.select(F.struct("*").alias("_wanted"))
+            rows = rows.join(wanted, F.struct(*matching.columns) == F.col("_wanted"), "left_semi")
+        return self._newest(rows).where(self._is_present)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace ``rows``. Versions count up from 0 without gaps; the last may be repeated."""
-        if version > 0 and version % self._rewrite_every == 0:
+        first = self._first_in(version)
+        if first < version:
             changes = rows.select(*self._parts.columns, F.lit(version).alias("version"))
-            rows = self._newest(self._parts_before(version).unionByName(changes))
-        self._parts.write(rows, version)
+            rows = self._newest(self._updates(first, version).unionByName(changes))
+        self._parts.write(rows if first > 0 else rows.where(self._is_present), version)

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pentaframe.operators.episodes import STEP_KEY
+from pentaframe.operators.episodes import STEP_KEY, distinct_steps
 from pentaframe.operators.replay import MOVE_COLUMNS, observation
-from pentaframe.operators.stretches import STRETCH_SCHEMA, step_stretches, whole_episodes, without_episodes
-from pentaframe.sources.keyed_table import NumberedParts
+from pentaframe.operators.stretches import BLOCK_KEY, OPEN_BLOCK_SCHEMA, open_blocks, step_stretches, whole_episodes
+from pentaframe.sources.keyed_table import KeyedTable, NumberedParts
 from pentaframe.sources.output import OutputFolder
-from pentaframe.streaming.pairing import pair_steps
-from pentaframe.streaming.runner import FILES_PER_BATCH, append_stream, first_arrivals, read_stream, run_stream
-from pentaframe.workspace import cached
+from pentaframe.streaming.runner import FILES_PER_BATCH, append_stream, read_stream, run_stream
+from pentaframe.workspace import checkpointed
 
 
 def episode_stream_scores(
@@ -23,24 +22,43 @@ def episode_stream_scores(
 ) -> DataFrame:
     """Append each game's score to ``episode_scores`` once ``game_steps.parquet`` holds all its steps.
 
-    Games that still lack steps wait in ``open_episodes``, as one row per unbroken stretch of steps.
+    Games that still lack steps wait in ``open_episodes``, summed up as unbroken stretches of steps. A
+    batch writes only the blocks of steps that it changes.
     """
     output = OutputFolder(spark, output_dir)
     scores = NumberedParts(spark, output.claim("episode_scores"), "episode_id bigint, moves int, score bigint")
-    waiting = NumberedParts(spark, output.claim("open_episodes"), STRETCH_SCHEMA)
+    is_settled = F.col("stretches").isNull()
+    waiting = KeyedTable(spark, output.claim("open_episodes"), OPEN_BLOCK_SCHEMA, BLOCK_KEY, is_deleted=is_settled)
 
     def settle_batch(new_steps: DataFrame, batch_id: int) -> None:
-        carried = waiting.read(batch_id - 1, batch_id).drop("version")
-        with cached(step_stretches(new_steps).unionByName(carried)) as stretches:
-            scores.write(whole_episodes(stretches), batch_id)
-            waiting.write(without_episodes(stretches, scores.read(batch_id, batch_id + 1)), batch_id)
+        arrived = checkpointed(step_stretches(new_steps).withColumn("is_new", F.lit(True)))
+        touched = waiting.read(before=batch_id, matching=arrived.select("episode_id").distinct())
+        carried = touched.select(*BLOCK_KEY, F.inline("stretches"), F.lit(False).alias("is_new"))
+        stretches = checkpointed(arrived.unionByName(carried))
+        scores.write(whole_episodes(stretches), batch_id)
+        waiting.upsert(open_blocks(stretches, scores.read([batch_id])), batch_id)
 
     arriving = read_stream(spark, input_dir, "game_steps", "parquet", files_per_batch)
-    steps = first_arrivals(arriving.where(F.col("step") >= 0).select(*STEP_KEY, "reward", "end_game"), STEP_KEY)
+    steps = distinct_steps(arriving.where(F.col("step") >= 0).select(*STEP_KEY, "reward", "end_game"))
     run_stream(spark, steps.writeStream.foreachBatch(settle_batch), output, "episode_scores", interval)
     return scores.read().drop("version")
 
 
+def pair_steps(steps: DataFrame) -> DataFrame:
+    """Join a stream of observations to itself, one step apart. The key holds the step, so no episode is hot."""
+    observed = steps.select(*STEP_KEY, "action_taken", "reward", "end_game", observation().alias("observation"))
+    distinct = distinct_steps(observed)
+    starts = distinct.where(~F.col("end_game")).select(*STEP_KEY, "action_taken", "observation")
+    ends = distinct.select(
+        "episode_id",
+        F.try_subtract("step", F.lit(1)).alias("step"),
+        "reward",
+        F.col("end_game").alias("done"),
+        F.col("observation").alias("next_observation"),
+    )
+    return starts.join(ends, list(STEP_KEY)).select(*MOVE_COLUMNS, "observation", "next_observation")
+
+
 def transition_stream(
     spark: SparkSession,
     input_dir: str,
@@ -50,16 +68,7 @@ def transition_stream(
     interval: str | None = None,
 ) -> DataFrame:
     """Append each transition to ``replay_store`` once ``game_steps.parquet`` holds both its observations."""
-    arriving = read_stream(spark, input_dir, "game_steps", "parquet", files_per_batch)
-    steps = arriving.select(*STEP_KEY, "action_taken", "reward", "end_game", observation().alias("observation"))
-    transitions = pair_steps(steps).select(
-        *STEP_KEY,
-        "before.action_taken",
-        "after.reward",
-        F.col("after.end_game").alias("done"),
-        "before.observation",
-        F.col("after.observation").alias("next_observation"),
-    )
+    transitions = pair_steps(read_stream(spark, input_dir, "game_steps", "parquet", files_per_batch))
     return append_stream(transitions, OutputFolder(spark, output_dir), "replay_store", interval).select(
         *MOVE_COLUMNS,
         F.get("observation.player", 0).alias("player_x"),

@@ -1,16 +1,14 @@
 """Reading a table's folder as a stream, and running a stream with durable state."""
 
-from collections.abc import Iterator, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from pentaframe.sources.catalog import SCHEMAS, find_input
+from pentaframe.sources.catalog import SCHEMAS, find_input, with_checked_keys
 from pentaframe.sources.output import OutputFolder
 from pentaframe.workspace import settings
 
-# A backlog is worked off in batches of this many files, which bounds what one task can receive.
+# A backlog is worked off in batches of this many files, which bounds what one task can receive, even
+# if they are all copies of one row.
 FILES_PER_BATCH = 1000
 
 # The keys seen so far grow with the stream, so they live on disk and only their changes are uploaded.
@@ -26,27 +24,13 @@ _STATE_SETTINGS = {
 def read_stream(
     spark: SparkSession, input_dir: str, table: str, file_format: str, files_per_batch: int
 ) -> DataFrame:
-    """The files that arrive in the folder ``<table>.<file_format>``, under the table's schema."""
-    _, path = find_input(spark, input_dir, [f"{table}.{file_format}"])
-    return spark.readStream.load(path, file_format, SCHEMAS[table], maxFilesPerTrigger=files_per_batch)
-
+    """The files that arrive in the folder ``<table>.<file_format>``, under the table's schema.
 
-def thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Merge equal rows that lie close together, ahead of a stateful step.
-
-    Such steps shuffle without combining rows first, so all copies of a row would go to one task.
+    A malformed line or a row without its key stops the stream before its batch is committed.
     """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
-
-
-def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys the stream has not seen before, in this batch or any earlier one."""
-    return thin_out_copies(rows).dropDuplicates(list(keys))
+    _, path = find_input(spark, input_dir, [f"{table}.{file_format}"])
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, mode="FAILFAST")
+    return with_checked_keys(reader.load(path, file_format, SCHEMAS[table]), table)
 
 
 def run_stream(

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pentaframe.functions.scores import MODERATION_CUTOFF, apply_threshold, is_scored
-from pentaframe.operators.metrics import OUTPUT_KEY, binary_accuracy, log_loss
+from pentaframe.functions.scores import MODERATION_CUTOFF, apply_threshold
+from pentaframe.operators.metrics import binary_accuracy, log_loss, scored_outputs
 from pentaframe.sources.keyed_table import KeyedTable
 from pentaframe.sources.output import OutputFolder
-from pentaframe.streaming.runner import FILES_PER_BATCH, first_arrivals, read_stream, run_stream
+from pentaframe.streaming.runner import FILES_PER_BATCH, read_stream, run_stream
 
 _DAILY_SCHEMA = (
     "run_id bigint, scored_day date, examples bigint, accuracy double, log_loss double, flagged bigint"
@@ -27,7 +27,7 @@ def score_stream_daily_metrics(
     days = KeyedTable(spark, output.claim("daily_metrics"), _DAILY_SCHEMA, keys)
     arriving = read_stream(spark, input_dir, "model_outputs", "parquet", files_per_batch)
     changed_days = (
-        first_arrivals(arriving.where(is_scored(F.col("label"), F.col("score"))), OUTPUT_KEY)
+        scored_outputs(arriving)
         .withColumn("scored_day", F.to_date("scored_at"))
         .groupBy(*keys)
         .agg(

@@ -2,11 +2,12 @@
 
 import random
 from itertools import accumulate
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
-from pentaframe.operators.ordering import first_rows, running_totals, top_k, with_row_index
+from pentaframe.operators.ordering import first_rows, medians, running_totals, top_k, with_row_index
 from tests.support import frame, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -29,7 +30,7 @@ def test_first_rows_with_a_hot_leading_value(spark, take, count):
     assert rows_of(taken, "place") == [(place + 1,) for place in range(len(expected))]
 
 
-@pytest.mark.parametrize("block", [None, "x div 64"])
+@pytest.mark.parametrize("block", [None, "stretch"])
 def test_running_totals_with_a_hot_and_a_null_group(spark, block):
     draw = random.Random(1)
     rows = [(draw.choice(["hot", "hot", None, f"g{x % 40}"]), x, draw.randrange(-5, 9)) for x in range(2000)]
@@ -37,8 +38,8 @@ def test_running_totals_with_a_hot_and_a_null_group(spark, block):
     for group in {row[0] for row in rows}:
         places, amounts = zip(*(row[1:] for row in rows if row[0] == group))
         expected += [(x, so_far, sum(amounts)) for x, so_far in zip(places, accumulate(amounts))]
-    df = frame(spark, "g string, x int, amount int", rows).repartition(3)
-    totals = running_totals(df, ["g"], ["x"], {"sum": F.col("amount")}, block and F.expr(block))
+    df = frame(spark, "g string, x int, amount int", rows).repartition(3).withColumn("stretch", F.expr("x div 64"))
+    totals = running_totals(df, ["g"], ["x"], {"sum": F.col("amount")}, block)
     assert rows_of(totals, "x", "sum", "sum_total") == sorted(expected)
 
 
@@ -46,3 +47,11 @@ def test_one_group_is_shared_between_tasks(spark):
     totals = running_totals(spark.range(8000).withColumn("g", F.lit(1)), ["g"], ["id"], {"n": F.lit(1)})
     per_task = totals.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("n"))
     assert max(rows for _, rows in per_task.collect()) < 4000
+
+
+def test_medians_of_a_hot_group_and_of_one_without_values(spark):
+    draw = random.Random(2)
+    rows = [("hot", draw.randrange(900), draw.choice([None, 1, 4])) for _ in range(2000)] + [(None, 7, None)]
+    found = medians(frame(spark, "g string, a int, b int", rows), ["g"], {"a": F.col("a"), "b": F.col("b")})
+    first, second = [row[1] for row in rows[:-1]], [row[2] for row in rows if row[2]]
+    assert rows_of(found) == [(None, 7, 1, None, 0), ("hot", median(first), 2000, median(second), len(second))]

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from pentaframe.operators.episodes import episode_log_parts
 from pentaframe.operators.replay import replay_table
 from pentaframe.plans import episodes, evaluation, income, listings, questions, replay, restaurants, review_text, scans
 
@@ -55,6 +56,15 @@ def test_transitions_take_one_shuffle_that_a_long_episode_cannot_skew(spark, odd
     assert shuffle_keys(plan_of(replay_table(replay.read_steps(spark, odd_dir)))) == [["episode_id", "step"]]
 
 
+def test_questions_are_encoded_without_a_keyed_shuffle(spark, odd_dir, plan_of):
+    assert shuffle_keys(plan_of(questions.question_padded_sequences(spark, odd_dir))) == []
+
+
+def test_log_parts_are_gathered_where_their_scores_were_added_up(spark, odd_dir, plan_of):
+    plan = plan_of(episode_log_parts(replay.read_steps(spark, odd_dir)))
+    assert shuffle_keys(plan) == [["episode_id", "step"], ["episode_id", "part"]]
+
+
 def test_scores_read_no_boards(spark, odd_dir, plan_of):
     assert "monsters" not in plan_of(episodes.episode_scores(spark, odd_dir))
 

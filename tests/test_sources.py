@@ -1,14 +1,15 @@
 """Readers and writers lose nothing."""
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pentaframe.sources.catalog import SCHEMAS, read_landed, read_table
-from pentaframe.sources.csv_files import read_csv, read_csv_strings, write_csv
+from pentaframe.sources.csv_files import MULTI_LINE_SETTING, read_csv, read_csv_strings, write_csv
 from pentaframe.sources.keyed_table import KeyedTable, NumberedParts
 from pentaframe.sources.output import OutputFolder
 from pentaframe.workspace import settings
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, write_files
 
 
 def test_awkward_text_survives_csv(spark, tmp_path):
@@ -32,11 +33,41 @@ def test_tables_read_the_same_from_csv_and_json(spark, odd_dir, tmp_path, table)
 def test_csv_columns_by_name_as_text_or_inferred(spark, tmp_path):
     path = tmp_path / "t.csv"
     path.write_bytes(b'Id,Extra,Median\r\n007,"a,""b""",1.5\r\n8,x,\r\n')
-    assert rows_of(read_csv(spark, str(path), "median double, extra int")) == [(None, None), (1.5, None)]
+    assert rows_of(read_csv(spark, str(path), "median double, id int")) == [(None, 8), (1.5, 7)]
     assert rows_of(read_csv_strings(spark, str(path))) == [("007", 'a,"b"', "1.5"), ("8", "x", None)]
     assert read_csv(spark, str(path)).dtypes == [("Id", "int"), ("Extra", "string"), ("Median", "double")]
 
 
+def test_csv_files_may_order_their_columns_differently_and_write_whole_numbers_with_a_point(spark, tmp_path):
+    folder = write_files(tmp_path, {"1.csv": "a,b\n30.0,x\n", "2 b.csv": "b,c,a\ny,,-4\n", "3.csv": ""})
+    assert rows_of(read_csv(spark, folder, "a int, b string")) == [(-4, "y"), (30, "x")]
+
+
+def test_a_csv_file_without_line_breaks_in_fields_can_be_split(spark, tmp_path):
+    folder = write_files(tmp_path, {"scan_labels.csv": "scan_id,label\n" + "".join(f"{n},1\n" for n in range(900))})
+    with settings(spark, {MULTI_LINE_SETTING: "false", "spark.sql.files.maxPartitionBytes": "1000"}):
+        labels = read_table(spark, folder, "scan_labels")
+        assert labels.rdd.getNumPartitions() > 3 and len(set(labels.collect())) == 900
+
+
+# Made-up damage.
+@pytest.mark.parametrize(
+    ("name", "content", "message"),
+    [
+        ("questions.csv", "qid,question_text,target\n00ff,Why?,1\n", "Cannot read qid as bigint: 00ff"),
+        ("questions.csv", "question_text,target\nWhy?,1\n", "has no column qid"),
+        ("questions.csv", "qid,question_text,target\n,Why?,1\n", "A row of questions has no qid"),
+        ("scan_labels.csv", "scan_id,label\nexport interrupted\n", "(?i)malformed"),
+        ("reviews.json", '{"text": "Good"}\n', "A row of reviews has no review_id"),
+        ("reviews.json", '{"review_id": 1}\nexport interrupted\n', "(?i)malformed"),
+        ("reviews.json", '{"review_id": 1, "stars": "many"}\n', "(?i)malformed"),
+    ],
+)
+def test_bad_input_fails_clearly_and_never_becomes_data(spark, tmp_path, name, content, message):
+    with pytest.raises(Exception, match=message):
+        read_table(spark, write_files(tmp_path, {name: content}), name.split(".")[0]).collect()
+
+
 def test_input_folders_are_searched_in_order(spark, odd_dir, empty_dir, tmp_path):
     assert read_table(spark, f"{tmp_path},{empty_dir},{odd_dir}", "reviews").isEmpty()
     with pytest.raises(FileNotFoundError, match="reviews.parquet, reviews.csv, reviews.json"):
@@ -81,7 +112,7 @@ def test_an_unfinished_part_is_not_read(spark, tmp_path):
 
 def test_keyed_table_across_rewrites_and_repeats(spark, tmp_path):
     schema = "k string, v int"
-    table, expected = KeyedTable(spark, str(tmp_path), schema, ["k"], rewrite_every=2), {}
+    table, expected = KeyedTable(spark, str(tmp_path), schema, ["k"], merge_every=2), {}
     assert table.read().isEmpty()
     for version, changes in enumerate([{"a": 1, None: 2}, {"b": 3}, {"a": None}, {}, {None: 4}]):
         assert dict(table.read(before=version).collect()) == expected
@@ -89,5 +120,15 @@ def test_keyed_table_across_rewrites_and_repeats(spark, tmp_path):
             table.upsert(frame(spark, schema, list(changes.items())), version)
         expected |= changes
     assert dict(table.read().collect()) == expected
-    assert rows_of(table.read(keys_of=frame(spark, "k string", [(None,), ("z",)]))) == [(None, 4)]
+    assert rows_of(table.read(matching=frame(spark, "k string", [(None,), ("z",)]))) == [(None, 4)]
     assert all("version=4" in path for path in table.read().inputFiles())
+
+
+def test_keyed_table_merges_in_tiers_and_forgets_deleted_keys(spark, tmp_path):
+    schema = "k int, v int"
+    table = KeyedTable(spark, str(tmp_path), schema, ["k"], merge_every=2, is_deleted=F.col("v").isNull())
+    for version in range(9):
+        table.upsert(frame(spark, schema, [(0, None) if version == 5 else (version, 1)]), version)
+    assert [key for key, _ in rows_of(table.read(before=8))] == [1, 2, 3, 4, 6, 7]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/version=6")) == [(0, None), (6, 1)]
+    assert [key for key, _ in rows_of(spark.read.parquet(f"{tmp_path}/version=8"))] == [1, 2, 3, 4, 6, 7, 8]

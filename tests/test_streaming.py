@@ -6,9 +6,9 @@ from pathlib import Path
 
 import pytest
 
-from pentaframe.plans.replay import replay_memory_latest
+from pentaframe.operators.replay import remembered_table, replay_table
+from pentaframe.plans.replay import read_steps, replay_memory_latest
 from pentaframe.streaming import episode_streams, final_tables_sql, listing_streams, review_streams, score_streams
-from pentaframe.streaming.runner import thin_out_copies
 from tests.odd_tables import step
 from tests.support import assert_matches_sql, deliver, read_rows, rows_of, shuffled_parts
 
@@ -67,12 +67,16 @@ def test_stored_transitions_hold_both_observations_unchanged(spark, odd_dir, tmp
     replay_memory_latest(spark, str(tmp_path), str(tmp_path))
     streamed, batch = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("replay_store", "replay_memory"))
     assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.drop("recency").collect()))
+    assert rows_of(remembered_table(streamed)) == rows_of(replay_table(read_steps(spark, odd_dir)).drop("target"))
 
 
-def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
-    rows = spark.range(90_000, numPartitions=1).selectExpr("if(id % 1000 = 0, id, NULL) AS key")
-    thinned = thin_out_copies(rows)
-    assert thinned.count() < 200 and rows_of(thinned.distinct()) == rows_of(rows.distinct())
+def test_a_batch_writes_only_the_open_episodes_that_it_touches(spark, tmp_path):
+    for rows in [step(episode, 0) for episode in range(50)], [step(7, 1), step(8, 1, end_game=True)] * 500:
+        deliver(tmp_path, "game_steps.parquet", rows)
+        scores = episode_streams.episode_stream_scores(spark, str(tmp_path), str(tmp_path))
+    written = spark.read.parquet(f"{tmp_path}/open_episodes/version=1")
+    assert rows_of(written.selectExpr("episode_id", "array_size(stretches) AS size")) == [(7, 2), (8, None)]
+    assert rows_of(scores) == [(8, 1, 2)]
 
 
 def test_with_an_interval_the_job_keeps_watching(spark, tmp_path):
