@@ -8,6 +8,7 @@ their names. Texts of any length are handled whole, and an empty table passes th
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pentaframe.cli import main
 from pentaframe.llm.decontamination import decontaminate
 from pentaframe.llm.jaccard_join import drop_near_duplicates
 from pentaframe.llm.piece_coding import encode_pieces
@@ -59,3 +60,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = output.write_table(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
