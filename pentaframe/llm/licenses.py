@@ -19,7 +19,7 @@ Templates = Sequence[tuple[str, str]]
 
 MIN_SIMILARITY = 0.7
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = r"[a-zA-Z0-9\x80-\x{10FFFF}]+"
 
 # Templates of fewer words than this are matched by pairs of words and must be quoted exactly.
 _FUZZY_FROM = 8
@@ -30,7 +30,7 @@ _MAX_SHIFT = 6
 
 
 def _words(text: Column) -> Column:
-    lowered = F.translate(F.coalesce(text.cast("string"), F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 
@@ -138,6 +138,7 @@ def scan_licenses(
     """
     span = F.struct("start", "stop", "label", "is_name", "similarity")
     found = _verified_spans(docs, names, notices, min_similarity).groupBy("row_key")
-    rows = docs.select(row_key(), F.size(_words(F.col("text"))).cast("bigint").alias("n_words"))
+    n_words = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("bigint")
+    rows = docs.select(row_key(), n_words.alias("n_words"))
     joined = rows.join(found.agg(F.sort_array(F.collect_list(span)).alias("spans")).hint("merge"), "row_key", "left")
     return joined.select("row_key.doc_id", "n_words", F.coalesce("spans", F.array()).alias("spans"))

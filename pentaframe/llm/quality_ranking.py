@@ -59,7 +59,7 @@ def preference_pairs(examples: DataFrame, matches: int = MATCHES_PER_DOCUMENT, s
 
 def fit_strengths(pairs: DataFrame, penalty: float = PENALTY) -> tuple[float, ...]:
     """The weights that minimize the logistic loss of ``winner`` less ``loser``; all 0 without a pair."""
-    # Each pair also enters turned round, which leaves the loss as it is and gives the fit two classes.
+    # Each pair also enters reversed, which leaves the loss as it is and gives the fit two classes.
     labelled = pairs.withColumn("label", F.explode(F.lit([0.0, 1.0])))
     difference = F.zip_with("winner", "loser", lambda won, lost: (won - lost) * (2 * F.col("label") - 1))
     examples = stored_for_fit(labelled.select(array_to_vector(difference).alias("features"), "label"))
@@ -95,6 +95,13 @@ def _threshold(examples: DataFrame, weights: tuple[float, ...], reject_share: fl
     return _quantile(histogram[0], _agreeing_share(*histogram) if reject_share is None else reject_share)
 
 
+def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """A stored table of every row's ``doc_id`` and ``features``, and whether it ``is_good`` where that is known."""
+    verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("mean"))
+    verdicts = verdicts.where(F.col("mean").isin(0, 1)).select("doc_id", (F.col("mean") == 1).alias("is_good"))
+    return stored(with_features(docs.select("doc_id", "text")).join(verdicts.hint("merge"), "doc_id", "left"))
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """The ``weights`` of the features, and the strength from which a document is kept."""
@@ -110,9 +117,16 @@ class QualityModel:
         is the share which agrees best with the labels. Null, other and contradictory labels are ignored.
         Without both kinds nothing is learned: every text scores 0.5 and is kept.
         """
-        verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("mean"))
-        verdicts = verdicts.where(F.col("mean").isin(0, 1)).select("doc_id", (F.col("mean") == 1).alias("is_good"))
-        examples = stored(with_features(docs.select("doc_id", "text")).join(verdicts.hint("merge"), "doc_id", "left"))
+        return cls._fit_examples(_examples(docs, labels), reject_share)
+
+    @classmethod
+    def fit_and_score(cls, docs: DataFrame, labels: DataFrame, reject_share: float | None = None) -> DataFrame:
+        """What :meth:`score` gives after :meth:`fit` on the same documents, reading them only once."""
+        examples = _examples(docs, labels)
+        return cls._fit_examples(examples, reject_share)._scored(examples.drop("is_good"))
+
+    @classmethod
+    def _fit_examples(cls, examples: DataFrame, reject_share: float | None) -> "QualityModel":
         weights = fit_strengths(preference_pairs(examples))
         if not any(weights):
             return cls(weights, math.log(KEEP_SCORE / (1 - KEEP_SCORE)))
@@ -121,7 +135,7 @@ class QualityModel:
     def _scored(self, rows: DataFrame) -> DataFrame:
         odds_against = F.exp(self.threshold - _strength(self.weights)) * ((1 - KEEP_SCORE) / KEEP_SCORE)
         has_words = F.col("features")[FEATURE_NAMES.index("log_words")] > 0
-        scored = with_features(rows).withColumn("score", F.when(has_words, 1 / (1 + odds_against)).otherwise(0.0))
+        scored = rows.withColumn("score", F.when(has_words, 1 / (1 + odds_against)).otherwise(0.0))
         return scored.drop("features").withColumn("kept", F.col("score") >= KEEP_SCORE)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -130,8 +144,8 @@ class QualityModel:
         Only the text counts, whole at any length, so equal texts tie and share their fate, a repeated row
         repeats and a null id stays. A text that is null or has no word scores 0, whatever was learned.
         """
-        return self._scored(docs.select("doc_id", "text"))
+        return self._scored(with_features(docs.select("doc_id", "text")))
 
     def filter(self, docs: DataFrame) -> DataFrame:
         """The rows, with all their columns, that :meth:`score` keeps."""
-        return self._scored(docs.select(whole_row(), "text")).where("kept").select("row.*")
+        return self._scored(with_features(docs.select(whole_row(), "text"))).where("kept").select("row.*")

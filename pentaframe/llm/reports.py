@@ -106,7 +106,7 @@ def repeated_words(spark: SparkSession, input_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, input_dir: str, *, reject_share: float | None = None) -> DataFrame:
     """Score every document's quality, having learned from the labels that are not held out."""
     docs = read_documents(spark, input_dir)
-    scored = QualityModel.fit(docs, read_training_labels(spark, input_dir), reject_share).score(docs)
+    scored = QualityModel.fit_and_score(docs, read_training_labels(spark, input_dir), reject_share)
     predicted = F.col("kept").cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 

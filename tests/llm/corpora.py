@@ -57,7 +57,8 @@ def awkward() -> Corpus:
     texts = [None, "", " ", "\n\t\x0b\x0c\r", "a", "A", "1 2 3", "😀 " * 60, "a\xa0b\x1cc\x85d e", "\0" * 250]
     texts += [passage, passage, passage.upper(), passage.replace(" ", " \n"), f"é{passage}\n{passage}\n{passage}\r\n"]
     texts += [f"{prose(300, 1)} {ITEMS[2].title()}.", f"{prose(900, 2)}, {ITEMS[2]}", "TWO plus... two", "zyzzyva"]
-    texts += ["😀 MIT-license; mit license apache\nLicense", "General Public Licensé, general public license mıt license"]
+    texts += ["😀 MIT-license; mit license apache\nLicense", "General Public Licensé, general public license"]
+    texts[-1] += " mıt license"
     texts += [
         "😀 API_KEY\" = 'abcdef0123456789abcd' token=short password: Tr0ub4dor.and.3",
         "token=secret: abcdefghijklmnop AKIA0123456789ABC AKIAAKIA0123456789 0123456789abcde",

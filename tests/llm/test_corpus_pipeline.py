@@ -34,13 +34,14 @@ def tables(spark, tmp_path_factory) -> str:
 @pytest.mark.parametrize(
     ("name", "expected"),
     [
-        ("quality_classifier", [None, None, 1, 1, 2]),
-        ("near_duplicates", [None, None, 1, 3, 4, 5, 7]),
-        *((name, [None, None, 1, 1, 2, 3, 4, 5, 7]) for name in list(STAGES)[2:]),
+        ("quality_classifier", [None, None, 1, 1, 2, 8]),
+        ("near_duplicates", [None, None, 1, 3, 4, 5, 7, 8]),
+        *((name, [None, None, 1, 1, 2, 3, 4, 5, 7, 8]) for name in list(STAGES)[2:]),
     ],
 )
-def test_stage_on_nulls_repeats_and_clashing_columns(spark, tables, name, expected):
-    docs = with_clashing_columns(frame(spark, DOCUMENT_SCHEMA, ODD_ROWS))
+def test_stage_on_nulls_repeats_a_long_text_and_clashing_columns(spark, tables, name, expected):
+    long_row = {"doc_id": 8, "text": prose(100_000, 8)}
+    docs = with_clashing_columns(frame(spark, DOCUMENT_SCHEMA, [*ODD_ROWS, long_row]))
     result = STAGES[name](spark, docs, tables)
     rows = result.collect()
     assert sorted((row.doc_id for row in rows), key=lambda doc_id: doc_id or 0) == expected

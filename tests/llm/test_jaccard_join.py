@@ -57,3 +57,9 @@ def test_a_tie_with_the_threshold_links_and_chains_join(spark):
     expected = [(12, 1, 1), (16, 1, 2), (21, 1, 1), (8, 4, 0), (1, 5, 1), (1, 5, 1), (1, 7, 0), (0, 8, 0), (0, 9, 0)]
     assert [row[1:] for row in rows_of(jaccard_components(docs))] == expected
     assert rows_of(drop_near_duplicates(docs)) == rows_of(docs.where("doc_id IN (1, 4, 5, 7, 8, 9)"))
+
+
+def test_long_texts_are_compared_whole_in_tiles_of_their_own(spark):
+    corpus = {1: numbered(0, 200_004), 2: numbered(0, 150_004), 3: f"{numbered(0, 120_000)} {numbered(-60_004, 0)}"}
+    expected = [(1, 200_000, 1, 1), (2, 150_000, 1, 1), (3, 180_000, 3, 0)]
+    assert rows_of(jaccard_components(documents(spark, corpus))) == expected

@@ -54,6 +54,11 @@ def test_binding_keeps_signs_and_tells_the_order_of_letters():
     assert abs(forward @ backward) < 0.1 * (forward @ forward)
 
 
+def test_a_tie_goes_to_the_first_language(spark):
+    twins = frame(spark, "text string, lang string", [("kalo", "zz"), ("kalo", "aa")])
+    assert rows_of(LanguageModel.fit(twins).predict(documents(spark, {1: "Kalo!"}))) == [(1, "aa", pytest.approx(1))]
+
+
 def test_without_lessons_everything_is_undetermined(spark, lessons):
     assert rows_of(LanguageModel.fit(lessons.limit(0)).predict(documents(spark, {1: "ka"}))) == [(1, "und", 0)]
 

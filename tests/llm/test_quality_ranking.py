@@ -7,7 +7,7 @@ from pentaframe.llm.quality_features import FEATURE_NAMES
 from pentaframe.llm.quality_ranking import QualityModel, fit_strengths, preference_pairs
 from pentaframe.llm.reports import quality_scores
 from pentaframe.llm.tables import read_documents, read_training_labels
-from tests.llm.corpora import documents, read_column, write_corpus
+from tests.llm.corpora import documents, prose, read_column, write_corpus
 from tests.support import frame, rows_of
 
 
@@ -39,6 +39,13 @@ def test_the_threshold_is_a_quantile_of_the_whole_corpus(spark, sample_dir):
     assert model.filter(docs).count() / docs.count() == pytest.approx(0.6, abs=0.02)
 
 
+def test_a_long_text_is_judged_whole_and_equal_texts_tie(spark, sample_dir):
+    model = QualityModel.fit(read_documents(spark, sample_dir), read_training_labels(spark, sample_dir))
+    opening = prose(2000, 1)
+    scored = rows_of(model.score(documents(spark, {1: opening, 2: opening, 3: opening + " BUY$$$ NOW!!" * 200_000})))
+    assert scored[0][1:] == scored[1][1:] and [kept for *_, kept in scored] == [True, True, False]
+
+
 def test_strengths_are_recovered_from_noisy_preferences(spark):
     random, truth = np.random.default_rng(0), np.zeros(len(FEATURE_NAMES))
     truth[:2] = 2, -1
