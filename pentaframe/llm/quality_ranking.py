@@ -6,27 +6,31 @@ between kept and rejected documents is a quantile of the strengths of the whole
 """
 
 import math
+import warnings
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pentaframe.functions.matrices import from_matrix
+from pentaframe.functions.matrices import from_matrix, to_matrix
 from pentaframe.functions.randomness import keyed_hash
 from pentaframe.llm.quality_features import FEATURE_NAMES, text_features
 from pentaframe.llm.steps import stored, whole_row
 from pentaframe.llm.texts import map_texts
-from pentaframe.models.examples import stored_for_fit
+from pentaframe.models.examples import MAX_ITERATIONS, IterationLimitWarning, stored_for_fit
+from pentaframe.operators.arrow_batches import sum_over_partitions
 from pentaframe.operators.ordering import with_row_index
 
 # The score of a document that stands exactly on the line.
 KEEP_SCORE = 0.3
 
 MATCHES_PER_DOCUMENT = 2
-PENALTY = 1e-4
+PENALTY = 1e-6
+_TOLERANCE = 1e-4
 
 # Quantiles are exact on a grid of strengths, which bounds the histogram that they are read from.
 _GRID_STEP = 1 / 32
@@ -57,16 +61,34 @@ def preference_pairs(examples: DataFrame, matches: int = MATCHES_PER_DOCUMENT, s
     return winners.join(losers.hint("merge"), ["match", "seat"]).select("winner", "loser")
 
 
-def fit_strengths(pairs: DataFrame, penalty: float = PENALTY) -> tuple[float, ...]:
-    """The weights that minimize the logistic loss of ``winner`` less ``loser``; all 0 without a pair."""
-    # Each pair also enters reversed, which leaves the loss as it is and gives the fit two classes.
-    labelled = pairs.withColumn("label", F.explode(F.lit([0.0, 1.0])))
-    difference = F.zip_with("winner", "loser", lambda won, lost: (won - lost) * (2 * F.col("label") - 1))
-    examples = stored_for_fit(labelled.select(array_to_vector(difference).alias("features"), "label"))
-    if examples.isEmpty():
-        return (0.0,) * len(FEATURE_NAMES)
-    regression = LogisticRegression(family="binomial", fitIntercept=False, regParam=penalty)
-    return tuple(regression.fit(examples).coefficients.toArray().tolist())
+def _slope_and_curvature(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """The gradient of the summed logistic loss in the first row, and its Hessian in the others."""
+    totals = np.zeros((len(weights) + 1, len(weights)))
+    for batch in batches:
+        leads = np.subtract(*(to_matrix(batch[side], len(weights)) for side in ("winner", "loser")), dtype=np.float64)
+        upsets = (1 - np.tanh(leads @ weights / 2)) / 2
+        totals += np.vstack([-upsets @ leads, (leads.T * upsets * (1 - upsets)) @ leads])
+    return totals
+
+
+def fit_strengths(pairs: DataFrame, penalty: float = PENALTY, iterations: int = MAX_ITERATIONS) -> tuple[float, ...]:
+    """The weights that minimize the logistic loss of ``winner`` less ``loser``; all 0 without a pair.
+
+    Newton's method needs a dozen passes. The features are not standardized, so the penalty keeps one that
+    hardly varies in the labelled documents from getting a weight that would condemn unusual ones.
+    """
+    pairs, weights = stored_for_fit(pairs), np.zeros(len(FEATURE_NAMES))
+    ridge = penalty * max(pairs.count(), 1) * np.eye(len(weights))
+    for _ in range(iterations):
+        totals = sum_over_partitions(pairs, partial(_slope_and_curvature, weights), ridge.size + len(weights))
+        slope, curvature = np.split(totals, [len(weights)])
+        step = np.linalg.solve(curvature.reshape(ridge.shape) + ridge, slope + ridge @ weights)
+        weights = weights - step
+        if np.abs(step).max() < _TOLERANCE:
+            break
+    else:
+        warnings.warn(f"The ranking ended on its limit of {iterations} iterations", IterationLimitWarning, stacklevel=2)
+    return tuple(weights.tolist())
 
 
 def _strength(weights: tuple[float, ...]) -> Column:
