@@ -145,7 +145,7 @@ def merge_delivery(pages: DataFrame, output: OutputFolder) -> DataFrame:
     new_ids = broadcast_if_small(delivered_ids.join(applied.read(before=version), "page_id", "left_anti"))
     seen = checkpointed(summarize_homes(pages.join(new_ids, "page_id", "left_semi")))
     homes.upsert(merge_homes(seen.unionByName(homes.read(before=version, matching=seen.select("href")))), version)
-    applied.write(new_ids, version)
+    applied.upsert(new_ids, version)
     return homes.read().select("href", "last_seen.page_id", *DETAIL_FIELDS, "first_price", "sightings")
 
 
