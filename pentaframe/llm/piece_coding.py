@@ -2,11 +2,12 @@
 
 Every distinct word is segmented once, by :mod:`piece_lattice`. The most frequent words, up to a fixed
 size, then go to all tasks and cover nearly all of the text. The rest are joined to their documents,
-and none of those is a hot key.
+and none of those is a hot key. A document crosses that one shuffle as its *outline*: the rank of each
+frequent word, and 0 for each rare one, which takes under a third of the bytes of its text.
 """
 
+import hashlib
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pentaframe.llm import arrays
 from pentaframe.llm.piece_lattice import segment_words
 from pentaframe.llm.piece_model import MAX_WORD_BYTES, PieceDecoder, PieceModel, WordSplitter
 from pentaframe.llm.steps import join_summary, row_key, stored
-from pentaframe.llm.texts import map_texts, slices, with_binary_text
+from pentaframe.llm.texts import Texts, slices, with_binary_text
 from pentaframe.operators.arrow_batches import replace_columns
 
 # The most that the frequent words and their ids may take in every task.
@@ -40,12 +41,13 @@ def _word_counts(texts: DataFrame, splitter: WordSplitter) -> DataFrame:
 
 
 def _frequent_words(lexicon: DataFrame, limit: int) -> pa.Table:
-    """The words from some frequency on, which is the lowest that keeps them and their ids within ``limit`` bytes."""
+    """The most frequent words in order, down to the lowest frequency that keeps them within ``limit`` bytes."""
     band, size = F.floor(4 * F.log2("count")), F.octet_length("word") + 4 * (F.size("ids") + 2)
     bands = sorted(lexicon.groupBy(band).agg(F.sum(size)).collect(), reverse=True)
     fitting = np.searchsorted(np.cumsum([size for _, size in bands]), limit, "right")
     chosen = lexicon.where(band >= bands[fitting - 1][0]) if fitting else lexicon.limit(0)
-    return chosen.select(F.col("word").cast("binary"), "ids").toArrow().combine_chunks()
+    table = chosen.withColumn("word", F.col("word").cast("binary")).toArrow()
+    return table.sort_by([("count", "descending")]).drop_columns("count").combine_chunks()
 
 
 def _rare_words(texts: DataFrame, splitter: WordSplitter, frequent: pa.Array) -> DataFrame:
@@ -63,25 +65,44 @@ def _rare_words(texts: DataFrame, splitter: WordSplitter, frequent: pa.Array) ->
     return texts.mapInArrow(find, texts.select("row_key").schema.add("place", "long").add("word", "string"))
 
 
-def _compress(rows: pa.RecordBatch) -> list:
-    texts, codec = rows["text"].fill_null(b"").to_pylist(), pa.Codec("zstd")
-    packed = [codec.compress(text, asbytes=True) for text in texts]
-    return [pa.array(packed, pa.binary()), pa.array(map(len, texts), pa.int32())]
+def _as_varints(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Sequences of numbers at seven bits to the byte; the eighth marks a number's first byte."""
+    sizes = np.maximum((np.frexp(numbers)[1] + 6) // 7, 1)
+    places = arrays.ranges(0, sizes).astype(np.int32)
+    data = np.repeat(numbers, sizes) >> 7 * places & 0x7F | (places == 0) << 7
+    return arrays.as_binary(data.astype(np.uint8), arrays.offsets_of(sizes)[offsets])
 
 
-def _decompress(rows: pa.RecordBatch) -> pa.RecordBatch:
-    unpack = partial(pa.Codec("zstd").decompress, asbytes=True)
-    texts = map(unpack, rows["packed"].to_pylist(), rows["size"].to_pylist())
-    return rows.append_column("text", pa.array(texts, pa.binary()))
+def _from_varints(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    packed = Texts.of(column)
+    starts, sizes = arrays.runs(packed.data > 0x7F)
+    numbers = arrays.sums_by((packed.data & 0x7F) << 7 * arrays.ranges(0, sizes), arrays.offsets_of(sizes))
+    return numbers, np.searchsorted(starts, packed.offsets)
 
 
-def _assemble(rows: pa.RecordBatch, splitter: WordSplitter, frequent: pa.Table) -> pa.Array:
-    """Each text's ids: those of its frequent words, and in the gaps those of its ``rare_ids`` in turn."""
-    words, offsets = splitter.split(rows["text"])
-    entries = pc.index_in(words, frequent["word"]).fill_null(-1).to_numpy().copy()
-    entries[entries < 0] = len(frequent) + np.arange(np.count_nonzero(entries < 0))
-    known = [ids.cast(pa.list_(pa.int32())) for ids in (*frequent["ids"].chunks, rows["rare_ids"].flatten())]
-    word_ids = pa.concat_arrays(known).take(entries)
+def _digests(texts: pa.Array) -> pa.Array:
+    return pa.array([hashlib.sha256(text or b"").digest() for text in texts.to_pylist()], pa.binary())
+
+
+def _outlines(texts: DataFrame, splitter: WordSplitter, frequent: pa.Array) -> DataFrame:
+    """Replace each ``text`` by its ``outline`` and its ``digest``."""
+
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, _LOOKUP_BYTES):
+                words, offsets = splitter.split(part["text"])
+                ranks = _as_varints(pc.index_in(words, frequent).fill_null(-1).to_numpy() + 1, offsets)
+                yield pa.record_batch({"row_key": part["row_key"], "outline": ranks, "digest": _digests(part["text"])})
+
+    return texts.mapInArrow(outline, texts.select("row_key").schema.add("outline", "binary").add("digest", "binary"))
+
+
+def _assemble(rows: pa.RecordBatch, frequent_ids: pa.ChunkedArray) -> pa.Array:
+    """Each outline's ids: those of its frequent words, and in the gaps those of its rare words in turn."""
+    ranks, offsets = _from_varints(rows["outline"])
+    ranks[ranks == 0] = len(frequent_ids) + 1 + np.arange(np.count_nonzero(ranks == 0))
+    rare_ids = arrays.as_lists(rows["rare_ids"].flatten(), arrays.offsets_of(rows["rare_sizes"].flatten().to_numpy()))
+    word_ids = pa.concat_arrays([ids.cast(rare_ids.type) for ids in (*frequent_ids.chunks, rare_ids)]).take(ranks - 1)
     return arrays.as_lists(word_ids.flatten(), arrays.list_offsets(word_ids)[offsets])
 
 
@@ -100,23 +121,23 @@ def encode_pieces(
     splitter, decoder = WordSplitter(model, max_word_bytes), PieceDecoder(model)
     texts = with_binary_text(docs.select(row_key(), F.make_valid_utf8(F.col("text").cast("string")).alias("text")))
     lexicon = segment_words(stored(_word_counts(texts, splitter)), model)
-    frequent = _frequent_words(lexicon, frequent_bytes)
+    frequent, frequent_ids = _frequent_words(lexicon, frequent_bytes).columns
 
-    rare = _rare_words(texts, splitter, frequent["word"]).join(lexicon.select("word", "ids").hint("merge"), "word")
-    in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"].alias("rare_ids")
-    # Texts cross their one shuffle compressed, since the shuffle's own codec gains little on prose.
-    packed = map_texts(texts, _compress, "packed binary, size int")
-    joined = join_summary(packed, rare.groupBy("row_key").agg(in_order), "row_key", "left")
+    rare = _rare_words(texts, splitter, frequent).join(lexicon.select("word", "ids").hint("merge"), "word")
+    in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"]
+    sizes = F.transform(in_order, lambda ids: F.size(ids))
+    gaps = rare.groupBy("row_key").agg(F.flatten(in_order).alias("rare_ids"), sizes.alias("rare_sizes"))
+    joined = join_summary(_outlines(texts, splitter, frequent), gaps, "row_key", "left")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(_decompress(batch), _LOOKUP_BYTES):
-                ids = _assemble(part, splitter, frequent)
-                round_trip = pc.equal(decoder.decode(ids), part["text"])
+            for part in slices(batch, column="outline"):
+                ids = _assemble(part, frequent_ids)
+                round_trip = pc.equal(_digests(decoder.decode(ids)), part["digest"])
                 yield pa.record_batch({"doc_id": part["doc_id"], "token_ids": ids, "round_trip": round_trip})
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, token_ids array<int>, round_trip boolean"
-    return joined.select("row_key.doc_id", "packed", "size", "rare_ids").mapInArrow(encode, schema)
+    return joined.select("row_key.doc_id", *joined.columns[1:]).mapInArrow(encode, schema)
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:

@@ -136,9 +136,11 @@ class Words:
         return arrays.as_binary(data, ends[offsets])
 
 
-def slices(batch: pa.RecordBatch, size: int = SLICE_BYTES, rows: int = _SLICE_ROWS) -> Iterator[pa.RecordBatch]:
-    """Runs of rows with up to ``size`` bytes of ``text``; a longer text is a run of its own."""
-    offsets, start = Texts.of(batch["text"]).offsets, 0
+def slices(
+    batch: pa.RecordBatch, size: int = SLICE_BYTES, rows: int = _SLICE_ROWS, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Runs of rows with up to ``size`` bytes in a column; a longer value is a run of its own."""
+    offsets, start = Texts.of(batch[column]).offsets, 0
     while start < batch.num_rows:
         fitting = np.searchsorted(offsets, offsets[start] + size, "right") - 1 - start
         count = min(max(fitting, 1), rows)
