@@ -17,8 +17,9 @@ from pentaframe.llm.texts import ALPHANUMERIC, Texts, Words, map_texts, with_bin
 WINDOW_WORDS = 13
 COVERAGE_PERCENT = 5
 
-# About so much benchmark text goes into one automaton, which takes some 100 times that in every task.
-SHARD_BYTES = 2**20
+# About so much benchmark text goes into one automaton. It takes some 10 times that in every task, and
+# 100 times while it is built.
+SHARD_BYTES = 4 * 2**20
 
 _SPANS = "array<struct<start: int, stop: int>>"
 _FINDINGS = f"n_words bigint, n_hit bigint, spans {_SPANS}, item_ids array<string>, longest_match int, cleaned binary"
@@ -68,9 +69,9 @@ class _ItemMatcher:
         longest = rows["longest_match"].fill_null(0).to_pylist()
         for origin, length in self._stretches(tokens, words.offsets):
             row = np.searchsorted(words.offsets, origin, "right") - 1
-            for start, stop, matched, numbers in self._automaton.windows_in(tokens[origin : origin + length].tolist()):
+            for start, stop, matched, number in self._automaton.windows_in(tokens[origin : origin + length].tolist()):
                 is_hit[origin + start : origin + stop] = True
-                items[row].update(self._item_ids[number] for number in numbers)
+                items[row].add(self._item_ids[number])
                 longest[row] = max(longest[row], matched)
 
         texts, n_hit = Texts.of(rows["text"]), arrays.sums_by(is_hit, words.offsets)

@@ -1,88 +1,109 @@
-"""The suffix automaton of several token sequences (Blumer et al. 1985), with their windows marked in it."""
+"""The suffix automaton of several token sequences (Blumer et al. 1985), with their windows marked in it.
 
-from collections import defaultdict
+It accepts exactly the stretches of the sequences, in at most twice as many states as they have tokens.
+A state stands for the stretches that end at the same places. They are suffixes of its longest one,
+down to one token more than the longest stretch of the state that it links to.
+"""
+
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 _ROOT = 0
 
 
-class SuffixAutomaton:
-    """Accepts exactly the stretches of the sequences, in at most twice as many states as they have tokens.
-
-    A state stands for the stretches that end at the same places. They are suffixes of its longest one,
-    down to one token more than the longest stretch of the state that it links to.
-    """
+class _Construction:
+    """The states of a growing automaton, to which sequences are added token by token."""
 
-    def __init__(self, sequences: Sequence[Sequence[int]], window: int):
-        self._moves: list[dict[int, int]] = [{}]
-        self._links, self._longest = [-1], [0]
+    def __init__(self, sequences: Sequence[Sequence[int]]):
+        self.moves: list[dict[int, int]] = [{}]
+        self.links, self.longest = array("i", [-1]), array("i", [0])
         for tokens in sequences:
             state = _ROOT
             for token in tokens:
                 state = self._extend(state, token)
-        self._windows = self._mark_windows(sequences, window)
-        self._nearest_marked = [_ROOT] * len(self._links)
-        for state in sorted(range(1, len(self._links)), key=self._longest.__getitem__):
-            self._nearest_marked[state] = state if state in self._windows else self._nearest_marked[self._links[state]]
 
     def _add_state(self, longest: int, link: int, moves: dict[int, int]) -> int:
-        self._longest.append(longest)
-        self._links.append(link)
-        self._moves.append(moves)
-        return len(self._links) - 1
+        self.longest.append(longest)
+        self.links.append(link)
+        self.moves.append(moves)
+        return len(self.links) - 1
 
     def _split(self, state: int, token: int) -> int:
         """The state whose longest stretch is that of ``state`` plus the token, split off if need be."""
-        target = self._moves[state][token]
-        if self._longest[target] == self._longest[state] + 1:
+        target = self.moves[state][token]
+        if self.longest[target] == self.longest[state] + 1:
             return target
-        clone = self._add_state(self._longest[state] + 1, self._links[target], dict(self._moves[target]))
-        self._links[target] = clone
-        while state >= 0 and self._moves[state].get(token) == target:
-            self._moves[state][token] = clone
-            state = self._links[state]
+        clone = self._add_state(self.longest[state] + 1, self.links[target], dict(self.moves[target]))
+        self.links[target] = clone
+        while state >= 0 and self.moves[state].get(token) == target:
+            self.moves[state][token] = clone
+            state = self.links[state]
         return clone
 
     def _extend(self, state: int, token: int) -> int:
-        if token in self._moves[state]:
+        if token in self.moves[state]:
             return self._split(state, token)
-        added = self._add_state(self._longest[state] + 1, _ROOT, {})
-        while state >= 0 and token not in self._moves[state]:
-            self._moves[state][token] = added
-            state = self._links[state]
+        added = self._add_state(self.longest[state] + 1, _ROOT, {})
+        while state >= 0 and token not in self.moves[state]:
+            self.moves[state][token] = added
+            state = self.links[state]
         if state >= 0:
-            self._links[added] = self._split(state, token)
+            self.links[added] = self._split(state, token)
         return added
 
-    def _mark_windows(self, sequences: Sequence[Sequence[int]], window: int) -> dict[int, dict[int, set[int]]]:
-        """By state and length, the sequences that have that stretch as a window. A short one is its own."""
-        marks = defaultdict(dict)
-        for number, tokens in enumerate(sequences):
-            state, length = _ROOT, min(window, len(tokens))
-            for read, token in enumerate(tokens, 1):
-                state = self._moves[state][token]
-                while self._longest[self._links[state]] >= length:
-                    state = self._links[state]
-                if read >= length:
-                    marks[state].setdefault(length, set()).add(number)
-        return dict(marks)
+    def window_states(self, tokens: Sequence[int], length: int) -> Iterator[int]:
+        """The state of every stretch of that length in one of the sequences."""
+        state = _ROOT
+        for read, token in enumerate(tokens, 1):
+            state = self.moves[state][token]
+            while self.longest[self.links[state]] >= length:
+                state = self.links[state]
+            if read >= length:
+                yield state
+
+
+class SuffixAutomaton:
+    """The finished automaton in flat arrays, which are cheap to send to tasks. A short sequence is its own window."""
+
+    def __init__(self, sequences: Sequence[Sequence[int]], window: int):
+        built = _Construction(sequences)
+        self._links, self._longest = built.links, built.longest
+        self._first_moves = array("i", accumulate(map(len, built.moves), initial=0))
+        self._tokens = array("i", (token for moves in built.moves for token in sorted(moves)))
+        self._targets = array("i", (moves[token] for moves in built.moves for token in sorted(moves)))
+
+        self._lengths = array("i", (min(window, len(tokens)) for tokens in sequences))
+        states = map(built.window_states, sequences, self._lengths)
+        marks = sorted((state, number) for number, own in enumerate(states) for state in set(own))
+        self._marked_states, self._marking_sequences = (array("i", (mark[side] for mark in marks)) for side in (0, 1))
+        self._nearest_marked, marked = array("i", [_ROOT]) * len(self._links), set(self._marked_states)
+        for state in sorted(range(1, len(self._links)), key=self._longest.__getitem__):
+            self._nearest_marked[state] = state if state in marked else self._nearest_marked[self._links[state]]
+
+    def _move(self, state: int, token: int) -> int:
+        """The state that the token leads to; the root, which no move leads to, if there is none."""
+        stop = self._first_moves[state + 1]
+        place = bisect_left(self._tokens, token, self._first_moves[state], stop)
+        return self._targets[place] if place < stop and self._tokens[place] == token else _ROOT
 
     def _longest_matches(self, tokens: Sequence[int]) -> Iterator[tuple[int, int]]:
         """After each token, the state and length of the longest stretch of a sequence that ends there."""
-        state = matched = 0
+        state, matched = _ROOT, 0
         for token in tokens:
-            while state != _ROOT and token not in self._moves[state]:
+            while (target := self._move(state, token)) == _ROOT and state != _ROOT:
                 state = self._links[state]
                 matched = self._longest[state]
-            if token in self._moves[state]:
-                state, matched = self._moves[state][token], matched + 1
+            state, matched = target, matched + (target != _ROOT)
             yield state, matched
 
-    def windows_in(self, tokens: Sequence[int]) -> Iterator[tuple[int, int, int, set[int]]]:
-        """Every occurrence of a window: its start and stop, the longest match that ends with it, its sequences."""
+    def windows_in(self, tokens: Sequence[int]) -> Iterator[tuple[int, int, int, int]]:
+        """Every occurrence of a window: its start and stop, the longest match that ends with it, and its sequence."""
         for stop, (state, matched) in enumerate(self._longest_matches(tokens), 1):
             while (state := self._nearest_marked[state]) != _ROOT:
-                for length, numbers in self._windows[state].items():
-                    if length <= matched:
-                        yield stop - length, stop, matched, numbers
+                first, last = (bisect_left(self._marked_states, bound) for bound in (state, state + 1))
+                for number in self._marking_sequences[first:last]:
+                    if self._lengths[number] <= matched:
+                        yield stop - self._lengths[number], stop, matched, number
                 state = self._links[state]

@@ -24,13 +24,13 @@ def test_automaton_reports_every_window_with_its_longest_match(items, stream, wi
     def occurs(start, stop, item):
         return tuple(stream[start:stop]) in brute_force.windows(item, stop - start)
 
-    expected = {}
+    expected = []
     for stop in range(1, len(stream) + 1):
         for number, item in enumerate(items):
             if 0 <= (start := stop - min(window, len(item))) < stop and occurs(start, stop, item):
                 longest = max(stop - first for first in range(stop) for other in items if occurs(first, stop, other))
-                expected.setdefault((start, stop, longest), set()).add(number)
-    assert {found[:3]: found[3] for found in SuffixAutomaton(items, window).windows_in(stream)} == expected
+                expected.append((start, stop, longest, number))
+    assert sorted(SuffixAutomaton(items, window).windows_in(stream)) == sorted(expected)
 
 
 def test_report_matches_brute_force(spark, corpus_dir):
