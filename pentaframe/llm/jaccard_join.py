@@ -95,8 +95,11 @@ def _tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
     roles = {
         "is_query": F.col("is_query") & (F.floor(F.col("tile") / width) == row),
         "is_indexed": F.col("tile") % width == column,
+        # One key for both: grouped by two columns, a home's tiles would stay in the task that joined them.
+        "tile": F.concat_ws(":", "home", "tile"),
     }
-    return join_summary(members, grids, "home").withColumn("tile", tile).withColumns(roles).drop("height", "width")
+    dealt = join_summary(members, grids, "home").withColumn("tile", tile)
+    return dealt.withColumns(roles).drop("home", "height", "width")
 
 
 def _roots(parents: np.ndarray, records: np.ndarray) -> np.ndarray:
@@ -139,10 +142,10 @@ def _link_classes(classes: DataFrame, percent: int, tile_shingles: int) -> DataF
     sets = classes.select("doc_id", "n_shingles", "members", "shared")
     tiles = _tiles(stored(_home_members(classes).join(sets.hint("merge"), "doc_id")), tile_shingles)
     schema = "doc_id bigint, root bigint, links bigint"
-    forests = stored(tiles.groupBy("home", "tile").applyInArrow(lambda tile: _search_tile(tile, percent), schema))
+    forests = stored(tiles.groupBy("tile").applyInArrow(lambda tile: _search_tile(tile, percent), schema))
     components = connected_components(forests.select("doc_id", "root")).withColumnRenamed("node", "doc_id")
-    facts = [classes.select("doc_id", "class", (F.col("members") - 1).alias("links")), forests, components]
-    stacked = facts[0].unionByName(facts[1], allowMissingColumns=True).unionByName(facts[2], allowMissingColumns=True)
+    within = classes.select("doc_id", "class", (F.col("members") - 1).alias("links"))
+    stacked = within.unionByName(forests, allowMissingColumns=True).unionByName(components, allowMissingColumns=True)
     return stacked.groupBy("doc_id").agg(
         F.max("class").alias("class"),
         F.coalesce(F.min("component"), "doc_id").alias("component_id"),
