@@ -227,9 +227,10 @@ QUALIFY row_number() OVER by_time = sightings
 """
 
 AREA_PRICE_REPORT = f"""
+WITH latest AS MATERIALIZED ({LISTING_TABLE_UPSERT}), stated_fees AS MATERIALIZED ({DETAIL_PAGE_FEES})
 SELECT area, building, count(*) AS homes, count(price) AS priced_homes, median(price::DOUBLE) AS median_price,
-       median(price / sqft) AS median_price_per_sqft, count(fee) AS fee_homes, median(fee::DOUBLE) AS median_fee
-FROM ({LISTING_TABLE_UPSERT}) JOIN listing_pages USING (page_id)
-LEFT JOIN (SELECT href, fee FROM ({DETAIL_PAGE_FEES}) WHERE fee > 0) USING (href)
+       median(price / sqft) AS median_price_per_sqft, count(*) FILTER (fee > 0) AS fee_homes,
+       median(fee::DOUBLE) FILTER (fee > 0) AS median_fee
+FROM latest JOIN listing_pages USING (page_id) LEFT JOIN stated_fees USING (href)
 GROUP BY area, building
 """
