@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pentaframe.llm import arrays
 from pentaframe.llm.piece_lattice import segment_words
 from pentaframe.llm.piece_model import MAX_WORD_BYTES, PieceDecoder, PieceModel, WordSplitter
-from pentaframe.llm.steps import join_summary, row_key, stored
+from pentaframe.llm.steps import row_key, stored_as_table
 from pentaframe.llm.texts import Texts, slices, with_binary_text
 from pentaframe.operators.arrow_batches import replace_columns
 
@@ -120,14 +120,14 @@ def encode_pieces(
     """
     splitter, decoder = WordSplitter(model, max_word_bytes), PieceDecoder(model)
     texts = with_binary_text(docs.select(row_key(), F.make_valid_utf8(F.col("text").cast("string")).alias("text")))
-    lexicon = segment_words(stored(_word_counts(texts, splitter)), model)
+    lexicon = segment_words(stored_as_table(_word_counts(texts, splitter)), model)
     frequent, frequent_ids = _frequent_words(lexicon, frequent_bytes).columns
 
     rare = _rare_words(texts, splitter, frequent).join(lexicon.select("word", "ids").hint("merge"), "word")
     in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"]
     sizes = F.transform(in_order, lambda ids: F.size(ids))
     gaps = rare.groupBy("row_key").agg(F.flatten(in_order).alias("rare_ids"), sizes.alias("rare_sizes"))
-    joined = join_summary(_outlines(texts, splitter, frequent), gaps, "row_key", "left")
+    joined = _outlines(texts, splitter, frequent).join(stored_as_table(gaps).hint("merge"), "row_key", "left")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -4,9 +4,8 @@ A word's substrings are exploded and joined to the piece table. Those that match
 lattice, and a fold over them keeps the best path to every position.
 
 With a unigram model the best path has the greatest sum of scores. The scores of a BPE model are only an
-order of merges, and adding them up would give other ids than the model was trained on. A sequence of
-pieces is the BPE encoding exactly if no two neighbours would have merged across their border, so there
-the fold forbids such steps instead, and just that one path survives.
+order of merges, and adding them up would give other ids than the model was trained on. Its lattice is
+therefore first pruned to the edges that this order allows, which leaves the fold a single path.
 """
 
 import math
@@ -18,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pentaframe.llm.piece_model import PieceModel
-from pentaframe.llm.steps import stored
+from pentaframe.llm.steps import stored_as_table
 from pentaframe.workspace import settings, shuffle_partitions
 
 # A task holds the lattices of so many characters, which is few enough to gather them without sorting.
@@ -27,7 +26,7 @@ _GATHER_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
 
 
 def _piece_table(spark: SparkSession, model: PieceModel) -> DataFrame:
-    schema = StructType.fromDDL("text string, id int, score float, first array<float>, last array<float>")
+    schema = StructType.fromDDL("text string, id int, cost float")
     return spark.createDataFrame(pa.Table.from_pylist(list(model.piece_rows()), to_arrow_schema(schema)), schema)
 
 
@@ -43,25 +42,25 @@ def lattice_edges(words: DataFrame, model: PieceModel) -> DataFrame:
     # The piece table is the model's fixed vocabulary.
     matched = substrings.join(F.broadcast(_piece_table(words.sparkSession, model)), "text", "left")
     edges = matched.where(F.col("id").isNotNull() | (stop - start == 1))
-    return edges.select(*words.columns, F.struct(stop, start, "id", "score", "first", "last").alias("edge"))
+    return edges.select(*words.columns, F.struct("cost", start, stop, "id").alias("edge"))
 
 
-def _would_merge(edges: Column, left: Column, right: Column) -> Column:
-    """Whether BPE would join a last part of ``left`` to a first part of ``right`` before both are complete.
+def _allowed_by_merges(edges: Column) -> Column:
+    """The edges that BPE ends up with, from edges sorted by cost and then from left to right.
 
-    Of two merges with the same score, the one further left comes first.
+    In that order, an edge whose two ends are still borders removes the borders inside it.
     """
-    border = right["start"]
 
-    def comes_first(across: Column) -> Column:
-        return (
-            (across["stop"] > border)
-            & (across["start"] < border)
-            & (across["score"] > F.get(left["last"], border - across["start"] - 1))
-            & (across["score"] >= F.get(right["first"], across["stop"] - border - 1))
-        )
+    def fits(borders: Column, edge: Column) -> Column:
+        return borders[edge["start"]] & borders[edge["stop"]]
 
-    return (border > 0) & F.exists(edges, comes_first).eqNullSafe(True)
+    def merge(borders: Column, edge: Column) -> Column:
+        start, stop = edge["start"], edge["stop"]
+        merged = F.transform(borders, lambda is_border, place: is_border & ((place <= start) | (place >= stop)))
+        return F.when((stop - start > 1) & fits(borders, edge), merged).otherwise(borders)
+
+    everywhere = F.array_repeat(F.lit(True), F.length("word") + 1)
+    return F.aggregate(edges, everywhere, merge, lambda borders: F.filter(edges, lambda edge: fits(borders, edge)))
 
 
 def _edge_ids(edge: Column, first_byte_id: int) -> Column:
@@ -74,22 +73,23 @@ def _edge_ids(edge: Column, first_byte_id: int) -> Column:
 
 
 def _viterbi(edges: Column, model: PieceModel) -> Column:
-    """The ids on the best path through edges sorted by ``stop``. Entry ``i`` of the state is the path to ``i``."""
-    unknown_score = min(score for _, score in model.pieces.values()) - 10
+    """The ids on the cheapest path through the edges. Entry ``i`` of the state is the best path to position ``i``."""
+    unknown_cost = F.lit(10 - min(score for _, score in model.pieces.values())).cast("float")
+
+    def by_end(left: Column, right: Column) -> Column:
+        ahead = left["stop"] - right["stop"]
+        return F.when(ahead == 0, left["start"] - right["start"]).otherwise(ahead)
 
     def relax(paths: Column, edge: Column) -> Column:
-        before, is_new = paths[edge["start"]], F.size(paths) == edge["stop"]
-        total = (before["total"] + F.coalesce(edge["score"], F.lit(unknown_score).cast("float"))).alias("total")
-        ids = F.concat(before["ids"], _edge_ids(edge, model.first_byte_id)).alias("ids")
-        path = F.array(F.struct(total, ids, edge["last"].alias("last")))
-        if model.is_bpe:
-            return F.when(is_new & ~_would_merge(edges, before, edge), F.concat(paths, path)).otherwise(paths)
-        is_better = is_new | (total > F.element_at(paths, -1)["total"])
-        return F.when(is_better, F.concat(F.slice(paths, 1, edge["stop"]), path)).otherwise(paths)
+        before = paths[edge["start"]]
+        total = (before["total"] + F.coalesce(edge["cost"], unknown_cost)).alias("total")
+        path = F.struct(total, F.concat(before["ids"], _edge_ids(edge, model.first_byte_id)).alias("ids"))
+        # Positions at which no edge ends are filled with nulls.
+        improved = F.array_insert(F.slice(paths, 1, edge["stop"]), edge["stop"] + 1, path)
+        return F.when(total >= F.get(paths, edge["stop"])["total"], paths).otherwise(improved)
 
-    empty_path = F.array(F.struct(F.lit(0), F.array(), F.array()))
-    start = empty_path.cast("array<struct<total: float, ids: array<int>, last: array<float>>>")
-    return F.aggregate(edges, start, relax, lambda paths: F.element_at(paths, -1)["ids"])
+    start = F.array(F.struct(F.lit(0), F.array())).cast("array<struct<total: float, ids: array<int>>>")
+    return F.aggregate(F.array_sort(edges, by_end), start, relax, lambda paths: F.element_at(paths, -1)["ids"])
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -100,5 +100,6 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     dealt = words.repartition(max(math.ceil(characters / _TASK_CHARACTERS), shuffle_partitions(spark)), "word")
     edges = F.sort_array(F.collect_list("edge")).alias("edges")
     lattices = lattice_edges(dealt, model).groupBy(*words.columns).agg(edges)
+    allowed = _allowed_by_merges(F.col("edges")) if model.is_bpe else F.col("edges")
     with settings(spark, _GATHER_IN_MEMORY):
-        return stored(lattices.select(*words.columns, _viterbi(F.col("edges"), model).alias("ids")))
+        return stored_as_table(lattices.select(*words.columns, _viterbi(allowed, model).alias("ids")))

@@ -4,6 +4,7 @@ import math
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -45,31 +46,20 @@ class PieceModel:
         # A unigram model's scores are log probabilities; those of a BPE model are negated ranks.
         return cls(pieces, first_byte_id, all(score.is_integer() for _, score in pieces.values()))
 
-    def _absorptions(self, piece: str) -> tuple[list[float], list[float]] | None:
-        """Replay the merges that build a piece, or give None if none do.
-
-        By length, the result has the score of the merge that absorbs the piece's first part of that length,
-        and likewise its last: minus infinity for the piece itself, infinity where there never is such a part.
-        """
-        parts = list(piece)
-        first, last = ([math.inf] * (len(piece) - 1) + [-math.inf] for _ in range(2))
+    def _completion_score(self, piece: str) -> float:
+        """The lowest score among the merges by which BPE builds a piece; minus infinity if it never does."""
+        parts, lowest = list(piece), self.pieces[piece][1]
         while len(parts) > 1:
-            scores = [self.pieces.get(left + right, (0, -math.inf))[1] for left, right in zip(parts, parts[1:])]
-            place = scores.index(max(scores))
-            if scores[place] == -math.inf:
-                return None
-            if place == 0:
-                first[len(parts[0]) - 1] = scores[place]
-            if place == len(parts) - 2:
-                last[len(parts[-1]) - 1] = scores[place]
+            scores = [self.pieces.get(left + right, (0, -math.inf))[1] for left, right in pairwise(parts)]
+            place, lowest = scores.index(max(scores)), min(lowest, max(scores))
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        return first, last
+        return lowest
 
     def piece_rows(self) -> Iterator[dict]:
-        """The rows of the piece table: ``text``, ``id``, ``score``, and for BPE the absorptions at both ends."""
+        """The ``text``, ``id`` and ``cost``, which is the negated score, of every piece that an encoding can hold."""
         for text, (number, score) in self.pieces.items():
-            if ends := self._absorptions(text) if self.is_bpe else ([], []):
-                yield {"text": text, "id": number, "score": score, "first": ends[0], "last": ends[1]}
+            if math.isfinite(cost := -(self._completion_score(text) if self.is_bpe else score)):
+                yield {"text": text, "id": number, "cost": cost}
 
 
 def load_piece_model(path: str | None = None) -> PieceModel:
@@ -83,7 +73,7 @@ class WordSplitter:
     """Cuts texts between two characters that no piece has side by side, so no segmentation is lost."""
 
     def __init__(self, model: PieceModel, max_word_bytes: int = MAX_WORD_BYTES):
-        pairs = {pair for text in model.pieces for pair in zip(text.encode(), text.encode()[1:])}
+        pairs = {pair for text in model.pieces for pair in pairwise(text.encode())}
         may_cut = np.ones((256, 256), bool)
         may_cut[:, 0x80:0xC0] = False
         for pair in pairs:

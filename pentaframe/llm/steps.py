@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pentaframe.workspace import checkpointed, settings
+from pentaframe.workspace import checkpointed, scratch_folder, settings
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -17,6 +17,17 @@ def stored(df: DataFrame) -> DataFrame:
         return checkpointed(df.select("*"))
 
 
+def stored_as_table(df: DataFrame) -> DataFrame:
+    """Like :func:`stored`, but as Parquet, in which lists of small numbers take a third of the space.
+
+    Spark's cleaner does not know the table, so it stays in the shared folder.
+    """
+    spark, path = df.sparkSession, scratch_folder(df.sparkSession)
+    with settings(spark, _RELEASE_SHUFFLES):
+        df.select("*").write.parquet(path, compression="zstd")
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join rows, in which any key may be hot, to a table that sums them up by key and grows with them.
 
