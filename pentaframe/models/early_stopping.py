@@ -65,6 +65,7 @@ def _train(examples: DataFrame, key: str, run: TrainingRun, schedule: Schedule)
     """Train from the run's last finished epoch on, and give the best epoch."""
     epoch, seed = run.finished_epochs(), schedule.seed
     network, (best_loss, best_epoch) = run.network_after(epoch), _best_so_far(run)
+    # A run that was cut short may have kept the network of an epoch that it never logged.
     run.keep(run.network_after(best_epoch), "best")
     waves = training_waves(examples.where(in_split(TRAIN)), [key], seed, schedule.shard_rows)
     while epoch < schedule.epochs and epoch - best_epoch < schedule.patience:

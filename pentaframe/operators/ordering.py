@@ -35,7 +35,7 @@ def with_row_index(df: DataFrame, order: Order, name: str = "row_index", start:
 
 
 def top_k(df: DataFrame, order: Order, k: int, name: str = "place", start: int = 1) -> DataFrame:
-    """The first ``k`` rows, numbered. Each task hands on its own best ``k``, so keep ``k`` small."""
+    """The first ``k`` rows, numbered. Each task hands on its own best ``k``, so keep ``k`` moderate."""
     place = F.row_number().over(Window.orderBy(*order)) + (start - 1)
     return df.orderBy(*order).limit(k).withColumn(name, place)
 

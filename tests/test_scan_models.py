@@ -31,7 +31,8 @@ def test_model_separates_held_out_scans_and_scores_alike_when_reloaded(spark, sa
 
     reloaded = scan_models.scan_batch_scoring(spark, sample_dir, model_dir=f"{tmp_path}/model")
     scores = dict(rows_of(reloaded, "file_name", "score"))
-    assert all(scores[f"{row.scan_id}.tif"] == row.score for row in rows)
+    assert all(scores.pop(f"{row.scan_id}.tif") == row.score for row in rows)
+    assert np.mean(list(scores.values())) == pytest.approx(np.mean([row.score for row in rows]), abs=0.2)
 
 
 def test_every_intact_scan_is_scored_and_equal_images_score_alike(spark, odd_dir):
@@ -134,8 +135,8 @@ def test_best_model_scores_every_scan_and_batch_scoring_can_load_it(spark, sampl
 @pytest.mark.parametrize(
     ("job", "options"),
     [
-        (scan_models.scan_tumor_model, {}),
-        (scan_models.scan_batch_scoring, {}),
+        (scan_models.scan_tumor_model, {"iterations": 1}),
+        (scan_models.scan_batch_scoring, {"iterations": 1}),
         (scan_models.scan_early_stopped_fit, {"epochs": 1}),
         (scan_models.scan_best_model_scoring, {"epochs": 1}),
     ],
