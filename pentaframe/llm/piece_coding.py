@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pentaframe.llm import arrays
 from pentaframe.llm.piece_lattice import segment_words
 from pentaframe.llm.piece_model import MAX_WORD_BYTES, PieceDecoder, PieceModel, WordSplitter
-from pentaframe.llm.steps import row_key, stored_as_table
+from pentaframe.llm.steps import prefer_small_batches, row_key, stored_as_table
 from pentaframe.llm.texts import Texts, slices, with_binary_text
 from pentaframe.operators.arrow_batches import replace_columns
 
@@ -118,6 +118,7 @@ def encode_pieces(
     A text of any length is encoded whole, and a null or empty one has no ids. Bytes that are not UTF-8
     become U+FFFD first. A repeated row repeats and a null id stays.
     """
+    prefer_small_batches(docs.sparkSession)
     splitter, decoder = WordSplitter(model, max_word_bytes), PieceDecoder(model)
     texts = with_binary_text(docs.select(row_key(), F.make_valid_utf8(F.col("text").cast("string")).alias("text")))
     lexicon = segment_words(stored_as_table(_word_counts(texts, splitter)), model)

@@ -87,7 +87,7 @@ class WordSplitter:
         data = np.insert(texts.data, texts.offsets[:-1][is_filled], SPACE)
         offsets = texts.offsets + arrays.offsets_of(is_filled)
         begins = np.ones(len(data) + 1, bool)
-        begins[1:-1] = self._may_cut.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        begins[1:-1] = self._may_cut[data[:-1].astype(np.uint16) << 8 | data[1:]]
         begins[offsets] = True
         bounds = np.flatnonzero(begins)
         for word in np.flatnonzero(np.diff(bounds) > self._max_word_bytes):

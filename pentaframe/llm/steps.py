@@ -1,11 +1,12 @@
 """Table steps that the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pentaframe.workspace import checkpointed, scratch_folder, settings
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -24,10 +25,19 @@ def stored_as_table(df: DataFrame) -> DataFrame:
     """
     spark, path = df.sparkSession, scratch_folder(df.sparkSession)
     with settings(spark, _RELEASE_SHUFFLES):
-        df.select("*").write.parquet(path, compression="zstd")
+        df.select("*").write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Lower the size of Arrow batches from Spark's 64 MiB, unless the session has chosen one.
+
+    A batch is held several times outside the heap. The setting stays, since results are computed later.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join rows, in which any key may be hot, to a table that sums them up by key and grows with them.
 

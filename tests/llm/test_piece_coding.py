@@ -11,6 +11,7 @@ from pentaframe.llm.piece_coding import decode_pieces, encode_pieces
 from pentaframe.llm.piece_lattice import segment_words
 from pentaframe.llm.piece_model import DEFAULT_MODEL_FILE, PieceModel
 from pentaframe.llm.reports import document_tokens
+from pentaframe.llm.steps import prefer_small_batches
 from tests.llm.corpora import documents, prose, read_column
 from tests.support import frame, rows_of
 
@@ -65,3 +66,12 @@ def test_decoding_skips_what_is_no_piece(spark, piece_model):
     rows = [(1, [1, hello, None, -5, 10**6, hello, 2]), (2, None), (3, [lone_byte])]
     decoded = decode_pieces(frame(spark, "doc_id bigint, token_ids array<int>", rows), piece_model)
     assert rows_of(decoded) == [(1, "Hello Hello"), (2, ""), (3, "�")]
+
+
+def test_small_arrow_batches_are_only_a_default(spark):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    prefer_small_batches(session)
+    assert session.conf.get(setting) == str(8 * 2**20)
+    session.conf.set(setting, "1000")
+    prefer_small_batches(session)
+    assert session.conf.get(setting) == "1000"
