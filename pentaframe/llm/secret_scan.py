@@ -15,7 +15,10 @@ from pentaframe.llm.steps import join_summary, restore_rows, row_key, stored, wh
 
 @dataclass(frozen=True)
 class SecretPattern:
-    """Matches are taken from the left without overlap, and count if their ``group`` has ``min_length``."""
+    """Matches are taken from the left without overlap.
+
+    The secret is the value in ``group``, which must end the match. It counts if it has ``min_length``.
+    """
 
     kind: str
     regex: str
@@ -38,7 +41,7 @@ FURTHER_PATTERNS = (
     SecretPattern("service", r"(?:gh[opsu]_|github_pat_|glpat-|xox[abps]-|[rs]k_live_|AIza)[A-Za-z0-9_-]{20,}"),
     SecretPattern("jwt", r"eyJ(?<![A-Za-z0-9_-]eyJ)[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}"),
     SecretPattern("bearer", r"Bearer ([A-Za-z0-9+/_.=-]{20,})", 1),
-    SecretPattern("url", r"://[^\s:/@]++:([^\s/@]{8,}+)@", 1),
+    SecretPattern("url", r"://[^\s:/@]++:([^\s/@<>]{8,}+)(?=@)", 1),
     SecretPattern("pem", r"-----BEGIN [A-Z ]{0,12}PRIVATE KEY-----([A-Za-z0-9+/=\s]{40,})", 1),
 )
 
@@ -70,7 +73,7 @@ def _matches(text: Column, pattern: SecretPattern) -> Column:
 
 
 def _candidates(docs: DataFrame, owner: str, repository: str) -> DataFrame:
-    """One row per match that is long enough, with its place and the hash of its value."""
+    """One row per value that is long enough, with its place and its hash."""
     value, text = F.col("found.value"), F.col("text").cast("string")
     holder = F.struct(F.col(owner).alias("owner"), F.col(repository).alias("repository")).alias("holder")
     by_pattern = F.posexplode(F.array(*(_matches(text, pattern) for pattern in PATTERNS))).alias("pattern", "matches")
@@ -81,14 +84,14 @@ def _candidates(docs: DataFrame, owner: str, repository: str) -> DataFrame:
         "holder",
         "pattern",
         "number",
-        F.length("found.gap").alias("gap"),
-        F.length("found.match").alias("length"),
+        (F.length("found.gap") + F.length("found.match")).alias("advance"),
+        F.length(value).alias("length"),
         (F.length(value) >= F.lit([pattern.min_length for pattern in PATTERNS])[F.col("pattern")]).alias("counts"),
         F.unhex(F.sha2(value, 256)).alias("value_hash"),
         (is_varied & ~value.rlike(_PLACEHOLDER_WORDS)).alias("looks_live"),
     )
     in_order = Window.partitionBy("row_key", "holder", "pattern").orderBy("number")
-    placed = described.distinct().withColumn("stop", F.sum(F.col("gap") + F.col("length")).over(in_order))
+    placed = described.distinct().withColumn("stop", F.sum("advance").over(in_order))
     start = (F.col("stop") - F.col("length")).alias("start")
     return placed.where("counts").select("row_key", "holder", "pattern", start, "stop", "value_hash", "looks_live")
 
@@ -119,10 +122,10 @@ def scan_secrets(
 ) -> DataFrame:
     """For every row its ``doc_id`` and the ``spans`` of its secrets, by start and then by pattern.
 
-    A span is a whole match: ``start`` and ``stop`` in code points, ``pattern``, ``kind``, ``is_base``, the
-    ``n_owners`` and ``n_repositories`` of its value, and a ``verdict``: example if it is widely held,
-    else live if it looks generated, else placeholder. ``owner`` and ``repository`` name columns, in
-    which null is one value of its own.
+    A span is a secret's value, without the name that it is assigned to. It has ``start`` and ``stop`` in
+    code points, ``pattern``, ``kind``, ``is_base``, the value's ``n_owners`` and ``n_repositories``, and a
+    ``verdict``: example if it is widely held, else live if it looks generated, else placeholder.
+    ``owner`` and ``repository`` name columns, in which null is one value of its own.
 
     A text of any length is read whole, and a null text has no spans. A null id stays. A repeated row
     repeats in the result, but adds no owner and no repository.

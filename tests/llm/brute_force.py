@@ -111,7 +111,7 @@ def base_secrets(corpus: Corpus) -> list[tuple]:
             "access": [match for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 18],
             "hex": [match for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 16],
         }
-        spans = [(kind, *match.span()) for kind, matches in kinds.items() for match in matches]
+        spans = [(kind, *match.span(match.re.groups)) for kind, matches in kinds.items() for match in matches]
         listed = ",".join(f"{kind}:{start}:{stop}" for kind, start, stop in sorted(spans, key=lambda span: span[1]))
         rows.append((doc_id, *map(len, kinds.values()), sha256(listed)))
     return rows

@@ -23,7 +23,7 @@ def test_planted_cases_go_and_clean_documents_pass_unchanged(spark, tmp_path, pi
     assert all(stage.columns == ["doc_id", "text", "lang", "source", "n_chars"] for stage in kept)
     survivors = [{doc_id for (doc_id,) in rows_of(stage, "doc_id")} - set(clean) for stage in kept]
     assert survivors == [{80, 81, 82, 83}, {82, 83}, {83}, {83}]
-    assert dict(rows_of(decode_pieces(tokens, piece_model))) == clean | {83: f"{prose(900, 83)} <SECRET> "}
+    assert dict(rows_of(decode_pieces(tokens, piece_model))) == clean | {83: f"{prose(900, 83)} token=<SECRET> "}
 
 
 @pytest.fixture(scope="module")
