@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pentaframe.llm import arrays
 from pentaframe.llm.piece_lattice import segment_words
-from pentaframe.llm.piece_model import MAX_WORD_BYTES, PieceDecoder, PieceModel, WordSplitter
+from pentaframe.llm.piece_model import PieceDecoder, PieceModel, WordSplitter
 from pentaframe.llm.steps import prefer_small_batches, row_key, stored_as_table
 from pentaframe.llm.texts import Texts, slices, with_binary_text
 from pentaframe.operators.arrow_batches import replace_columns
@@ -106,20 +106,17 @@ def _assemble(rows: pa.RecordBatch, frequent_ids: pa.ChunkedArray) -> pa.Array:
     return arrays.as_lists(word_ids.flatten(), arrays.list_offsets(word_ids)[offsets])
 
 
-def encode_pieces(
-    docs: DataFrame, model: PieceModel, frequent_bytes: int = FREQUENT_BYTES, max_word_bytes: int = MAX_WORD_BYTES
-) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: PieceModel, frequent_bytes: int = FREQUENT_BYTES) -> DataFrame:
     """For every row its ``doc_id``, its ``token_ids``, and whether decoding them gives the text: ``round_trip``.
 
-    The ids are SentencePiece's own, with two exceptions that both decode exactly: U+2581 is spelled in
-    bytes and not taken for a space, and a run of over ``max_word_bytes`` that pieces could span at every
-    character is segmented in parts. ``frequent_bytes`` does not affect the result.
+    The ids are SentencePiece's own, for words of any length. The one exception is U+2581, which is spelled
+    in bytes and not taken for a space, so that it decodes exactly. ``frequent_bytes`` does not affect the result.
 
     A text of any length is encoded whole, and a null or empty one has no ids. Bytes that are not UTF-8
     become U+FFFD first. A repeated row repeats and a null id stays.
     """
     prefer_small_batches(docs.sparkSession)
-    splitter, decoder = WordSplitter(model, max_word_bytes), PieceDecoder(model)
+    splitter, decoder = WordSplitter(model), PieceDecoder(model)
     texts = with_binary_text(docs.select(row_key(), F.make_valid_utf8(F.col("text").cast("string")).alias("text")))
     lexicon = segment_words(stored_as_table(_word_counts(texts, splitter)), model)
     frequent, frequent_ids = _frequent_words(lexicon, frequent_bytes).columns

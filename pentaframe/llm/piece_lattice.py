@@ -16,10 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pentaframe.llm.long_words import segment_long_word
 from pentaframe.llm.piece_model import PieceModel
 from pentaframe.llm.steps import stored_as_table
+from pentaframe.operators.arrow_batches import replace_columns
 from pentaframe.workspace import settings, shuffle_partitions
 
+# A fold takes time that grows with the square of a word's length, so longer words go to ``long_words``.
+FOLD_CHARACTERS = 128
+
 # A task holds the lattices of so many characters, which is few enough to gather them without sorting.
 _TASK_CHARACTERS = 100_000
 _GATHER_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(_TASK_CHARACTERS)}
@@ -27,16 +32,16 @@ _GATHER_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
 
 def _piece_table(spark: SparkSession, model: PieceModel) -> DataFrame:
     schema = StructType.fromDDL("text string, id int, cost float")
-    return spark.createDataFrame(pa.Table.from_pylist(list(model.piece_rows()), to_arrow_schema(schema)), schema)
+    rows = [{"text": text, "id": model.pieces[text][0], "cost": cost} for text, cost in model.costs.items()]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 
 def lattice_edges(words: DataFrame, model: PieceModel) -> DataFrame:
     """Each row once for every piece in its ``word``. A character that is no piece is an ``edge`` with a null id."""
-    longest = max(map(len, model.pieces))
     start, stop = F.col("start"), F.col("stop")
     substrings = (
         words.withColumn("stop", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("start", F.explode(F.sequence(F.greatest(stop - longest, F.lit(0)), stop - 1)))
+        .withColumn("start", F.explode(F.sequence(F.greatest(stop - model.longest_piece, F.lit(0)), stop - 1)))
         .withColumn("text", F.substring("word", start + 1, stop - start))
     )
     # The piece table is the model's fixed vocabulary.
@@ -74,7 +79,7 @@ def _edge_ids(edge: Column, first_byte_id: int) -> Column:
 
 def _viterbi(edges: Column, model: PieceModel) -> Column:
     """The ids on the cheapest path through the edges. Entry ``i`` of the state is the best path to position ``i``."""
-    unknown_cost = F.lit(10 - min(score for _, score in model.pieces.values())).cast("float")
+    unknown_cost = F.lit(model.unknown_cost).cast("float")
 
     def by_end(left: Column, right: Column) -> Column:
         ahead = left["stop"] - right["stop"]
@@ -92,14 +97,31 @@ def _viterbi(edges: Column, model: PieceModel) -> Column:
     return F.aggregate(F.array_sort(edges, by_end), start, relax, lambda paths: F.element_at(paths, -1)["ids"])
 
 
-def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add the ``ids`` of its pieces to each distinct, non-empty ``word`` of a stored table, and store that."""
-    spark = words.sparkSession
-    characters = words.agg(F.sum(F.length("word"))).first()[0] or 0
-    # Words are dealt out before they are exploded, so their edges are grouped where they arise.
-    dealt = words.repartition(max(math.ceil(characters / _TASK_CHARACTERS), shuffle_partitions(spark)), "word")
+def _folded(words: DataFrame, model: PieceModel) -> DataFrame:
     edges = F.sort_array(F.collect_list("edge")).alias("edges")
-    lattices = lattice_edges(dealt, model).groupBy(*words.columns).agg(edges)
+    lattices = lattice_edges(words, model).groupBy(*words.columns).agg(edges)
     allowed = _allowed_by_merges(F.col("edges")) if model.is_bpe else F.col("edges")
+    return lattices.select(*words.columns, _viterbi(allowed, model).alias("ids"))
+
+
+def _walked(words: DataFrame, model: PieceModel) -> DataFrame:
+    def segment(rows: pa.RecordBatch) -> list[pa.Array]:
+        return [pa.array([segment_long_word(word, model) for word in rows["word"].to_pylist()], pa.list_(pa.int32()))]
+
+    return replace_columns(words, [], "ids array<int>", segment)
+
+
+def segment_words(words: DataFrame, model: PieceModel, fold_characters: int = FOLD_CHARACTERS) -> DataFrame:
+    """Add the ``ids`` of its pieces to each distinct, non-empty ``word`` of a stored table, and store that.
+
+    ``fold_characters`` bounds the words that Spark folds, and does not affect the result.
+    """
+    spark, length = words.sparkSession, F.length("word")
+    is_short = length <= fold_characters
+    totals = words.agg(F.sum(F.when(is_short, length)), F.sum(F.when(~is_short, length))).first()
+    short_tasks, long_tasks = (math.ceil((characters or 1) / _TASK_CHARACTERS) for characters in totals)
+    # Words are dealt out before they are exploded, so their edges are grouped where they arise.
+    short = words.where(is_short).repartition(max(short_tasks, shuffle_partitions(spark)), "word")
+    long = words.where(~is_short).repartition(long_tasks)
     with settings(spark, _GATHER_IN_MEMORY):
-        return stored_as_table(lattices.select(*words.columns, _viterbi(allowed, model).alias("ids")))
+        return stored_as_table(_folded(short, model).union(_walked(long, model)))

@@ -2,8 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
@@ -16,9 +16,6 @@ from pentaframe.llm.texts import SPACE, Texts
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 
-# The lattice of a word grows with the square of its length, so longer words are cut after so many bytes.
-MAX_WORD_BYTES = 128
-
 _SPACE_MARK = "\u2581"
 
 
@@ -55,11 +52,21 @@ class PieceModel:
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
         return lowest
 
-    def piece_rows(self) -> Iterator[dict]:
-        """The ``text``, ``id`` and ``cost``, which is the negated score, of every piece that an encoding can hold."""
-        for text, (number, score) in self.pieces.items():
-            if math.isfinite(cost := -(self._completion_score(text) if self.is_bpe else score)):
-                yield {"text": text, "id": number, "cost": cost}
+    @cached_property
+    def costs(self) -> dict[str, float]:
+        """The negated score of every piece that an encoding can hold."""
+        scores = {text: self._completion_score(text) if self.is_bpe else own for text, (_, own) in self.pieces.items()}
+        return {text: -score for text, score in scores.items() if math.isfinite(score)}
+
+    @cached_property
+    def unknown_cost(self) -> float:
+        """The cost of a character that is no piece, which SentencePiece sets at 10 more than the dearest piece."""
+        return 10 - min(score for _, score in self.pieces.values())
+
+    @cached_property
+    def longest_piece(self) -> int:
+        """The most characters that a piece has."""
+        return max(map(len, self.pieces))
 
 
 def load_piece_model(path: str | None = None) -> PieceModel:
@@ -72,13 +79,13 @@ def load_piece_model(path: str | None = None) -> PieceModel:
 class WordSplitter:
     """Cuts texts between two characters that no piece has side by side, so no segmentation is lost."""
 
-    def __init__(self, model: PieceModel, max_word_bytes: int = MAX_WORD_BYTES):
+    def __init__(self, model: PieceModel):
         pairs = {pair for text in model.pieces for pair in pairwise(text.encode())}
         may_cut = np.ones((256, 256), bool)
         may_cut[:, 0x80:0xC0] = False
         for pair in pairs:
             may_cut[pair] = False
-        self._may_cut, self._max_word_bytes = may_cut.ravel(), max_word_bytes
+        self._may_cut = may_cut.ravel()
 
     def split(self, column: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of valid UTF-8 texts end to end, and their offsets. A text gets a leading space unless empty."""
@@ -90,10 +97,6 @@ class WordSplitter:
         begins[1:-1] = self._may_cut[data[:-1].astype(np.uint16) << 8 | data[1:]]
         begins[offsets] = True
         bounds = np.flatnonzero(begins)
-        for word in np.flatnonzero(np.diff(bounds) > self._max_word_bytes):
-            characters = bounds[word] + np.flatnonzero(data[bounds[word] : bounds[word + 1]] & 0xC0 != 0x80)
-            begins[characters] = arrays.changes((characters - bounds[word]) // self._max_word_bytes)
-        bounds = np.flatnonzero(begins)
         return arrays.as_binary(data, bounds), np.searchsorted(bounds, offsets)
 
 

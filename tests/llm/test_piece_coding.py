@@ -8,7 +8,7 @@ import pytest
 import sentencepiece
 
 from pentaframe.llm.piece_coding import decode_pieces, encode_pieces
-from pentaframe.llm.piece_lattice import segment_words
+from pentaframe.llm.piece_lattice import FOLD_CHARACTERS, segment_words
 from pentaframe.llm.piece_model import DEFAULT_MODEL_FILE, PieceModel
 from pentaframe.llm.reports import document_tokens
 from pentaframe.llm.steps import prefer_small_batches
@@ -36,13 +36,22 @@ def test_glued_pieces_and_runs_through_the_join(spark, piece_model, processor, f
     assert rows_of(encoded, "doc_id", "token_ids") == list(enumerate(processor.encode(texts)))
 
 
+def test_words_too_long_for_the_fold_get_the_ids_of_sentencepiece(spark, piece_model, processor):
+    draw = random.Random(0)
+    texts = [f"a{sign * length}b" for sign in [*" -=.*_#a", "th", "éa"] for length in (127, 128, 129, 300, 1001)]
+    texts += ["".join(draw.choices(letters, k=20_000)) for letters in ("ACGT", "etaoin", " -", "оеаинт")]
+    encoded = encode_pieces(documents(spark, dict(enumerate(texts))), piece_model)
+    assert rows_of(encoded, "doc_id", "token_ids") == list(enumerate(processor.encode(texts)))
+
+
 def test_long_and_odd_texts_decode_exactly(spark, piece_model):
     corpus = dict(enumerate(["", " ", "  a ", "▁a ▁", "\0<s></s><0x41>", "éa" * 300_000, prose(200_000, 1)]))
     encoded = encode_pieces(documents(spark, corpus), piece_model)
     assert dict(rows_of(decode_pieces(encoded.where("round_trip"), piece_model))) == corpus
 
 
-def test_a_unigram_model_takes_the_path_with_the_greatest_score(spark):
+@pytest.mark.parametrize("fold_characters", [0, FOLD_CHARACTERS])
+def test_a_unigram_model_takes_the_path_with_the_greatest_score(spark, fold_characters):
     draw, texts = random.Random(0), ["a", "b", "ab", "ba", "aa", "aab", "bab", "abab"]
     model = PieceModel({text: (300 + n, -draw.uniform(1, 4)) for n, text in enumerate(texts)}, 3, is_bpe=False)
 
@@ -53,7 +62,8 @@ def test_a_unigram_model_takes_the_path_with_the_greatest_score(spark):
             yield from (model.pieces[text][1] + rest for rest in totals(word[len(text) :]))
 
     words = {"".join(draw.choices("ab", k=draw.randint(1, 11))) for _ in range(200)}
-    segmented = dict(segment_words(frame(spark, "word string", [(word,) for word in [*words, "aéb"]]), model).collect())
+    table = frame(spark, "word string", [(word,) for word in [*words, "aéb"]])
+    segmented = dict(segment_words(table, model, fold_characters).collect())
     assert segmented.pop("aéb") == [300, 3 + 0xC3, 3 + 0xA9, 301]
     for word, ids in segmented.items():
         path = [texts[number - 300] for number in ids]
