@@ -34,7 +34,7 @@ CASES = {
     "benchmark": (_overlap, "n_hit", [[2, 2], [2, 2], [2]]),
     "licenses": (scan_licenses, "size(spans)", [[1, 1], [1, 1], [1]]),
     "repetition": (apply_repetition_rules, "kept", [[True, True], [True, True], [True]]),
-    "secrets": (scan_secrets, "get(spans, 0).start", [[12, 12], [12, 12], [12]]),
+    "secrets": (scan_secrets, "get(spans, 0).start", [[18, 18], [18, 18], [18]]),
     "passages": (remove_repeated_passages, "size(spans)", [[0, 0], [0, 0], [1]]),
     "quality": (_quality, "kept", [[True, True], [True, True], [True]]),
     "similarity": (jaccard_components, "component_id", [[None, None], [1], [1]]),
