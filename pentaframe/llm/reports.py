@@ -79,13 +79,20 @@ def repetition_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Report each document's secrets by kind and place, and how many are judged live."""
+    """Report each document's secrets by kind and place, and how many are judged live.
+
+    The place of a base shape is its whole match, so that of an assignment starts at the assigned name.
+    """
 
     def of_kind(kind: str) -> Column:
         return _count(F.filter("spans", lambda span: span["kind"] == kind)).alias(f"n_{kind}")
 
+    def widened(span: Column) -> Column:
+        return span.withField("start", F.when(span["is_base"], span["match_start"]).otherwise(span["start"]))
+
     def listed(spans: Column) -> Column:
-        places = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["stop"]))
+        in_order = F.sort_array(F.transform(spans, widened))
+        places = F.transform(in_order, lambda span: F.concat_ws(":", span["kind"], span["start"], span["stop"]))
         return F.array_join(places, ",")
 
     return scan_secrets(read_documents(spark, input_dir)).select(
