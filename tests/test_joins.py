@@ -1,7 +1,10 @@
 """Joins give what a plain join gives, and stay balanced under a hot key."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from pentaframe.operators import joins
@@ -65,3 +68,20 @@ def test_sums_over_more_partitions_than_one_step_merges(spark):
         return sum((np.array([batch.num_rows, sum(batch["id"].to_pylist())]) for batch in batches), np.zeros(2))
 
     assert list(sum_over_partitions(spark.range(30, numPartitions=40), count_and_sum, 2)) == [30, 435]
+
+
+def _sum_of_ones(spark, partitions, size):
+    """The sum of one array of ones per partition on four cores, and how many arrays were shuffled and collected."""
+    frame_type = type(spark.range(0))
+    with (
+        patch.object(SparkContext, "defaultParallelism", 4),
+        patch.object(frame_type, "repartition", autospec=True, side_effect=frame_type.repartition) as shuffle,
+        patch.object(frame_type, "collect", autospec=True, side_effect=frame_type.collect) as collect,
+    ):
+        total = sum_over_partitions(spark.range(partitions, numPartitions=partitions), lambda _: np.ones(size), size)
+    return total, *(sum(call.args[0].count() for call in step.call_args_list) for step in (shuffle, collect))
+
+
+def test_no_more_arrays_are_shuffled_than_there_are_cores(spark):
+    total, shuffled, _ = _sum_of_ones(spark, 40, 50_000)
+    assert (total == 40).all() and shuffled <= 4
