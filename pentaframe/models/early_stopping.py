@@ -1,7 +1,7 @@
 """Training a binary classifier epoch by epoch until its validation loss stops falling."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +15,7 @@ from pentaframe.models.training_run import TrainingRun, fingerprint
 from pentaframe.operators.metrics import binary_accuracy, log_loss
 from pentaframe.operators.sampling import TRAIN, VALIDATION, in_split
 from pentaframe.sources.output import OutputFolder
+from pentaframe.workspace import checkpointed, stored_by
 
 EPOCH_MEASURES = ("loss", "accuracy", "val_loss", "val_accuracy")
 
@@ -61,18 +62,34 @@ def _copy(examples: DataFrame, number: int) -> DataFrame:
     return examples.where(F.col("copy_no") == number) if "copy_no" in examples.columns else examples
 
 
+def _lessons(examples: DataFrame, key: str, schedule: Schedule) -> Callable[[int], list[DataFrame]]:
+    """A function from an epoch to its waves. Augmented copies are stored apart, so that it reads only its own."""
+
+    def deal(rows: DataFrame) -> list[DataFrame]:
+        waves = training_waves(rows, [key], schedule.seed, schedule.shard_rows)
+        return [wave.select("features", "label") for wave in waves]
+
+    training = examples.where(in_split(TRAIN))
+    if "copy_no" not in examples.columns:
+        same_waves = deal(training)
+        return lambda _: same_waves
+    copies = stored_by(training.where(F.col("copy_no") > 0).select(key, "features", "label", "copy_no"), "copy_no")
+    return lambda epoch: deal(_copy(copies, epoch))
+
+
 def _train(examples: DataFrame, key: str, run: TrainingRun, schedule: Schedule) -> int:
     """Train from the run's last finished epoch on, and give the best epoch."""
     epoch, seed = run.finished_epochs(), schedule.seed
     network, (best_loss, best_epoch) = run.network_after(epoch), _best_so_far(run)
     # A run that was cut short may have kept the network of an epoch that it never logged.
     run.keep(run.network_after(best_epoch), "best")
-    waves = training_waves(examples.where(in_split(TRAIN)), [key], seed, schedule.shard_rows)
+    lessons_of = _lessons(examples, key, schedule)
+    originals = checkpointed(_copy(examples, 0)) if "copy_no" in examples.columns else examples
     while epoch < schedule.epochs and epoch - best_epoch < schedule.patience:
         epoch += 1
-        lessons = [_copy(wave, epoch).select("features", "label") for wave in waves]
+        lessons = lessons_of(epoch)
         network = train_one_pass(lessons, network, _cross_entropy_slopes, _BATCH_SIZE, _LEARNING_RATE, seed + epoch)
-        measures = measure(_copy(examples, 0), network)
+        measures = measure(originals, network)
         if measures["val_loss"] is not None and measures["val_loss"] < best_loss:
             best_loss, best_epoch = measures["val_loss"], epoch
             run.keep(network, "best")

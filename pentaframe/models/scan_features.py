@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pentaframe.functions.matrices import from_matrix
 from pentaframe.functions.pixels import IMAGE_SHAPE, IMAGE_SIDE, rescale
-from pentaframe.operators.scans import ImageFunction, map_images, with_random_warps
+from pentaframe.operators.scans import ImageFunction, map_images, map_warped_images, with_random_warps
 from pentaframe.sources import folders
 from pentaframe.workspace import check_network_size, checkpointed
 
+_FEATURES = "features array<float>"
 _SHADES = 8
 _CENTRE = slice(IMAGE_SIDE // 3, 2 * IMAGE_SIDE // 3)
 
@@ -22,9 +23,9 @@ class FeatureExtractor(NamedTuple):
     compute: ImageFunction
     width: int
 
-    def apply(self, scans: DataFrame, warped: bool = False) -> DataFrame:
+    def apply(self, scans: DataFrame) -> DataFrame:
         """Replace the image columns of intact scans by ``features``."""
-        return map_images(scans, self.compute, "features array<float>", warped)
+        return map_images(scans, self.compute, _FEATURES)
 
     def table(self, files: DataFrame, copies: int, seed: int) -> DataFrame:
         """A stored table of the ``features`` of each intact file as ``copy_no`` 0, and of its warped copies.
@@ -32,19 +33,34 @@ class FeatureExtractor(NamedTuple):
         A warp depends only on the file's name, so one pass over the pixels needs no labels and no join.
         """
         warps = with_random_warps(files, copies, seed, keep_original=True)
-        return checkpointed(self.apply(warps, warped=copies > 0).select("file_name", "copy_no", "features"))
+        features = map_warped_images(warps, self.compute, _FEATURES)
+        return checkpointed(features.select("file_name", "copy_no", "features"))
+
+
+def _count_flags(flags: np.ndarray) -> np.ndarray:
+    """How many flags are set in each row, whose length is a multiple of 1,024.
+
+    Eight are added at a time as the bytes of one number, and 128 such numbers overflow no byte.
+    """
+    return flags.view(np.uint64).reshape(len(flags), -1, 128).sum(axis=2).view(np.uint8).sum(axis=1, dtype=np.int32)
 
 
 def _shade_shares(images: np.ndarray) -> np.ndarray:
     """For each image and channel, the shares of pixels in each band of brightness."""
-    planes = np.moveaxis(images // (256 // _SHADES), -1, 1).reshape(len(images) * images.shape[-1], -1)
-    counts = np.stack([np.bincount(plane, minlength=_SHADES) for plane in planes])
+    planes = np.ascontiguousarray(np.moveaxis(images, -1, 1)).reshape(len(images) * images.shape[-1], -1)
+    brighter = np.column_stack([_count_flags(planes >= 256 // _SHADES * band) for band in range(1, _SHADES)])
+    counts = -np.diff(brighter, prepend=planes.shape[1], append=0)
     return counts.reshape(len(images), -1) / planes.shape[1]
 
 
+def _mean_step(planes: np.ndarray, axis: int) -> np.ndarray:
+    steps = np.diff(planes, axis=axis)
+    return np.abs(steps, out=steps).mean(axis=(1, 2))
+
+
 def _stain_features(images: np.ndarray) -> list:
     green = rescale(images[..., 1])
-    edges = [np.abs(np.diff(green, axis=axis)).mean(axis=(1, 2)) for axis in (1, 2)]
+    edges = [_mean_step(green, axis) for axis in (1, 2)]
     shares = [_shade_shares(images), _shade_shares(images[:, _CENTRE, _CENTRE])]
     # Roots lift the small shares of dark pixels to the scale of the large ones.
     features = np.sqrt(np.column_stack([*shares, green.mean(axis=(1, 2)), green.var(axis=(1, 2)), *edges]))

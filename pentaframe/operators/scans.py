@@ -1,12 +1,14 @@
 """Tissue scans: pairing the manifest with its files, and working on their pixels."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from pentaframe.functions.matrices import owner_rows
 from pentaframe.functions.numbers import whole_percent
 from pentaframe.functions.pixels import resize, warp
 from pentaframe.functions.randomness import keyed_uniform
@@ -24,8 +26,8 @@ WARP_COLUMNS = ("shear", "zoom_row", "zoom_column", "flipped")
 SHEAR_RANGE = 0.2
 ZOOM_RANGE = 0.2
 
-# A task works on this many images at a time, which bounds its memory.
-_IMAGES_AT_ONCE = 64
+# A task works on this many images at a time, which bounds its memory and keeps them near the processor's cache.
+_IMAGES_AT_ONCE = 32
 
 ImageFunction = Callable[[np.ndarray], Sequence]
 
@@ -85,39 +87,57 @@ def audit_files(manifest: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def with_random_warps(scans: DataFrame, copies: int, seed: int, keep_original: bool = False) -> DataFrame:
-    """Repeat each scan as ``copy_no`` 1 to ``copies``, each with its own draw of :data:`WARP_COLUMNS`.
+    """Add each scan's ``warps``: for ``copy_no`` 1 to ``copies``, its own draw of :data:`WARP_COLUMNS`.
 
     ``keep_original`` adds a copy 0, whose warp changes nothing.
     """
 
-    def draw(name: str, centre: float, reach: float) -> Column:
-        drawn = keyed_uniform(f"{seed}:{name}", "file_name", "copy_no", low=centre - reach, high=centre + reach)
-        return F.when(F.col("copy_no") > 0, drawn).otherwise(centre)
-
-    numbers = list(range(0 if keep_original else 1, copies + 1))
-    return scans.withColumn("copy_no", F.explode(F.lit(numbers))).withColumns(
-        {
-            "shear": draw("shear", 0, SHEAR_RANGE),
-            "zoom_row": draw("zoom_row", 1, ZOOM_RANGE),
-            "zoom_column": draw("zoom_column", 1, ZOOM_RANGE),
-            "flipped": draw("flipped", 0, 1) > 0,
-        }
-    )
+    def warp_of(number: Column) -> Column:
+        def draw(name: str, centre: float, reach: float) -> Column:
+            drawn = keyed_uniform(f"{seed}:{name}", "file_name", number, low=centre - reach, high=centre + reach)
+            return F.when(number > 0, drawn).otherwise(centre)
+
+        return F.struct(
+            number.alias("copy_no"),
+            draw("shear", 0, SHEAR_RANGE).alias("shear"),
+            draw("zoom_row", 1, ZOOM_RANGE).alias("zoom_row"),
+            draw("zoom_column", 1, ZOOM_RANGE).alias("zoom_column"),
+            (draw("flipped", 0, 1) > 0).alias("flipped"),
+        )
 
+    numbers = F.lit(list(range(0 if keep_original else 1, copies + 1))).cast("array<int>")
+    return scans.withColumn("warps", F.transform(numbers, warp_of))
 
-def _images_of(rows: pa.RecordBatch, warped: bool) -> np.ndarray:
-    images = [resize(**image) for image in rows.select(IMAGE_COLUMNS).to_pylist()]
-    if warped:
-        images = [warp(image, **how) for image, how in zip(images, rows.select(WARP_COLUMNS).to_pylist())]
-    return np.stack(images)
 
+def _images_of(rows: pa.RecordBatch) -> np.ndarray:
+    return np.stack([resize(**image) for image in rows.select(IMAGE_COLUMNS).to_pylist()])
 
-def map_images(scans: DataFrame, compute: ImageFunction, added: str, warped: bool = False) -> DataFrame:
+
+def map_images(scans: DataFrame, compute: ImageFunction, added: str) -> DataFrame:
     """Replace the image columns of intact scans by the columns that ``compute`` makes from the images.
 
-    ``compute`` gets a stack of images in the standard shape, warped by their :data:`WARP_COLUMNS` if
-    ``warped``, and gives one sequence of values per column of the schema ``added``.
+    ``compute`` gets a stack of images in the standard shape, and gives one sequence of values per column
+    of the schema ``added``.
     """
-    return replace_columns(
-        scans, IMAGE_COLUMNS, added, lambda rows: compute(_images_of(rows, warped)), _IMAGES_AT_ONCE
-    )
+    return replace_columns(scans, IMAGE_COLUMNS, added, lambda rows: compute(_images_of(rows)), _IMAGES_AT_ONCE)
+
+
+def map_warped_images(scans: DataFrame, compute: ImageFunction, added: str) -> DataFrame:
+    """Like :func:`map_images`, with one row for each of a scan's ``warps``, whose fields become columns.
+
+    The copies are made where they are used, so an image is handed to Python once however many it has.
+    """
+    kept = scans.drop(*IMAGE_COLUMNS, "warps").schema
+    schema = StructType([*kept, *scans.schema["warps"].dataType.elementType, *StructType.fromDDL(added)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            all_warps, owners, carried = batch["warps"].flatten(), owner_rows(batch["warps"]), batch.select(kept.names)
+            for start in range(0, len(owners), _IMAGES_AT_ONCE):
+                warps, rows = all_warps.slice(start, _IMAGES_AT_ONCE), owners[start : start + _IMAGES_AT_ONCE]
+                draws = {name: warps.field(name).to_numpy(zero_copy_only=False) for name in WARP_COLUMNS}
+                copies = warp(_images_of(batch[rows[0] : rows[-1] + 1]), rows - rows[0], **draws)
+                columns = [*carried.take(rows).columns, *warps.flatten(), *compute(copies)]
+                yield pa.record_batch(columns, names=schema.names)
+
+    return scans.mapInArrow(run, schema)

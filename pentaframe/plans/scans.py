@@ -79,7 +79,7 @@ def scan_augment(
     """
     planned = scans.with_random_warps(read_intact_files(spark, input_dir), copies, seed)
     added = "mean_left double, mean_right double, image binary"
-    augmented = scans.map_images(planned, _bytes_with_half_means, added, warped=True)
+    augmented = scans.map_warped_images(planned, _bytes_with_half_means, added)
     return OutputFolder(spark, output_dir).write_table(augmented, "augmented_scans").drop("image")
 
 

@@ -152,3 +152,31 @@ def test_pixels_are_read_once_and_never_shuffled_by_key(spark, odd_dir, capsys,
     plans = capsys.readouterr().out
     assert len(re.findall("ReadSchema: .*pixels", plans)) == 1
     assert not re.search(r"\) Exchange\nInput.*pixels.*\nArguments: (hash|range)", plans)
+
+
+def test_an_image_is_handed_to_python_once_for_all_its_copies(spark, odd_dir):
+    files, frame_type = read_intact_files(spark, odd_dir), type(spark.range(0))
+    with patch.object(frame_type, "mapInArrow", autospec=True, side_effect=frame_type.mapInArrow) as mapped:
+        table = stain_features().table(files, 40, SCAN_SEED)
+    names = rows_of(files, "file_name")
+    assert [call.args[0].count() for call in mapped.call_args_list] == [len(names)]
+    assert_same_rows(rows_of(table, "file_name", "copy_no"), [(*name, copy) for name in names for copy in range(41)])
+    unwarped = stain_features().apply(files)
+    assert rows_of(table.where("copy_no = 0"), "file_name", "features") == rows_of(unwarped, "file_name", "features")
+
+
+def test_stain_features_hold_the_share_of_every_shade():
+    images = np.random.default_rng(0).integers(0, 256, (3, 96, 96, 3), np.uint8)
+    images[0], images[1] = 0, 255
+    (features,) = stain_features().compute(images)
+    for image, own in zip(images, features.to_pylist()):
+        planes = [part[..., channel] for part in (image, image[32:64, 32:64]) for channel in range(3)]
+        shares = np.concatenate([np.histogram(plane, 8, (0, 256))[0] / plane.size for plane in planes])
+        assert own[:48] == np.sqrt(shares).astype(np.float32).tolist()
+
+
+def test_an_epoch_reads_only_its_own_augmented_copies(spark, odd_dir):
+    with patch.object(early_stopping, "training_waves", wraps=early_stopping.training_waves) as deal:
+        trained = scan_models.scan_best_model_scoring(spark, odd_dir, epochs=2).where("split = 'train'").count()
+    dealt = [rows_of(call.args[0].groupBy("copy_no").count()) for call in deal.call_args_list]
+    assert dealt == [[(1, trained)], [(2, trained)]]

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from pentaframe.functions.pixels import warp
 from pentaframe.plans import scans
 from tests import brute_force
 from tests.support import read_rows, rows_of, write_tables
@@ -105,3 +106,16 @@ def test_audit_of_a_folder_of_raw_and_tiff_files(spark, tmp_path):
     verdicts = dict.fromkeys(files, "ok") | dict.fromkeys(broken, "damaged") | {"gone": "missing", "stray": "unlisted"}
     assert {name: row.verdict for name, row in audit.items()} == verdicts
     assert audit["intel"].digest == audit["motorola"].digest == hashlib.sha256(image.tobytes()).hexdigest()
+
+
+@pytest.mark.parametrize("reach", [0, 0.2, 40])
+def test_every_pixel_of_a_warped_copy_is_its_nearest_source_pixel(reach):
+    random = np.random.default_rng(0)
+    images, owners = random.integers(0, 256, (3, 96, 96, 3), np.uint8), np.array([0, 0, 1, 2, 2, 2])
+    draws = random.uniform(-reach, reach, 6), *random.uniform(0.8, 1.2, (2, 6)), np.arange(6) % 2 == 0
+    down, across = np.mgrid[:96, :96] - 47.5
+    for copy, owner, shear, zoom_row, zoom_column, flipped in zip(warp(images, owners, *draws), owners, *draws):
+        angle = math.radians(shear)
+        sources = zoom_row * down - math.sin(angle) * zoom_column * across, math.cos(angle) * zoom_column * across
+        rows, columns = (np.rint(at + 47.5).clip(0, 95).astype(int) for at in sources)
+        assert (copy[:, :: -1 if flipped else 1] == images[owner, rows, columns]).all()
