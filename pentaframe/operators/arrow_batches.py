@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from pentaframe.workspace import cores
 
-# With more partitions than this, their arrays are first added up by a layer of tasks.
+# Arrays of more bytes than this in all are added up by layers of tasks, so many to a task, before they are collected.
+_COLLECTED_BYTES = 2**16
 _FAN_IN = 32
 
 BatchFunction = Callable[[pa.RecordBatch], Sequence]
@@ -48,6 +49,7 @@ def sum_over_partitions(df: DataFrame, compute: PartitionFunction, size: int) ->
     """The sum of the ``size`` numbers that ``compute`` makes from each partition of a stored table.
 
     A task adds up the arrays of all its partitions, so no more than one per core travels, however long the table.
+    Of large arrays only the finished sum is collected.
     """
 
     def add(parts: Iterator[bytes]) -> np.ndarray:
@@ -59,7 +61,7 @@ def sum_over_partitions(df: DataFrame, compute: PartitionFunction, size: int) ->
     parts, count = _one_array_per_partition(df, compute), df.rdd.getNumPartitions()
     if count > (tasks := cores(df.sparkSession)):
         parts, count = _one_array_per_partition(parts.coalesce(tasks), add_batches), tasks
-    while count > _FAN_IN:
+    while count > 1 and count * size * 8 > _COLLECTED_BYTES:
         count = math.ceil(count / _FAN_IN)
         parts = _one_array_per_partition(parts.repartition(count), add_batches)
     return add(row.part for row in parts.collect())

@@ -85,3 +85,9 @@ def _sum_of_ones(spark, partitions, size):
 def test_no_more_arrays_are_shuffled_than_there_are_cores(spark):
     total, shuffled, _ = _sum_of_ones(spark, 40, 50_000)
     assert (total == 40).all() and shuffled <= 4
+
+
+@pytest.mark.parametrize("partitions", [3, 12])
+def test_only_the_sum_of_large_arrays_is_collected(spark, partitions):
+    total, _, collected = _sum_of_ones(spark, partitions, 50_000)
+    assert (total == partitions).all() and collected == 1
