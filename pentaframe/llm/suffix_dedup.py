@@ -4,11 +4,12 @@ Equal windows are neighbours in a suffix array. No task could hold that of a cor
 dealt into buckets by their *anchor*: the short string with the least hash inside their first window.
 Equal windows have equal anchors, so each bucket can be sorted alone. Consecutive suffixes mostly share
 their anchor and travel together as one *piece* of text, and a piece whose anchor occurs nowhere else
-has no equal and need not travel at all.
+has no equal and need not travel at all. Pieces whose anchor is too frequent for one bucket are cut again
+by a longer anchor, which tells them apart by what surrounds the frequent string.
 """
 
 import math
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pentaframe.workspace import shuffle_partitions
 
 WINDOW_BYTES = 100
 
-# An anchor that occurs more often than this would overfill its bucket; see _crowded_repeats.
+# An anchor that occurs more often than this would overfill its bucket; see _deal_pieces.
 CROWD = 2048
 
 _BUCKET_BYTES = 2**20
@@ -32,17 +33,21 @@ _PIECE_WINDOWS = 512
 _PLACE_BITS = 16
 
 
-def _anchors(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The place of every window's anchor, and the hash of the string at every place.
+def _anchor_lengths(window: int) -> list[int]:
+    """Ever longer anchors, up to the whole window.
 
-    An anchor is about a third of a window: long enough to be rare, short enough to serve many windows.
+    The first is about a third of a window: long enough to be rare, short enough to serve many windows.
     """
-    length = 8 * max(window // 24, 1)
+    return sorted({max(length, 8) for length in (8 * (window // 24), 3 * window // 4, window)})
+
+
+def _anchors(data: np.ndarray, window: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The place of every window's anchor of ``length`` bytes, and the hash of the string at every place."""
     chunks = arrays.mix(arrays.eight_bytes_at(data).copy())
     hashes = chunks[: len(data) - length + 1].copy()
     for shift in range(8, length, 8):
         hashes *= arrays.GOLDEN
-        hashes += chunks[shift : shift + len(hashes)]
+        hashes += chunks[min(shift, length - 8) :][: len(hashes)]
     place_mask = np.uint64(2**_PLACE_BITS - 1)
     least, reach, choices = hashes & ~place_mask | np.arange(len(hashes), dtype=np.uint64), 1, window - length + 1
     while reach < choices:
@@ -51,13 +56,13 @@ def _anchors(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     return (least & place_mask).view(np.int64), hashes
 
 
-def _pieces(texts: Texts, window: int) -> list[np.ndarray]:
+def _pieces(texts: Texts, window: int, length: int) -> list[np.ndarray]:
     """Every piece's start, number of windows and anchor, and whether it holds that anchor more than once."""
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, bool))]
     last_starts = np.maximum(texts.offsets[1:] - window + 1, texts.offsets[:-1])
     fits, stride = arrays.covered(texts.offsets[:-1], last_starts, len(texts.data)), 2**_PLACE_BITS - window
     for origin in range(0, len(texts.data) - window + 1, stride):
-        places, hashes = _anchors(texts.data[origin : origin + stride + window - 1], window)
+        places, hashes = _anchors(texts.data[origin : origin + stride + window - 1], window, length)
         moves, lengths = arrays.runs(arrays.changes(places, fits[origin : origin + len(places)]))
         anchors, is_whole = hashes[places[moves]], fits[origin + moves]
         # In periodic text the anchor moves on at every period but stays the same string.
@@ -69,14 +74,14 @@ def _pieces(texts: Texts, window: int) -> list[np.ndarray]:
     return [np.concatenate(parts) for parts in zip(*found)]
 
 
-def _anchor_keys(documents: pa.RecordBatch, window: int) -> np.ndarray:
-    _, _, anchors, recurs = _pieces(Texts.of(documents["text"]), window)
+def _anchor_keys(documents: pa.RecordBatch, window: int, length: int) -> np.ndarray:
+    _, _, anchors, recurs = _pieces(Texts.of(documents["text"]), window, length)
     return np.concatenate([anchors, anchors[recurs]])
 
 
-def _shared_pieces(documents: pa.RecordBatch, count_of: CountOf, window: int) -> list:
+def _shared_pieces(documents: pa.RecordBatch, count_of: CountOf, window: int, length: int) -> list:
     texts = Texts.of(documents["text"])
-    starts, windows, anchors, _ = _pieces(texts, window)
+    starts, windows, anchors, _ = _pieces(texts, window, length)
     counts = count_of(anchors)
     starts, windows, anchors, counts = (column[counts > 1] for column in (starts, windows, anchors, counts))
     rows = np.searchsorted(texts.offsets, starts, "right") - 1
@@ -122,38 +127,58 @@ def _sorted_repeats(pieces: DataFrame, window: int) -> DataFrame:
     return repeats.withColumn("weight", F.lit(1))
 
 
-def _crowded_repeats(pieces: DataFrame, window: int) -> DataFrame:
-    """The same for anchors too frequent for one bucket, which are split into a bucket per distinct window.
+def _cut_pieces(docs: DataFrame, window: int, length: int) -> DataFrame:
+    """The pieces of some texts whose anchor of ``length`` bytes occurs more than once among them."""
+    return scan_with_counts(
+        docs,
+        partial(_anchor_keys, window=window, length=length),
+        partial(_shared_pieces, window=window, length=length),
+        "doc_id bigint, start bigint, anchor bigint, anchor_count int, piece binary",
+    )
+
+
+def _cut_again(pieces: DataFrame, window: int, length: int) -> DataFrame:
+    """The same for stored pieces, each with its own ``number``. Places stay those in the documents."""
+    texts = pieces.select(F.col("number").alias("doc_id"), F.col("piece").alias("text"))
+    parts = _cut_pieces(texts, window, length).withColumnsRenamed({"doc_id": "number", "start": "shift"})
+    placed = parts.join(pieces.select("number", "doc_id", "start").hint("merge"), "number")
+    return placed.select("doc_id", (F.col("start") + F.col("shift")).alias("start"), "anchor", "anchor_count", "piece")
 
-    Such a bucket needs no sorting, only its minimum, which tasks work out before the shuffle. All
-    windows get a ``weight`` of 1, and the earliest of each kind has that taken back.
+
+def _originals(pieces: DataFrame) -> DataFrame:
+    """The earliest of each set of equal pieces, numbered. Tasks work out their minimum before the shuffle."""
+    earliest = pieces.groupBy("piece").agg(F.min(F.struct("doc_id", "start", "anchor")).alias("at"))
+    return stored(earliest.select("at.*", "piece", F.monotonically_increasing_id().alias("number")))
+
+
+def _deal_pieces(docs: DataFrame, window: int, crowd: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The pieces to sort, of which no anchor has too many, and weighted runs for the copies left out of them.
+
+    The copies among crowded pieces repeat as a whole: all get a weight of 1, and the originals have that
+    taken back and are cut again. The last anchor is the window itself, which leaves no crowd of originals.
     """
 
-    def earliest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("piece").agg(F.min(F.struct("doc_id", "start")).alias("at")).select("piece", "at.*")
+    def whole_runs(rows: DataFrame, weight: int) -> DataFrame:
+        return rows.select("doc_id", "start", F.col("start") + F.length("piece") - window + 1, F.lit(weight))
 
-    start, last_shift = F.col("start"), F.length("piece") - window
-    shifted = earliest(pieces).withColumn("shift", F.explode(F.sequence(F.lit(0), last_shift)))
-    one_window = F.substring("piece", F.col("shift") + 1, window)
-    firsts = earliest(shifted.select("doc_id", (start + F.col("shift")).alias("start"), one_window.alias("piece")))
-    everything = pieces.select("doc_id", start, start + last_shift + 1, F.lit(1))
-    return everything.union(firsts.select("doc_id", start, start + 1, F.lit(-1)))
+    is_crowded, sortable, runs, originals = F.col("anchor_count") > crowd, [], [], None
+    for length in _anchor_lengths(window):
+        cut = _cut_pieces(docs, window, length) if originals is None else _cut_again(originals, window, length)
+        pieces = stored(cut)
+        sortable.append(pieces.where(~is_crowded).drop("anchor_count"))
+        originals = _originals(pieces.where(is_crowded))
+        if originals.isEmpty():
+            break
+        runs += [whole_runs(pieces.where(is_crowded), 1), whole_runs(originals, -1)]
+    return reduce(DataFrame.unionByName, sortable, originals.drop("number")), runs
 
 
 def repeated_byte_spans(docs: DataFrame, window: int = WINDOW_BYTES, crowd: int = CROWD) -> DataFrame:
     """``spans`` of bytes, which may overlap, for each ``doc_id`` that repeats an earlier window."""
     if not 8 <= window <= 2 ** (_PLACE_BITS - 1):
         raise ValueError(f"A window must have 8 to {2 ** (_PLACE_BITS - 1)} bytes, not {window}")
-    pieces = stored(
-        scan_with_counts(
-            docs.where(F.col("doc_id").isNotNull()),
-            partial(_anchor_keys, window=window),
-            partial(_shared_pieces, window=window),
-            "doc_id bigint, start bigint, anchor bigint, anchor_count int, piece binary",
-        )
-    )
-    is_crowded = F.col("anchor_count") > crowd
-    runs = _sorted_repeats(pieces.where(~is_crowded), window).union(_crowded_repeats(pieces.where(is_crowded), window))
+    pieces, copies = _deal_pieces(docs.where(F.col("doc_id").isNotNull()), window, crowd)
+    runs = reduce(DataFrame.union, copies, _sorted_repeats(pieces, window))
 
     # A window's weights add up to 0 or 1. Where runs meet their steps cancel, and the rest alternate.
     steps = runs.select("doc_id", F.stack(F.lit(2), "start", "weight", "stop", -F.col("weight")).alias("start", "step"))

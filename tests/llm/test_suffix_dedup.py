@@ -1,10 +1,13 @@
 """Suffix sorting and the removal of repeated bytes, against brute force."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pentaframe.llm import suffix_dedup
 from pentaframe.llm.difference_cover import COVER, PERIOD, CoverSample
 from pentaframe.llm.reports import repeated_bytes
 from pentaframe.llm.suffix_dedup import remove_repeated_bytes
@@ -37,6 +40,24 @@ def test_any_window_and_any_division_into_crowded_anchors(spark, window, crowd):
     assert rows_of(digest) == brute_force.repeated_bytes(corpus, window)
 
 
+@pytest.mark.parametrize("line_bytes", [60, 130])
+def test_a_common_line_gives_neither_a_row_per_window_nor_a_crowded_bucket(spark, capsys, line_bytes):
+    line = prose(60, 0)[:line_bytes]
+    corpus = {number: f"{prose(30, number)}{line}{prose(30, 1000 + number)}" for number in range(1, 201)}
+    frame_type = type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+    with (
+        patch.object(frame_type, "checkpoint", lambda df: df.explain() or checkpoint(df)),
+        patch.object(suffix_dedup, "_sorted_repeats", wraps=suffix_dedup._sorted_repeats) as sort,
+    ):
+        cut = remove_repeated_bytes(documents(spark, corpus), crowd=20)
+    assert "explode(sequence" not in capsys.readouterr().out
+    sizes = [size for _, size in sort.call_args.args[0].groupBy("anchor").count().collect()]
+    assert max(sizes, default=0) <= 20 and sum(sizes) < 10 * len(corpus)
+    digest = cut.selectExpr("doc_id", "n_bytes", "n_bytes - length(kept) a", "size(spans) b", "sha2(kept, 256) c")
+    assert rows_of(digest) == brute_force.repeated_bytes(corpus)
+
+
 def test_a_repeat_needs_the_whole_window_within_one_document(spark):
     text = prose(80, 1, ("ka", "lo", "mi", "ren"))[:200]
     corpus = {1: text[:150], 2: text[150:], 3: f"<{text[:99]}>", 4: f"[{text[10:110]}]", 5: text[100:]}
